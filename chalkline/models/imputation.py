@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,42 +25,58 @@ def cross_fitted(
     seed: int,
     fallback: float,
 ) -> DataFrame:
-    """Add ``predicted``: a regression on ``features``, plus the group's mean residual, shrunk.
+    """Add ``predicted``: slopes on ``features``, and an intercept per group, shrunk to the mean.
 
     Rows are dealt into folds by ``unit``, and all that goes into a row's prediction is learned from
     the other folds. So no row sees its own label or that of its unit, and the error on labelled
     rows is an honest guide to the error on the rest. Without any label it is ``fallback``.
     """
-    terms = [F.lit(1.0), *features]
-    fold = F.col("_fold")
+    fold, n = F.col("_fold"), F.col("_n")
     dealt = rows.withColumn("_fold", random_index(N_FOLDS, seed, unit).cast("int"))
-    labelled = dealt.where(label.isNotNull())
-
-    sums = dict(labelled.groupBy(fold).agg(cross_products(terms, [*terms, label])).collect())
-    fits = np.zeros((N_FOLDS, len(terms)))
-    fits[:, 0] = fallback
-    for held_out in range(N_FOLDS):
-        if others := [sums[other] for other in sorted(sums) if other != held_out]:
-            total = np.sum(others, axis=0)
-            fits[held_out] = np.linalg.lstsq(total[:, :-1], total[:, -1], rcond=1e-10)[0]
-    trend = dot([F.get(F.array(*constants(by_fold)), fold) for by_fold in fits.T], terms)
-
+    values = [*features, label]
+    pairs = list(itertools.product(values, repeat=2))
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(N_FOLDS - 1)), fold)
-    residual, n, mean = label - trend, F.col("_n"), F.col("_mean")
     groups = materialize(
-        labelled.withColumn("_fold", F.explode(other_folds))
+        dealt.where(label.isNotNull())
+        .withColumn("_fold", F.explode(other_folds))
         .groupBy(fold, group)
-        .agg(F.count("*").alias("_n"), F.avg(residual).alias("_mean"), F.var_pop(residual).alias("_var"))
-    )
-    # A group's mean is trusted as far as groups differ by more than their rows do.
-    within = F.zeroifnull(F.try_divide(F.sum(n * F.col("_var")), F.sum(n - 1)))
-    overall = F.sum(n * (F.col("_var") + mean * mean)) / F.sum(n)
-    noise = groups.groupBy(fold).agg(
-        F.when(overall > within, within / (overall - within)).alias("_prior_rows")
+        .agg(
+            F.count("*").alias("_n"),
+            F.array(F.lit(1.0), *map(F.avg, values)).alias("_means"),
+            F.array(*[F.covar_pop(a, b) for a, b in pairs]).alias("_covariances"),
+        )
     )
-    effects = groups.join(F.broadcast(noise), "_fold").select(
-        fold, group, (mean * n / (n + F.col("_prior_rows"))).alias("_effect")
+    means = [F.col("_means")[index] for index in range(len(values) + 1)]
+    totals = groups.groupBy(fold).agg(
+        F.count("*"),
+        cross_products([n * mean for mean in means], means),
+        cross_products([n], [F.col("_covariances")[index] for index in range(len(pairs))]),
     )
-    return dealt.join(effects, ["_fold", group], "left").select(
-        *rows.columns, (trend + F.zeroifnull("_effect")).alias("predicted")
+
+    fits = np.tile([np.inf, fallback] + [0.0] * len(features), (N_FOLDS, 1))
+    for number, n_groups, between, within in totals.collect():
+        fits[number] = _fit(n_groups, np.array(between), np.reshape(within, (len(values), -1)))
+    prior_rows, *coefficients = [F.get(F.array(*constants(by_fold)), fold) for by_fold in fits.T]
+
+    offset = (means[-1] - dot(coefficients, means[:-1])) * n / (n + prior_rows)
+    offsets = groups.select(fold, group, offset.alias("_offset"))
+    predicted = dot(coefficients, [F.lit(1.0), *features]) + F.zeroifnull("_offset")
+    return dealt.join(offsets, ["_fold", group], "left").select(
+        *rows.columns, predicted.alias("predicted")
     )
+
+
+def _fit(n_groups: int, between: np.ndarray, within: np.ndarray) -> list[float]:
+    """The weight of the overall mean in rows, the intercept and the slopes, from sums of products.
+
+    The slopes come from differences within groups alone. Between groups the relation may be much
+    steeper, but that part is already in the groups' intercepts.
+    """
+    slopes = np.linalg.lstsq(within[:-1, :-1], within[:-1, -1], rcond=1e-10)[0]
+    residual = np.append(-slopes, 1)
+    n_rows = between[0, 0]
+    intercept = between[0, 1:] @ residual / n_rows
+    scatter = max(residual @ within @ residual, 0)
+    noise = scatter / max(n_rows - n_groups, 1)
+    variance = (scatter + residual @ between[1:, 1:] @ residual) / n_rows - intercept**2
+    return [noise / (variance - noise) if variance > noise else np.inf, intercept, *slopes]

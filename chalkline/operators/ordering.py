@@ -84,9 +84,10 @@ def running_total(
     together, so a large group spans many tasks. Only the first and the last group of a block can
     reach beyond it, which bounds the broadcast to two rows per block.
     """
-    blocks = materialize(
+    ranges = materialize(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_block", F.spark_partition_id())
-    ).withColumn("_group", F.struct(F.lit(0), *group_by))
+    )
+    blocks = ranges.withColumn("_group", F.struct(F.lit(0), *group_by))
 
     own = F.col("_own")
     across = Window.partitionBy("_group")
@@ -105,7 +106,9 @@ def running_total(
 
     within = Window.partitionBy("_group", "_block")
     so_far = within.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return blocks.join(F.broadcast(carries), ["_group", "_block"], "left").select(
+    # Left to itself the window would hash the blocks, and pile several into one task.
+    one_per_task = blocks.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_block")
+    return one_per_task.join(F.broadcast(carries), ["_group", "_block"], "left").select(
         *rows.columns,
         (F.zeroifnull("_earlier") + F.sum(amount).over(so_far) - F.col(amount)).alias("before"),
         (F.zeroifnull("_elsewhere") + F.sum(amount).over(within)).alias("total"),

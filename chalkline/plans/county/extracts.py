@@ -35,6 +35,11 @@ def state_counts(dataset: DataFrame) -> DataFrame:
     return counts.withColumnRenamed("n_rows", "n_counties")
 
 
+def county_files(out: Output, workbooks: bool = True) -> ExtractFiles:
+    """How the students' county files are named and laid out."""
+    return ExtractFiles(out, "county", DATASET_COLUMNS, order_by=["county"], workbooks=workbooks)
+
+
 def draw_states(
     dataset: DataFrame,
     out: Output,
@@ -66,7 +71,7 @@ def export_states(
 ) -> DataFrame:
     """Draw ``n`` states, write a CSV and a workbook for each draw, and read the CSV files back."""
     draws = draw_states(dataset, out, n, seed, replace, weight)
-    files = ExtractFiles(out, "county", DATASET_COLUMNS, order_by=["county"])
+    files = county_files(out)
     return files.read(files.write(fan_out(dataset, draws, ["state"], n)), dataset.schema)
 
 
@@ -88,7 +93,7 @@ def continue_export(
     if ledger.note.get("seed", seed) != seed:
         raise OutputError(f"the extracts in {out.root} were drawn with seed {ledger.note['seed']}")
     run = ledger.note.get("run", 0) + 1
-    files = ExtractFiles(out, "county", DATASET_COLUMNS, order_by=["county"], workbooks=False)
+    files = county_files(out, workbooks=False)
 
     pending = draw_states(dataset, out, n, seed)
     if ledger.exists():
@@ -152,6 +157,20 @@ def state_extracts(
     return export_states(materialize(dataset), out, n, seed, replace, weight)
 
 
+@job
+def state_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n: int = CLASS_SIZE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Export the states, and return what the students see who open the workbooks instead of CSV."""
+    out = Output(spark, out_dir)
+    exported = state_extracts(spark, data_dir, out.root, n, seed)
+    return county_files(out).read_workbooks(exported.schema).where(F.col("sample_id") < n)
+
+
 @job
 def state_extracts_continue(
     spark: SparkSession,

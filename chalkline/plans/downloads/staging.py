@@ -11,9 +11,9 @@ from chalkline.functions.text import percent_encoded
 from chalkline.jobs import job
 from chalkline.runtime import materialize, spread
 from chalkline.sinks.handouts import require_written
-from chalkline.sinks.named_files import write_gathered
+from chalkline.sinks.named_files import copy_files
 from chalkline.sinks.output import Output
-from chalkline.sources.csv_files import parse_files
+from chalkline.sources.csv_files import parse_files, without_byte_order_mark
 from chalkline.sources.inputs import read_input
 from chalkline.storage import Location
 
@@ -47,13 +47,11 @@ def stage(downloads: DataFrame, out: Output) -> DataFrame:
     statuses = materialize(statuses)
     report_failed_downloads(statuses, out)
 
+    file = F.format_string("source=%s/%d.csv", percent_encoded(F.col("source")), "file_id")
     copies = downloads.join(statuses.where(~ok), "file_id", "left_anti").select(
-        F.format_string("source=%s/%d.csv", percent_encoded(F.col("source")), "file_id").alias(
-            "file"
-        ),
-        F.regexp_replace("content", "\\A\ufeff", "").alias("line"),
+        file.alias("file"), without_byte_order_mark(F.col("content")).alias("content")
     )
-    require_written(out, write_gathered(copies, out.path(RAW_ZONE)))
+    require_written(out, copy_files(copies, out.path(RAW_ZONE)))
     return out.table("staged_files").replace(statuses).read()
 
 

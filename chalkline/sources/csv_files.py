@@ -46,6 +46,11 @@ def read_csv(
     return spark.read.csv(path, schema=schema, **(DIALECT | defaults | options))
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The text without the mark that some tools put in front of a UTF-8 file."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
     """Add ``status``, ``header`` and ``records`` (arrays of fields) to a table of whole files.
 
@@ -53,7 +58,7 @@ def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
     or a record longer than the header, and ``ok`` otherwise. A byte-order mark and empty lines are
     ignored, and lines end in LF or CRLF.
     """
-    text = F.regexp_replace(content, "\\A\ufeff", "")
+    text = without_byte_order_mark(F.col(content))
     split = computed_once(files, _lines=F.regexp_extract_all(text, F.lit(_RECORD), 1))
     lines = F.col("_lines")
     parsed = computed_once(
@@ -91,10 +96,9 @@ def file_records(parsed: DataFrame, file_key: list[str], columns: Mapping[str, s
 
 def _fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        inside, rest = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"(.*)', n) for n in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), text).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ","))
