@@ -29,8 +29,14 @@ _EPOCH = dt.date(1970, 1, 1)
 
 
 def iso_date(text: Column) -> Column:
-    """A real day written exactly as ``yyyy-MM-dd``."""
-    return F.when(matches_whole(text, _ISO_DAY), text.try_cast("date"))
+    """A real day written exactly as ``yyyy-MM-dd``.
+
+    Spark's cast also takes signs, blanks, one-digit parts and trailing text. Looking at the dashes
+    and at both ends rules those out, for a fraction of what a regular expression costs per row.
+    """
+    dashes = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    ends = text.between("0001-01-01", "9999-12-31") & F.substring(text, 10, 1).between("0", "9")
+    return F.when((F.octet_length(text) == 10) & dashes & ends, text.try_cast("date"))
 
 
 def iso_timestamp(text: Column) -> Column:

@@ -33,10 +33,14 @@ def money(text: Column) -> Column:
     return plain_number(F.regexp_replace(text, r"\A\$|,", ""))
 
 
+def is_integer_code(text: Column) -> Column:
+    """Whether a code is written as ``01001``, or as ``1001.0`` after a spell as a float."""
+    return matches_whole(text, r"\d{1,18}(?:\.0)?")
+
+
 def integer_code(text: Column) -> Column:
-    """A code written as ``01001``, or as ``1001.0`` by tools that hold gappy integers as floats."""
-    digits = F.substring_index(text, ".", 1)
-    return F.when(matches_whole(text, r"\d{1,18}(?:\.0)?"), digits.try_cast("bigint"))
+    """A code that passes :func:`is_integer_code`, as ``bigint``."""
+    return F.when(is_integer_code(text), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def is_finite(number: Column) -> Column:

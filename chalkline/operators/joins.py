@@ -27,7 +27,7 @@ def look_up(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
 
 
 def salted_look_up(rows: DataFrame, other: DataFrame, *keys: str, salts: int = 32) -> DataFrame:
-    """:func:`look_up` that spreads every key over several tasks, by repeating the smaller ``other``.
+    """:func:`look_up` that spreads every key over several tasks, by repeating ``other``.
 
     This is for stateful streams, in which Spark does not split a frequent key by itself. ``rows``
     must come straight from a scan, so that a retried task salts its rows as before.

@@ -48,7 +48,8 @@ def nearest_neighbours(
     visits = _other_cells(at_home.withColumn("radius", radius), levels)
     found = union_all(at_home, _search(placed, visits, k + 1, tasks))
 
-    best = top_rows(found.select("point", F.inline("found")), ["point"], ["distance", "id"], k + 1, "n")
+    matches = found.select("point", F.inline("found"))
+    best = top_rows(matches, ["point"], ["distance", "id"], k + 1, "n")
     lists = best.groupBy("point").agg(
         F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("found")
     )

@@ -19,8 +19,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     each distinct value once, instead of at each row.
     """
     fields = rows.schema.fields
-    values = F.array(*[_as_text(field) for field in fields])
-    counts = rows.select(F.posexplode(values).alias("index", "value")).groupBy("index", "value").count()
+    values = F.posexplode(F.array(*map(_as_text, fields))).alias("index", "value")
+    counts = rows.select(values).groupBy("index", "value").count()
     # One empty count per column gives a profile even to a table without rows.
     blanks = rows.sparkSession.range(len(fields), numPartitions=1).select(
         F.col("id").cast("int"), F.lit(None).cast("string"), F.lit(0).cast("bigint")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
@@ -30,16 +30,15 @@ def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _deletions(names: DataFrame) -> DataFrame:
-    def with_one_less(text: Column) -> Column:
-        # The last position lies behind the text, and so yields the text itself.
-        return F.transform(
-            F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.overlay(text, F.lit(""), at, 1)
-        )
-
-    variants = F.array(names.columns[0])
+    """Key each name by what is left after every choice of up to two deletions, left to right."""
+    (name,) = names.columns
+    rest, at = F.col("_rest"), F.col("_at")
+    variants = names.withColumns({"_rest": F.col(name), "_at": F.lit(1)})
     for _ in range(MAX_EDITS):
-        variants = F.array_distinct(F.flatten(F.transform(variants, with_one_less)))
-    return names.withColumn("_key", F.explode(variants)).withColumn("_key", F.xxhash64("_key"))
+        # The last position lies behind the text, and so deletes nothing.
+        variants = variants.withColumn("_at", F.explode(F.sequence(at, F.length(rest) + 1)))
+        variants = variants.withColumn("_rest", F.overlay(rest, F.lit(""), at, 1))
+    return variants.select(name, F.xxhash64(rest).alias("_key")).distinct()
 
 
 def _parts(names: DataFrame, play: int) -> DataFrame:

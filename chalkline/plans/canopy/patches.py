@@ -41,9 +41,8 @@ def find_patches(tiles: DataFrame, min_cover: int = DENSE_COVER) -> DataFrame:
 
     pieces = tiles.select("county", "tile_row", "tile_col", "cells").mapInArrow(cut, _PIECE)
     pieces = materialize(pieces.withColumn("node", F.monotonically_increasing_id()))
-    touching = union_all(
-        _touching(pieces, "bottom", "top", "tile_row"), _touching(pieces, "right", "left", "tile_col")
-    )
+    above = _touching(pieces, "bottom", "top", "tile_row")
+    touching = union_all(above, _touching(pieces, "right", "left", "tile_col"))
     first = F.min(F.struct("y", "x"))
     return (
         enrich(pieces, connected_components(touching, "node", "other"), "node")

@@ -24,7 +24,7 @@ def current_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_with_data(tiles: DataFrame) -> DataFrame:
     """One row per cell that has data, with its ``index`` in the tile and its ``value``."""
-    cells = tiles.select("county", "tile_row", "tile_col", F.posexplode("cells").alias("index", "value"))
+    cells = tiles.select("*", F.posexplode("cells").alias("index", "value")).drop("cells")
     return cells.where(F.col("value").between(MIN_COVER, MAX_COVER))
 
 

@@ -53,7 +53,7 @@ def both_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bins of the earlier and of the current histograms, stacked, with their ``edition``."""
     old = read_input(spark, data_dir, "canopy_bins")
     new = histogram_records(parse_histograms(spread(read_input(spark, data_dir, "canopy_files"))))
-    return union_all(*[tag_source(bins, "edition", name) for bins, name in zip((old, new), EDITIONS)])
+    return union_all(tag_source(old, "edition", "old"), tag_source(new, "edition", "new"))
 
 
 @job

@@ -38,7 +38,8 @@ def state_answer_key(spark: SparkSession, data_dir: str) -> DataFrame:
         "r": correlation(x, y),
     }
     named = [figure.alias(name) for name, figure in figures.items()]
-    states = group_eligibility(load_dataset(spark, data_dir), ["state"], SHARES, MIN_COUNTIES, named)
+    dataset = load_dataset(spark, data_dir)
+    states = group_eligibility(dataset, ["state"], SHARES, MIN_COUNTIES, named)
     return states.where("eligible").select("state", *figures)
 
 
@@ -48,23 +49,20 @@ def mask_fatality_table(spark: SparkSession, data_dir: str) -> DataFrame:
     below = {band: F.col("masks_always") < limit for band, limit in MASK_BANDS.items()}
     fatal = F.col("deaths").cast("decimal(20,0)") * CASES_PER_DEATH >= F.col("cases")
     counts = F.create_map(F.lit("high"), F.count_if(fatal), F.lit("low"), F.count_if(~fatal))
-    cells = (
+    observed, expected = F.col("observed"), F.col("expected")
+    # The table has six cells at most, three in each window.
+    column = Window.partitionBy("fatality_band")
+    share = F.sum(observed).over(column) / F.sum("in_band").over(column)
+    return (
         load_dataset(spark, data_dir)
         .where(_has_fatality_and_masks())
         .groupBy(first_that_holds(below, "high").alias("mask_band"))
-        .agg(counts.alias("counts"))
-        .select("mask_band", F.explode("counts").alias("fatality_band", "observed"))
-    )
-
-    def total(*bands: str) -> Column:
-        """A margin of the table, which has six cells at most."""
-        return F.sum("observed").over(Window.partitionBy(*bands)).cast("double")
-
-    expected = F.col("expected")
-    return (
-        cells.withColumn("expected", total("mask_band") * total("fatality_band") / total())
+        .agg(counts.alias("counts"), F.count("*").alias("in_band"))
+        .select("mask_band", "in_band", F.explode("counts").alias("fatality_band", "observed"))
+        .withColumn("expected", F.col("in_band") * share)
         .where(expected > 0)
-        .withColumn("contribution", (F.col("observed") - expected) ** 2 / expected)
+        .withColumn("contribution", (observed - expected) ** 2 / expected)
+        .drop("in_band")
     )
 
 

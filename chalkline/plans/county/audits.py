@@ -11,8 +11,8 @@ from chalkline.operators.components import connected_components
 from chalkline.operators.joins import enrich, look_up
 from chalkline.operators.reshape import union_all
 from chalkline.plans.county.dataset import mask_shares, roll_up
-from chalkline.plans.county.reports import PLACE, standardize_reports
-from chalkline.runtime import materialize, spread
+from chalkline.plans.county.reports import DAY, PLACE, placed_reports, standardize_reports
+from chalkline.runtime import materialize, measured
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
 
@@ -31,12 +31,18 @@ def broken_rules(daily: DataFrame) -> DataFrame:
     by_itself = standardize_reports(daily).select(
         "raw.*", F.explode(all_that_hold(rules)).alias("rule")
     )
-    # The join is on the unique row id, so a day that is reported very often causes no skew.
-    keyed = daily.dropna(subset=[*PLACE, "date"])
-    last = keyed.groupBy(F.lower("county"), F.lower("state"), "date").agg(
-        F.max("row_id").alias("row_id")
+    day = {"_county": F.lower("county"), "_state": F.lower("state"), "_date": F.col("date")}
+    keyed = daily.dropna(subset=DAY).withColumns(day)
+    repeated = (
+        keyed.groupBy(*day)
+        .agg(F.max("row_id").alias("_last"), F.count("*").alias("_n"))
+        .where(F.col("_n") > 1)
+    )
+    superseded = (
+        look_up(keyed, measured(repeated), *day)
+        .where(F.col("row_id") < F.col("_last"))
+        .select(*daily.columns)
     )
-    superseded = keyed.join(last.select("row_id"), "row_id", "left_anti")
     return union_all(by_itself, superseded.withColumn("rule", F.lit("superseded")))
 
 
@@ -44,7 +50,7 @@ def broken_rules(daily: DataFrame) -> DataFrame:
 def county_daily_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every rule that each raw daily report breaks, and quarantine those reports."""
     out = Output(spark, out_dir)
-    out.report("quarantine", broken_rules(spread(read_input(spark, data_dir, "county_daily"))))
+    out.report("quarantine", broken_rules(read_input(spark, data_dir, "county_daily")))
     return out.report_table("quarantine").read().select("row_id", "rule")
 
 
@@ -79,8 +85,8 @@ def county_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A group is named after its smallest place, by state and then county.
     """
-    reports = standardize_reports(read_input(spark, data_dir, "county_daily"))
-    uses = materialize(reports.dropna(subset=PLACE).select(*PLACE, "fips").distinct())
+    reports = placed_reports(read_input(spark, data_dir, "county_daily"))
+    uses = materialize(reports.select(*PLACE, "fips").distinct())
     places = uses.groupBy(*PLACE).agg(F.min("fips").alias("node"))
     # The graph is over codes, and only a place with several codes adds an edge to it.
     links = look_up(uses, places, *PLACE).select("node", "fips")

@@ -9,7 +9,7 @@ from chalkline.operators.joins import enrich
 from chalkline.operators.merges import effective_changes
 from chalkline.plans.county.reports import DAY, downloaded_reports, latest_per_day, undated_reports
 from chalkline.plans.downloads.staging import read_downloads, report_failed_downloads
-from chalkline.runtime import materialize, spread
+from chalkline.runtime import materialize, measured, side_by_side, spread
 from chalkline.sinks.output import Output
 from chalkline.sinks.table import Table
 from chalkline.sources.inputs import read_input
@@ -22,8 +22,12 @@ def daily_table(out: Output) -> Table:
 
 def load_daily_table(daily: DataFrame, out: Output) -> Table:
     """Make the raw reports the whole daily table, and quarantine those without a place or day."""
-    out.report("quarantine", undated_reports(daily))
-    return daily_table(out).replace(latest_per_day(spread(daily)))
+    table, _ = side_by_side(
+        out.spark,
+        lambda: daily_table(out).replace(latest_per_day(spread(daily))),
+        lambda: out.report("quarantine", undated_reports(daily)),
+    )
+    return table
 
 
 @job
@@ -55,7 +59,7 @@ def county_daily_upsert(
     out.report("quarantined_records", undated_reports(records))
 
     newest = materialize(latest_per_day(records))
-    changes = materialize(effective_changes(table.read_partitions_of(newest), newest, DAY))
+    changes = measured(effective_changes(table.read_partitions_of(newest), newest, DAY))
     table.upsert(changes.select(*newest.columns), DAY)
     merged = enrich(table.read(), changes.select(*DAY, "action"), *DAY)
     return merged.fillna({"action": "unchanged"})

@@ -14,10 +14,10 @@ from chalkline.operators.columns import normalize_names, prefix_columns, require
 from chalkline.operators.joins import enrich
 from chalkline.plans.county.reports import (
     PLACE,
+    condense_reports,
     downloaded_reports,
     readable_reports,
-    standardize_reports,
-    unreadable_field,
+    unreadable_reports,
 )
 from chalkline.plans.downloads.staging import (
     read_downloads,
@@ -40,30 +40,26 @@ PEAKS = {"cases": "cases", "deaths": "deaths", "last_record_on": "date"}
 DATASET_COLUMNS = [*PLACE, *PEAKS, "fips", *SHARES]
 
 
-def roll_up(daily: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+def county_totals(daily: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Per county, the highest cases, deaths and date, and the code on its first report.
 
     The reports are running totals, so the maximum is the total; a sum would count a case daily.
+    This is a single aggregate, and so also runs on a stream.
     """
     return cumulative_rollup(readable_reports(daily), PLACE, PEAKS, ["fips"], "row_id", extra)
 
 
-def roll_up_and_quarantine(daily: DataFrame, out: Output, report: str = "quarantine") -> DataFrame:
-    """:func:`roll_up`, which also stores the placed reports with an unreadable date or code.
-
-    Each such report passes through the aggregation as a group of its own, so that one scan of the
-    daily table gives both results.
-    """
-    reason = unreadable_field()
-    rejected = F.when(reason.isNotNull(), F.col("raw").withField("reason", reason))
-    reports = standardize_reports(daily).withColumn("aside", F.struct(rejected.alias("row")))
-    groups = materialize(cumulative_rollup(reports, [*PLACE, "aside"], PEAKS, ["fips"], "row_id"))
-    out.report(report, groups.where(F.col("aside.row").isNotNull()).select("aside.row.*"))
-    return groups.where(F.col("aside.row").isNull()).drop("aside")
+def roll_up(daily: DataFrame, out: Output | None = None, report: str = "quarantine") -> DataFrame:
+    """:func:`county_totals` of a stored table, in one scan; ``out`` gets the unreadable reports."""
+    reports = condense_reports(daily)
+    if out is not None:
+        reports = materialize(reports)
+        out.report(report, unreadable_reports(reports))
+    return county_totals(reports)
 
 
 def mask_shares(masks: DataFrame) -> DataFrame:
-    """The prefixed shares by integer ``fips``. Of several spellings of a code the smallest counts."""
+    """The prefixed shares by integer ``fips``. Of a code's spellings the smallest counts."""
     masks = normalize_names(masks, {"countyfp": "fips"})
     require_columns(masks, ["fips", *ANSWERS], "the table of mask use")
     spelling = F.col("fips").cast("string")
@@ -80,8 +76,7 @@ def mask_shares(masks: DataFrame) -> DataFrame:
 def build_dataset(daily: DataFrame, masks: DataFrame, out: Output | None = None) -> DataFrame:
     """The rollup with each county's shares, null where unknown. ``out`` gets the quarantine."""
     shares = mask_shares(masks)
-    rollup = roll_up(daily) if out is None else roll_up_and_quarantine(daily, out)
-    return enrich(rollup, shares, "fips")
+    return enrich(roll_up(daily, out), shares, "fips")
 
 
 def load_dataset(spark: SparkSession, data_dir: str, out: Output | None = None) -> DataFrame:
@@ -108,8 +103,7 @@ def county_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Cases, deaths and the date are separate maxima, and the code is that of the first report.
     Reports with an unreadable date or code are quarantined.
     """
-    daily = read_input(spark, data_dir, "county_daily")
-    return roll_up_and_quarantine(daily, Output(spark, out_dir))
+    return roll_up(read_input(spark, data_dir, "county_daily"), Output(spark, out_dir))
 
 
 @job
@@ -152,10 +146,10 @@ def county_rollup_incremental(
     out = Output(spark, out_dir)
     table = out.table("county_rollup")
     if not table.exists():
-        table.replace(roll_up_and_quarantine(read_input(spark, data_dir, "county_daily"), out))
+        table.replace(roll_up(read_input(spark, data_dir, "county_daily"), out))
     files = materialize(read_downloads(spark, data_dir, "county_counts"))
     report_failed_downloads(files, out)
-    newer = roll_up_and_quarantine(downloaded_reports(files), out, "quarantined_records")
+    newer = roll_up(downloaded_reports(files), out, "quarantined_records")
     merged = materialize(merge_rollups(table.read(), newer))
     table.replace(merged.drop("changed"))
     return merged

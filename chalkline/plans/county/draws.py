@@ -12,7 +12,7 @@ from chalkline.jobs import job
 from chalkline.operators import ordering, sampling
 from chalkline.plans.county.dataset import load_dataset, roll_up
 from chalkline.plans.county.extracts import MIN_COUNTIES, state_counts
-from chalkline.runtime import materialize, spread
+from chalkline.runtime import materialize
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
 
@@ -72,7 +72,7 @@ def sort_and_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every raw report its ``position`` in the order of state, county, date and arrival."""
     order = ["state", "county", "date", "row_id"]
     reports = read_input(spark, data_dir, "county_daily").select(*order)
-    numbered = ordering.number_rows(spread(reports), order)
+    numbered = ordering.number_rows(reports, order)
     return numbered.select("row_id", "position", "state", "county", "date")
 
 

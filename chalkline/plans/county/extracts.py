@@ -51,10 +51,10 @@ def draw_states(
     """Draw an eligible ``state`` per ``sample_id``; raise if any would have an all-null share."""
     eligible = materialize(state_counts(dataset).where("eligible"))
     draws = materialize(draw(eligible, ["state"], n, seed, replace, weight))
-    if n > 0 and draws.isEmpty():
+    if weight is not None and n > 0 and draws.isEmpty():
         raise DataQualityError(f"no eligible state has a positive {weight}")
     gaps = empty_columns(draws, SHARES).select("sample_id", "state", "column_name")
-    if out.report("empty_columns", gaps):
+    if out.report_rare("empty_columns", gaps):
         raise DataQualityError(
             f"drawn states lack a share entirely, so nothing is written; see {out.root}"
         )
@@ -182,7 +182,8 @@ def state_extracts_continue(
 ) -> DataFrame:
     """Start or continue a restartable export; run it with a larger ``n`` for late students."""
     out = Output(spark, out_dir)
-    return continue_export(materialize(load_dataset(spark, data_dir, out)), out, n, seed, stop_after)
+    dataset = materialize(load_dataset(spark, data_dir, out))
+    return continue_export(dataset, out, n, seed, stop_after)
 
 
 @job

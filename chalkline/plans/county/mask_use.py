@@ -55,11 +55,12 @@ def survey_imputation(
     No prediction uses the county's own shares, even by way of a county with the same code. The
     report ``held_out_error`` sets their error beside that of the mean of a state's other counties.
     """
-    dataset = load_dataset(spark, data_dir).select(*PLACE, "fips", "cases", "deaths", "masks_always")
+    columns = [*PLACE, "fips", "cases", "deaths", "masks_always"]
+    dataset = materialize(load_dataset(spark, data_dir).select(*columns))
     cases, deaths = (F.greatest(F.col(n).cast("double"), F.lit(0.0)) for n in ("cases", "deaths"))
     features = [F.log1p(cases), F.least(deaths, cases) / (cases + _DAMPING_CASES)]
     label = F.when(F.col("masks_always").between(0, 1), F.col("masks_always"))
-    fitted = cross_fitted(materialize(dataset), label, features, "state", "fips", seed, fallback=0.5)
+    fitted = cross_fitted(dataset, label, features, "state", "fips", seed, fallback=0.5)
     share = clamped(F.col("predicted"), F.lit(0.0), F.lit(1.0))
     # Rounding hides the last bits, which depend on the order in which tasks add up their sums.
     predictions = materialize(

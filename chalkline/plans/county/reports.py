@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import iso_date
 from chalkline.functions.guards import first_that_holds, unreadable
-from chalkline.functions.numbers import integer_code, plain_integer
+from chalkline.functions.numbers import integer_code, is_integer_code, plain_integer
 from chalkline.functions.text import null_sentinels
 from chalkline.operators.aggregates import latest_rows
 from chalkline.operators.columns import require_columns
-from chalkline.runtime import computed_once
 from chalkline.sources.csv_files import file_records
 
 PLACE = ["county", "state"]
@@ -33,43 +32,63 @@ def standardize_reports(daily: DataFrame) -> DataFrame:
     An unknown county, an unreadable date and an unreadable code all become null.
     """
     require_columns(daily, [*DAY, *REPORTED], "the table of daily reports")
-    parsed = computed_once(
-        daily,
-        _county=F.lower("county"),
-        _state=F.lower("state"),
-        _date=iso_date(F.col("date").cast("string")),
-        _fips=integer_code(F.col("fips").cast("string")),
-    )
-    return parsed.withColumns(
+    return daily.withColumns(
         {
             "raw": F.struct(*daily.columns),
-            "county": null_sentinels(F.col("_county"), UNKNOWN_COUNTY),
-            "state": F.col("_state"),
-            "date": F.col("_date"),
-            "fips": F.col("_fips"),
+            "county": null_sentinels(F.lower("county"), UNKNOWN_COUNTY),
+            "state": F.lower("state"),
+            "date": iso_date(F.col("date").cast("string")),
+            "fips": integer_code(F.col("fips").cast("string")),
         }
-    ).select(*daily.columns, "raw")
+    )
 
 
-def unreadable_field() -> Column:
-    """For a standardized report: ``bad_date`` or ``bad_fips`` if one was given but is unreadable."""
-    return first_that_holds(
-        {
-            "bad_date": unreadable(F.col("raw.date"), F.col("date")),
-            "bad_fips": unreadable(F.col("raw.fips"), F.col("fips")),
-        }
+def placed_reports(daily: DataFrame) -> DataFrame:
+    """The standardized reports that name both a county and a state."""
+    county = F.lower("raw.county")
+    placed = F.col("raw.state").isNotNull() & (county != UNKNOWN_COUNTY)
+    return standardize_reports(daily).where(placed).withColumn("county", county)
+
+
+def condense_reports(daily: DataFrame) -> DataFrame:
+    """Far fewer raw reports that give the same totals per county.
+
+    Reports that spell their place and code alike become one, with their first row id and their
+    highest date and counts. One with an unreadable date or code stays as it is. Names and codes are
+    then read once per spelling instead of once per day, and the rows to quarantine come out of the
+    same scan as the totals.
+    """
+    require_columns(daily, ["row_id", *DAY, *REPORTED], "the table of daily reports")
+    written, day = F.col("date").cast("string"), F.col("_day")
+    garbled = unreadable(written, day) | ~is_integer_code(F.col("fips").cast("string"))
+    return (
+        daily.withColumn("_day", iso_date(written))
+        .withColumn("_alone", F.when(garbled, F.col("row_id")))
+        .withColumn("_written", F.when(F.col("_alone").isNotNull(), written))
+        .groupBy(*PLACE, "fips", "_alone", "_written")
+        .agg(
+            F.min("row_id").alias("row_id"),
+            F.coalesce("_written", F.max(day).cast("string")).alias("date"),
+            F.max("cases").alias("cases"),
+            F.max("deaths").alias("deaths"),
+        )
+        .select("row_id", "date", *PLACE, *REPORTED)
     )
 
 
 def readable_reports(daily: DataFrame) -> DataFrame:
     """The reports that count towards a county's totals: placed, with nothing unreadable."""
-    reports = standardize_reports(daily).dropna(subset=PLACE)
-    return reports.where(unreadable_field().isNull()).drop("raw")
+    return placed_reports(daily).where(_unreadable_field().isNull()).drop("raw")
+
+
+def unreadable_reports(daily: DataFrame) -> DataFrame:
+    """The raw rows whose date or code is given but cannot be read, with the ``reason``."""
+    return _raw_rows_with(daily, _unreadable_field())
 
 
 def dated_reports(daily: DataFrame) -> DataFrame:
     """The reports that belong to a county and a day."""
-    return standardize_reports(daily).dropna(subset=DAY).drop("raw")
+    return placed_reports(daily).dropna(subset="date").drop("raw")
 
 
 def undated_reports(daily: DataFrame) -> DataFrame:
@@ -81,7 +100,7 @@ def undated_reports(daily: DataFrame) -> DataFrame:
             "bad_date": F.col("date").isNull(),
         }
     )
-    return standardize_reports(daily).select("raw.*", reason.alias("reason")).dropna(subset="reason")
+    return _raw_rows_with(daily, reason)
 
 
 def latest_per_day(daily: DataFrame, arrival: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -108,3 +127,17 @@ def downloaded_reports(files: DataFrame, file_key: Sequence[str] = ("file_id",))
         plain_integer(F.col("cases")).alias("cases"),
         plain_integer(F.col("deaths")).alias("deaths"),
     )
+
+
+def _unreadable_field() -> Column:
+    return first_that_holds(
+        {
+            "bad_date": unreadable(F.col("raw.date"), F.col("date")),
+            "bad_fips": unreadable(F.col("raw.fips"), F.col("fips")),
+        }
+    )
+
+
+def _raw_rows_with(daily: DataFrame, reason: Column) -> DataFrame:
+    rows = standardize_reports(daily).select("raw.*", reason.alias("reason"))
+    return rows.dropna(subset="reason")

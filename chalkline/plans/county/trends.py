@@ -142,7 +142,7 @@ def approx_reporting_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def top_counties(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """List each state's ``k`` counties with the most cases, and their share of the state's cases."""
+    """List each state's ``k`` counties with the most cases, and their share of its cases."""
     counties = roll_up(read_input(spark, data_dir, "county_daily"))
     counties = counties.where(F.col("cases") > 0).select(*PLACE, "cases")
     totals = counties.groupBy("state").agg(F.sum("cases").alias("total"))

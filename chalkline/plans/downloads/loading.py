@@ -43,13 +43,12 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = columns.groupBy("source", "column_name").agg(
         F.count_if(F.array_position(names, F.col("column_name")) == place + 1).alias("n_files"),
         F.sum(F.array_size("values")).alias("n_values"),
-        F.every(F.forall("values", lambda v: matches_whole(v, r"-?\d{1,18}"))).alias("integers"),
-        F.every(F.forall("values", lambda v: plain_number(v).isNotNull())).alias("numbers"),
-    )
-    fits = {"empty": F.col("n_values") == 0, "bigint": F.col("integers"), "double": F.col("numbers")}
-    return totals.withColumn("inferred_type", first_that_holds(fits, "string")).drop(
-        "integers", "numbers"
+        F.every(F.forall("values", lambda v: matches_whole(v, r"-?\d{1,18}"))).alias("whole"),
+        F.every(F.forall("values", lambda v: plain_number(v).isNotNull())).alias("numeric"),
     )
+    fits = {"empty": F.col("n_values") == 0, "bigint": F.col("whole"), "double": F.col("numeric")}
+    inferred = first_that_holds(fits, otherwise="string")
+    return totals.withColumn("inferred_type", inferred).drop("whole", "numeric")
 
 
 @job

@@ -18,8 +18,9 @@ def column_profile(
     spark: SparkSession, data_dir: str, tables: list[str] | None = None
 ) -> DataFrame:
     """Count the nulls, distinct values and placeholders in every column of the raw row tables."""
-    profiles = [
-        profile_columns(read_input(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in tables or ROW_TABLES
-    ]
-    return union_all(*profiles)
+
+    def profile(name: str) -> DataFrame:
+        columns = profile_columns(read_input(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(*map(profile, tables or ROW_TABLES))

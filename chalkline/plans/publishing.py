@@ -60,7 +60,7 @@ def publish_datasets(
     datasets: list[str] | None = None,
     refresh: bool = False,
 ) -> DataFrame:
-    """Publish ``county``, ``panels``, ``canopy`` and ``salaries``, or some, and return the register.
+    """Publish ``county``, ``panels``, ``canopy`` and ``salaries``, or some; return the register.
 
     A dataset enters the register once its table is complete, and is skipped from then on unless
     ``refresh`` is set. If one fails the others are still published, and the job raises at the end.
@@ -96,4 +96,4 @@ def _write_dataset(name: str, data_dir: str, out: Output) -> DataFrame:
     observed = rows.observe(seen, F.max("vintage").cast("string").alias("vintage"))
     stored = out.table(name).replace(observed.drop("vintage")).read()
     vintage = F.lit(seen.get["vintage"]).cast("date")
-    return stored.agg(F.lit(name).alias("dataset"), F.count("*").alias("n_rows"), vintage.alias("vintage"))
+    return stored.agg(F.lit(name), F.count("*"), vintage).toDF("dataset", "n_rows", "vintage")

@@ -7,8 +7,6 @@ A common name therefore costs one aggregate row instead of a quadratic number of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from chalkline.operators.reshape import union_all
 from chalkline.plans.salary.people import PERSON
 from chalkline.plans.salary.roster import HIRE_DATE, load_roster
 from chalkline.plans.salary.workbooks import workbook_rows
-from chalkline.runtime import materialize
+from chalkline.runtime import materialize, measured
 from chalkline.sources.inputs import read_input
 
 RECORD = [
@@ -41,7 +39,7 @@ _MAX_AGE = 120
 
 def link_records(records: DataFrame) -> DataFrame:
     """Put a ``person_id`` and how it was found, ``link``, in front of standardized rows."""
-    described = materialize(records.withColumn("profile", _profile(records.columns)))
+    described = materialize(_with_profile(records))
     profiles = materialize(_with_own_id(described.select("profile").distinct()))
 
     identified = F.col("identified")
@@ -70,26 +68,25 @@ def staff_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_records(union_all(stored.select(*RECORD), new.select(*RECORD)))
 
 
-def _profile(columns: Sequence[str]) -> Column:
-    """What a row says about its person. With too little of that, the whole ``row`` stands in."""
+def _with_profile(records: DataFrame) -> DataFrame:
+    """Add what a row says about its person. With too little of that, the whole row stands in."""
 
     def name(column: str) -> Column:
         return F.nullif(folded(F.col(column)), F.lit(""))
 
     age = F.when(F.col("age").between(0, _MAX_AGE), F.col("age"))
-    evidence = {
+    facts = {
         "institution": name("institution_name"),
         "last": name("last_name"),
         "first": name("first_name"),
         "hired": F.col(HIRE_DATE),
         "born": F.year("export_date") - age,
+        "department": name("home_department"),
     }
-    n_known = sum(field.isNotNull().cast("int") for field in evidence.values())
-    return F.struct(
-        *[field.alias(label) for label, field in evidence.items()],
-        name("home_department").alias("department"),
-        F.when(n_known < MIN_EVIDENCE, F.to_json(F.struct(*columns))).alias("row"),
-    )
+    n_known = sum(F.col(field).isNotNull().cast("int") for field in _EVIDENCE)
+    row = F.when(n_known < MIN_EVIDENCE, F.to_json(F.struct(*records.columns)))
+    profile = F.struct(*facts, row.alias("row"))
+    return records.withColumns(facts).select(*records.columns, profile.alias("profile"))
 
 
 def _with_own_id(profiles: DataFrame) -> DataFrame:
@@ -137,6 +134,7 @@ def _only_matches(incomplete: DataFrame, people: DataFrame) -> DataFrame:
     )
     unique = (
         _keyed(offers)
+        .join(measured(_keyed(asking).select("key").distinct()), "key", "left_semi")
         .groupBy("key")
         .agg(F.min("own_id").alias("match"), F.max("own_id").alias("last_match"))
         .where(F.col("match") == F.col("last_match"))

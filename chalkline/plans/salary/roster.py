@@ -10,7 +10,6 @@ from chalkline.functions.guards import unreadable
 from chalkline.functions.numbers import is_finite
 from chalkline.jobs import job
 from chalkline.operators.columns import lowercase_strings, normalize_names, require_columns
-from chalkline.runtime import computed_once
 from chalkline.sinks.csv_files import read_back, write_csv
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
@@ -27,10 +26,11 @@ def standardize_roster(roster: DataFrame) -> DataFrame:
     """
     named = require_columns(normalize_names(roster, HEADER_NOISE), [HIRE_DATE], "the roster")
     raw = F.col(HIRE_DATE).cast("string")
-    parsed = computed_once(lowercase_strings(named, except_for=[HIRE_DATE]), _hired=parse_date(raw))
-    return parsed.withColumns(
-        {HIRE_DATE: F.col("_hired"), "hire_year": F.year("_hired"), "raw_hire_date": raw}
-    ).drop("_hired")
+    return (
+        lowercase_strings(named, except_for=[HIRE_DATE])
+        .withColumns({HIRE_DATE: parse_date(raw), "raw_hire_date": raw})
+        .withColumn("hire_year", F.year(HIRE_DATE))
+    )
 
 
 def with_readable_dates(rows: DataFrame, out: Output | None = None) -> DataFrame:

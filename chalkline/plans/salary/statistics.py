@@ -16,7 +16,7 @@ from chalkline.models.bootstrap import resampled_means
 from chalkline.operators.joins import look_up
 from chalkline.operators.quantiles import exact_quantiles
 from chalkline.plans.salary.roster import is_paid, load_roster
-from chalkline.runtime import materialize
+from chalkline.runtime import materialize, measured
 
 CATEGORY = ["export_date", "job_category"]
 PERCENTS = [10, 25, 50, 75, 90, 99]
@@ -68,7 +68,7 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fence = clamped(salary, q1 - FENCE * (q3 - q1), q3 + FENCE * (q3 - q1))
     return (
-        look_up(rows, quartiles, *CATEGORY)
+        look_up(rows, measured(quartiles), *CATEGORY)
         .where(salary != fence)
         .select(
             *CATEGORY,

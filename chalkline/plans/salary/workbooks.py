@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +22,11 @@ from chalkline.sources.workbooks import HEADER_ROW, number_cell, sheet_rows, tex
 
 def read_sheets(workbooks: DataFrame) -> DataFrame:
     """The rows of every workbook's first sheet, under normalized header names."""
-    return sheet_rows(spread(workbooks), functools.partial(normalize_name, replacements=HEADER_NOISE))
+    return sheet_rows(spread(workbooks), lambda header: normalize_name(header, HEADER_NOISE))
 
 
 def workbook_rows(workbooks: DataFrame, out: Output | None = None) -> DataFrame:
-    """The rows of all usable workbooks, standardized like the roster; ``out`` reports the others."""
+    """The rows of all usable workbooks, standardized like the roster; ``out`` reports the rest."""
     names = F.array_compact("names")
     flaws = {
         "duplicate_column": F.array_size(F.array_distinct(names)) < F.array_size(names),

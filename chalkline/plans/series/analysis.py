@@ -25,7 +25,7 @@ QUARTERS_PER_YEAR = 4
 
 @job
 def series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each observation's growth over the same day a year before, which removes the season."""
+    """Compute growth over the same day a year before, which removes the season from a series."""
     current = current_values(read_input(spark, data_dir, "series_observations"))
     same_day = Window.partitionBy("series_id", F.month("date"), F.day("date")).orderBy("date")
     adjacent = F.year("date") - F.year(F.lag("date").over(same_day)) == 1

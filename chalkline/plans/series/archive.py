@@ -16,14 +16,14 @@ from chalkline.plans.series.responses import (
     typed_observations,
     unreadable_observations,
 )
-from chalkline.runtime import computed_once, materialize
+from chalkline.runtime import measured
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
 
 
 def published_values(archive: DataFrame, out: Output | None = None) -> DataFrame:
     """The readable rows, with the day of their download as ``vintage``; ``out`` gets the rest."""
-    dated = computed_once(archive, vintage=iso_date(F.col("realtime_start")))
+    dated = archive.withColumn("vintage", iso_date(F.col("realtime_start")))
     reason = F.coalesce("reason", F.when(F.col("vintage").isNull(), "bad_vintage"))
     typed = typed_observations(dated).withColumn("reason", reason)
     if out is not None:
@@ -85,7 +85,7 @@ def observations_upsert(
 
     good = observation_responses(read_input(spark, data_dir, "api_responses"), out)
     fetched = newest_observations(good, out).withColumn("year", F.year("date"))
-    changes = materialize(effective_changes(table.read(), fetched, key, updated="revised"))
+    changes = measured(effective_changes(table.read(), fetched, key, updated="revised"))
     table.upsert(changes.select(*fetched.columns), key)
 
     action = F.col("action")

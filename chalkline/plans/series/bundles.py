@@ -44,12 +44,9 @@ def candidate_series(catalog: DataFrame, frequency: str = "quarterly") -> DataFr
     The country is null where the title does not end in a plain name.
     """
     tags, title, lower = F.col("tags"), F.col("title"), F.lower("title")
-    employment = F.struct(
-        F.lower(extract_pattern(title, EMPLOYMENT_TITLE)).alias("role"),
-        F.lower(extract_pattern(title, rf"\A{EMPLOYMENT_TITLE}{EMPLOYMENT_COUNTRY}\z", 3)).alias(
-            "country"
-        ),
-    )
+    gender = extract_pattern(title, EMPLOYMENT_TITLE)
+    country = extract_pattern(title, rf"\A{EMPLOYMENT_TITLE}{EMPLOYMENT_COUNTRY}\z", 3)
+    employment = F.struct(F.lower(gender).alias("role"), F.lower(country).alias("country"))
     gdp = F.struct(
         F.lit("gdp").alias("role"), extract_pattern(lower, GDP_COUNTRY, 2).alias("country")
     )
@@ -64,7 +61,8 @@ def candidate_series(catalog: DataFrame, frequency: str = "quarterly") -> DataFr
 
 def series_per_country(candidates: DataFrame) -> DataFrame:
     """Per country and role, one series id and the number of series, as ``n_<role>``."""
-    return pivot_counted(candidates.dropna(subset="country"), ["country"], "role", list(ROLES), "id")
+    parsed = candidates.dropna(subset="country")
+    return pivot_counted(parsed, ["country"], "role", list(ROLES), "id")
 
 
 def match_bundles(

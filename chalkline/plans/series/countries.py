@@ -26,8 +26,8 @@ _LETTERS_PER_EDIT = 3
 def find_countries(catalog: DataFrame) -> DataFrame:
     """Per series: the ``mention`` in its title, the ``country`` it stands for, and ``found_by``."""
     text = F.regexp_replace(folded(F.regexp_replace("title", _REMARK, "")), _ARTICLE, "")
-    titles = catalog.select("id", text.alias("text"))
-    titles = materialize(titles.withColumn("mention", extract_pattern(F.col("text"), _ENDS_IN_COUNTRY)))
+    ending = extract_pattern(F.col("text"), _ENDS_IN_COUNTRY)
+    titles = materialize(catalog.select("id", text.alias("text")).withColumn("mention", ending))
     lead_in = F.left("text", F.length("text") - F.length("mention"))
     certain = titles.dropna(subset="mention").select(
         "id", "mention", F.concat(lead_in, F.lit("*")).alias("wording")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.randomness import DEFAULT_SEED
 from chalkline.jobs import job
-from chalkline.operators.joins import align_series, bundle_members, enrich, look_up
+from chalkline.operators.joins import align_series, bundle_members, enrich
 from chalkline.operators.sampling import draw_with_replacement, fan_out
 from chalkline.plans import CLASS_SIZE
 from chalkline.plans.series.bundles import ROLES, match_bundles
@@ -16,7 +16,7 @@ from chalkline.plans.series.responses import (
     newest_observations,
     observation_responses,
 )
-from chalkline.runtime import broadcast_if_small, materialize, spread
+from chalkline.runtime import broadcast_if_small, materialize, side_by_side, spread
 from chalkline.sinks.handouts import ExtractFiles
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
@@ -32,10 +32,12 @@ def build_panels(
     out: Output | None = None,
 ) -> DataFrame:
     """One row per bundle and date. ``out`` gets reports of all that was left out on the way."""
-    bundles = match_bundles(catalog, frequency, out)
-    good = observation_responses(responses, out)
+    bundles, good = side_by_side(
+        catalog.sparkSession,
+        lambda: materialize(match_bundles(catalog, frequency, out)),
+        lambda: observation_responses(responses, out),
+    )
     if out is not None:
-        bundles = materialize(bundles)
         fetched = good.select("series_id").distinct()
         lacking = bundle_members(bundles, ROLES).join(fetched, "series_id", "left_anti")
         out.report("bundles_without_data", lacking)
@@ -52,8 +54,8 @@ def load_panels(
 
 def export_panels(panels: DataFrame, out: Output, n: int, seed: int) -> DataFrame:
     """Draw ``n`` bundles, write a CSV and a workbook for each draw, and read the CSV files back."""
-    draws = materialize(draw_with_replacement(panels.select(*BUNDLE).distinct(), ["gdp_id"], n, seed))
-    draws = draws.withColumn("sample_id", F.col("sample_id").cast("int"))
+    draws = draw_with_replacement(panels.select(*BUNDLE).distinct(), ["gdp_id"], n, seed)
+    draws = materialize(draws.withColumn("sample_id", F.col("sample_id").cast("int")))
     files = ExtractFiles(out, "panel", ["date", *ROLES], order_by=["date"])
     header = [F.lit("date"), *map(F.col, ROLES.values())]
     written = files.write(fan_out(panels, draws, ["gdp_id"], n), header)
@@ -97,7 +99,7 @@ def series_panel_extracts(
 
 @job
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the series that a bundle needs but no good response has delivered, with their attempts."""
+    """List the series that bundles need but no good response delivered, with their attempts."""
     bundles = match_bundles(read_input(spark, data_dir, "series_catalog"))
     needed = (
         bundle_members(bundles, ROLES)

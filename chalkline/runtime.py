@@ -16,6 +16,7 @@ from chalkline.errors import OutputError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTE_LIMIT = 64 * 2**20
 ROWS_PER_TASK = 5_000_000
 
 
@@ -43,14 +44,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a large scan is left alone."""
+    """Give every core a share of a scan that has too few splits; a large scan is left alone.
+
+    Rows are dealt out by the first column, which must be their id. Dealing them in turn instead
+    would make Spark sort them first.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    too_few = 2 * scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, scan.columns[0]) if too_few else scan
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Tasks for ``n_rows`` narrow rows: all cores at least, and more as the rows grow."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    """Tasks for ``n_rows`` narrow rows: one per core, in as many full waves as the rows need."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_rows / ROWS_PER_TASK / cores))
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -58,11 +65,24 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Materialize the side of a join that is usually tiny, and broadcast it if it really is.
+
+    Adaptive execution would find that out too, but only after it has shuffled the large side.
+    """
+    rows = materialize(rows)
+    if rows.count() > BROADCAST_ROW_LIMIT:
+        return rows
+    n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if n_bytes <= BROADCAST_BYTE_LIMIT else rows
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 
     Catalyst copies a projected expression into every filter that it pushes down, but it leaves the
-    output of a generator alone. Filters on the other columns still reach the scan.
+    output of a generator alone. Filters on the other columns still reach the scan; the added
+    columns are computed even if nothing uses them.
     """
     fields = [column.alias(name) for name, column in columns.items()]
     return rows.select("*", F.inline(F.array(F.struct(*fields))))

@@ -40,5 +40,11 @@ class Output:
         log.info("%d rows in %s", n_rows, self.path(f"reports/{name}"))
         return n_rows
 
+    def report_rare(self, name: str, rows: DataFrame) -> int:
+        """:meth:`report` for cheap rows of which there are normally none, and so no report."""
+        if rows.isEmpty() and not self.report_table(name).exists():
+            return 0
+        return self.report(name, rows)
+
     def report_table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(f"reports/{name}"), partition_by)

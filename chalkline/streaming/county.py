@@ -10,7 +10,7 @@ from chalkline.functions.numbers import single_bit, whole_quotient
 from chalkline.jobs import job
 from chalkline.operators.aggregates import latest_rows
 from chalkline.operators.joins import enrich, keep_matching, look_up
-from chalkline.plans.county.dataset import mask_shares, roll_up
+from chalkline.plans.county.dataset import county_totals, mask_shares
 from chalkline.plans.county.reports import DAY, PLACE, REPORTED, dated_reports
 from chalkline.runtime import materialize
 from chalkline.sinks.output import Output
@@ -34,7 +34,7 @@ def stream_county_rollup(
     out = Output(spark, out_dir)
     feed = Feed(out, data_dir, "county_daily", F.col("row_id"), landing_dir, deliveries)
     rollup = ResultTable(out.table("county_rollup"), upsert_by(PLACE))
-    feed.run(roll_up(feed.rows(), [F.count("*").alias("n_reports")]), rollup.add)
+    feed.run(county_totals(feed.rows(), [F.count("*").alias("n_reports")]), rollup.add)
     return rollup.read()
 
 
@@ -145,7 +145,10 @@ def falling_reports(
     """
     report = F.struct("date", "row_id", "cases")
     blocked = reports.withColumn("block", whole_quotient(F.col("row_id"), block_size))
-    leaders = materialize(latest_rows(blocked, [*PLACE, "block"], ["date", "row_id"]))
+    # Within a block, date and row id fit in one number, which spares the aggregate a sort.
+    recency = F.unix_date("date").cast("bigint") * (2 * block_size) + F.col("row_id") % block_size
+    leaders = latest_rows(blocked.withColumn("recency", recency), [*PLACE, "block"], ["recency"])
+    leaders = materialize(leaders.drop("recency"))
 
     def latest_before(partition: list[str], order: str) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(order)
@@ -158,7 +161,8 @@ def falling_reports(
     found = (
         look_up(blocked, carried, *PLACE, "block")
         .withColumn("previous", previous)
-        .where((F.col("date") >= F.col("previous.date")) & (F.col("cases") < F.col("previous.cases")))
+        .where(F.col("date") >= F.col("previous.date"))
+        .where(F.col("cases") < F.col("previous.cases"))
         .select(
             *reports.columns,
             F.col("previous.date").alias("previous_date"),

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.runtime import spread
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import SCHEMAS, read_input
 from chalkline.storage import Location
@@ -65,7 +66,8 @@ class Feed:
         number = F.width_bucket(arrival, F.lit(first), F.lit(last), F.lit(deliveries))
         label = F.lpad(F.least(F.zeroifnull(number), F.lit(deliveries)).cast("string"), 6, "0")
         draft = self._home / f"draft-{uuid.uuid4().hex}"
-        stored.withColumn("delivery", label).write.partitionBy("delivery").parquet(draft.uri)
+        labelled = spread(stored).withColumn("delivery", label)
+        labelled.write.partitionBy("delivery").parquet(draft.uri)
         if not draft.names():
             stored.write.parquet((draft / "delivery=empty").uri)
         self._landing.make_folder()

@@ -75,9 +75,10 @@ def stream_panel_align(
     downloaded_on = F.unix_date(iso_date(F.col("realtime_start")))
     feed = Feed(out, data_dir, "series_observations", downloaded_on, landing_dir, deliveries)
     panels = ResultTable(out.table("panels"), upsert_by([*BUNDLE, "date"]))
-    bundles = materialize(match_bundles(read_input(spark, data_dir, "series_catalog")))
+    bundles = match_bundles(read_input(spark, data_dir, "series_catalog"))
+    members = materialize(bundle_members(bundles, ROLES))
 
-    values = salted_look_up(published_values(feed.rows()), bundle_members(bundles, ROLES), "series_id")
+    values = salted_look_up(published_values(feed.rows()), members, "series_id")
     published = F.struct("vintage", "value")
     aligned = values.groupBy(*BUNDLE, "date").agg(
         *[F.max(F.when(F.col("role") == role, published)).alias(role) for role in ROLES]

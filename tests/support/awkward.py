@@ -39,7 +39,17 @@ def _numbered(rows):
 def _county_daily():
     dates = ["2021-1-05", " 2021-01-05", "2021-01-05\n", "2021-13-01", "0000-01-01", "", None]
     codes = ["7001.00", "-7001", "7001\n", "1" * 19, "9" * 18, "٧٠٠١", "", "0", "0.0", None]
-    names = ['a "b", c', "line\r\nbreak", "", " ", "back\\slash", "<&>_x0041_", "\x07", "😀", "\uffee"]
+    names = [
+        'a "b", c',
+        "line\r\nbreak",
+        "",
+        " ",
+        "back\\slash",
+        "<&>_x0041_",
+        "\x07",
+        "😀",
+        "\uffee",
+    ]
     names += [f"Ünït {number}" for number in range(8)]
     rows = [(day, "Dates", "Oddland", "990001", 5, 1) for day in dates]
     rows += [("2021-01-05", f"Code {n}", "Oddland", code, 9, 0) for n, code in enumerate(codes)]
@@ -54,8 +64,13 @@ def _county_daily():
         for step in (0, 1)
     ]
     falling = [9, 12, None, 11, 3, -4, 20, 20, 19]
-    rows += [(f"2020-12-{20 + n}", "Falls", "Oddland", None, c, None) for n, c in enumerate(falling)]
-    rows += [("2020-12-21", "FALLS", "ODDLAND", None, 2, 30), ("2021-01-05", "UNKNOWN", "X", "x", 1, 1)]
+    rows += [
+        (f"2020-12-{20 + n}", "Falls", "Oddland", None, c, None) for n, c in enumerate(falling)
+    ]
+    rows += [
+        ("2020-12-21", "FALLS", "ODDLAND", None, 2, 30),
+        ("2021-01-05", "UNKNOWN", "X", "x", 1, 1),
+    ]
     rows += [("2021-01-05", None, "Oddland", None, 1, 1)] * 2 + [(None,) * 6]
     rows += [("2021-01-31", "Flood", "Oddland", "990002", n % 97, n % 5) for n in range(3000)]
     return _numbered(rows)
@@ -78,16 +93,36 @@ def _csv_downloads():
     late, early = datetime(2021, 3, 1), datetime(2021, 1, 1)
     counts = "date,county,state,fips,cases,deaths\n"
     files = [
-        ("county_counts", late, counts + "2021-02-09,Twice,Oddland,5,1,1\n2021-02-09,Twice,Oddland,6,,x"),
-        ("county_counts", early, counts + "2021-02-09,Twice,Oddland,7,99,9\n2021-02-30,A,B,1,1,1\n"),
-        ("county_counts", late, '\ufeff\r\n\r\nSTATE,"County",Cases,DATE\r\nOddland,"Fa""lls",1.0,\r\n'),
+        (
+            "county_counts",
+            late,
+            counts + "2021-02-09,Twice,Oddland,5,1,1\n2021-02-09,Twice,Oddland,6,,x",
+        ),
+        (
+            "county_counts",
+            early,
+            counts + "2021-02-09,Twice,Oddland,7,99,9\n2021-02-30,A,B,1,1,1\n",
+        ),
+        (
+            "county_counts",
+            late,
+            '\ufeff\r\n\r\nSTATE,"County",Cases,DATE\r\nOddland,"Fa""lls",1.0,\r\n',
+        ),
         ("county_counts", late, counts + "2020-12-20,Falls,Oddland,,9,\n2021-02-01,Short,Oddland"),
         ("county_counts", late, counts + '2021-02-01,"Never closed,Oddland,1,1,1\n'),
         ("county_counts", late, counts + "2021-02-01,Long,Oddland,1,1,1,\n"),
         ("mask_use", late, "ALWAYS,COUNTYFP\n0.5,5\n1e-1,005\n0.25,x\n"),
-        ("colleges", late, 'Notes,DATE,cases,county\n"a\r\n\r\nb, ""c""",2021-02-30,-3,UNKNOWN\n""\n \n'),
+        (
+            "colleges",
+            late,
+            'Notes,DATE,cases,county\n"a\r\n\r\nb, ""c""",2021-02-30,-3,UNKNOWN\n""\n \n',
+        ),
         ("colleges", late, 'college,staff_cases\n5" Disk U,99999999999999999999\n"Ab"c,+1\n'),
-        ("land_grants", late, 'INSTITUTION,total acres,Remaining acres\n,$$1,"-1,0.5"\nÉ,n/A,$-2\n'),
+        (
+            "land_grants",
+            late,
+            'INSTITUTION,total acres,Remaining acres\n,$$1,"-1,0.5"\nÉ,n/A,$-2\n',
+        ),
         ("../odd source*~", late, "only,header,Header"),
         ("blank", late, "\ufeff\n\r\n"),
     ]
@@ -114,8 +149,12 @@ def _series_catalog():
 
 def _series_observations():
     vintages = ["2020-01-01", "2020-02-01", "2020-03-01", "2020-04-01", "2020-05-01"]
-    rows = [("G_ODD", day, "2019-01-01", v) for day, v in zip(vintages, ["1", ".", None, "1.0", "1"])]
-    rows += [("G_ODD", "2020-01-01", "2018-01-01", v) for v in ["0", "-0.0", "1e3", " 1", "1.", ".5"]]
+    rows = [
+        ("G_ODD", day, "2019-01-01", v) for day, v in zip(vintages, ["1", ".", None, "1.0", "1"])
+    ]
+    rows += [
+        ("G_ODD", "2020-01-01", "2018-01-01", v) for v in ["0", "-0.0", "1e3", " 1", "1.", ".5"]
+    ]
     rows += [("G_ODD", "soon", "2017-01-01", "4"), ("G_ODD", "2020-01-01", "2016-01-01", "-8")]
     rows += [("LEAP", "2020-06-01", day, "2") for day in ["2016-02-29", "2019-02-28", "2020-02-29"]]
     rows += [(name, "2020-07-01", "2019-01-01", ".") for name in ["F_ODD", "M_ODD"]]
@@ -191,7 +230,13 @@ def _canopy_tiles():
 
 def _salary_roster():
     first, last = date(2020, 4, 30), date(2021, 1, 29)
-    hired = ["2/30/2005", "feb 03, 2005", "FEB 3, 2005", "2005-02-03 23:59:59", "2005-02-03 24:00:00"]
+    hired = [
+        "2/30/2005",
+        "feb 03, 2005",
+        "FEB 3, 2005",
+        "2005-02-03 23:59:59",
+        "2005-02-03 24:00:00",
+    ]
     hired += ["2005-2-3", " 2/3/2005", "13/1/2005", "Foo 01, 2005", "1/1/0000", ""]
     rows = [(last, "Odd U", "Dates", "D", 40, text, "Odd", 1e4, "Dept", "Clerk") for text in hired]
     rows += [
@@ -200,7 +245,9 @@ def _salary_roster():
     ]
     texts = ['"', "a\r\nb", "\r", " pad ", "\\", "#", "", "N/A", "😀"]
     rows += [(first, text, text, text, None, None, text, 5e4, text, text) for text in texts]
-    rows += [(day, "Odd U", "Away", "A", 50, "1/1/1999", "Odd", None, None, "") for day in (first, last)]
+    rows += [
+        (day, "Odd U", "Away", "A", 50, "1/1/1999", "Odd", None, None, "") for day in (first, last)
+    ]
     return rows + [(date(2020, 5, 15), *[None] * 9)]
 
 
@@ -239,7 +286,9 @@ def awkward_rows():
         "api_responses": _api_responses(),
         "canopy_files": _canopy_files(),
         "canopy_bins": _canopy_bins(),
-        "county_areas": [(name, 1) for name in ("twin", "wide", "blank", "minus", "empty", "short")],
+        "county_areas": [
+            (name, 1) for name in ("twin", "wide", "blank", "minus", "empty", "short")
+        ],
         "canopy_tiles": _canopy_tiles(),
         "salary_roster": _salary_roster(),
         "salary_workbooks": _salary_workbooks(),

@@ -46,7 +46,7 @@ def hire_date(text):
 def csv_file(content):
     """The status, header and records of a file."""
     # The line that is added stays a record of its own only if every quote before it was closed.
-    text = (content or "").removeprefix("﻿") + "\nend"
+    text = (content or "").removeprefix("\ufeff") + "\nend"
     *lines, last = [line for line in csv.reader(io.StringIO(text, newline="")) if line]
     if last != ["end"] or any(len(line) > len(lines[0]) for line in lines):
         return "malformed", None, None
@@ -89,7 +89,7 @@ def dbase_records(content):
 
 
 def sheet_cells(content):
-    """The first sheet as {row number: {column position: text or number}}; ``None`` if unreadable."""
+    """The first sheet as {row number: {position: text or number}}; ``None`` if unreadable."""
     try:
         package = zipfile.ZipFile(io.BytesIO(content or b""))
     except zipfile.BadZipFile:

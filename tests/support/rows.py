@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 def frame(spark, schema, rows):
     """A DataFrame of tuples. Going through Arrow spares the start of Python workers."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow.names, r)) for r in rows], arrow))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow.names, r)) for r in rows], arrow)
+    )
 
 
 def records(rows):

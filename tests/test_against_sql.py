@@ -1,4 +1,4 @@
-"""Every job or step that has a statement in SQL returns that statement's columns, types and rows."""
+"""Every job or step with a statement in SQL returns that statement's columns, types and rows."""
 
 import inspect
 

@@ -21,7 +21,9 @@ def county_of(path):
 
 @pytest.fixture(scope="module")
 def files(sql):
-    return {path: plain.dbase_records(content) for path, content in tuples(sql("FROM canopy_files"))}
+    return {
+        path: plain.dbase_records(content) for path, content in tuples(sql("FROM canopy_files"))
+    }
 
 
 @pytest.fixture(scope="module")
@@ -139,13 +141,17 @@ def test_summary_equals_that_of_the_expanded_cells(spark, data_dir, population):
     expected = []
     for county, cells in cells_by_county((*c, n) for c, n in population.items()).items():
         quartiles = [int(cells[math.ceil(len(cells) * k / 4) - 1]) for k in (1, 2, 3)]
-        expected.append((county, len(cells), cells.mean(), cells.std(), *quartiles, np.mean(cells == 0)))
+        expected.append(
+            (county, len(cells), cells.mean(), cells.std(), *quartiles, np.mean(cells == 0))
+        )
     assert_same_rows(statistics.canopy_summary(spark, data_dir), expected)
 
 
 def test_change_equals_that_of_the_expanded_cells(spark, data_dir, sql, files):
     old = cells_by_county(tuples(sql("FROM canopy_bins")))
-    new = cells_by_county((county_of(p), *row[1:]) for p, rows in files.items() for row in rows or [])
+    new = cells_by_county(
+        (county_of(p), *row[1:]) for p, rows in files.items() for row in rows or []
+    )
     expected = []
     for county in old.keys() & new.keys():
         a, b = old[county], new[county]
@@ -167,7 +173,9 @@ def test_patches_equal_a_flood_fill(spark, data_dir, sql):
                     patch.append(beside)
         if patch:
             n_tiles = len({cell["tile_id"] for cell in patch})
-            expected.append((*first, len(patch), n_tiles, np.mean([cell["value"] for cell in patch])))
+            expected.append(
+                (*first, len(patch), n_tiles, np.mean([cell["value"] for cell in patch]))
+            )
     assert_same_rows(patches.canopy_patches(spark, data_dir), expected)
 
 

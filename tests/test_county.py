@@ -108,7 +108,9 @@ def test_only_large_states_with_some_mask_data_are_drawn(spark, tmp_path):
     }
     folder = small_states(tmp_path, **states)
     rows = extracts.state_extracts(spark, folder, n=2, replace=False, weight="cases")
-    assert {state: len(r) for state, r in grouped(rows, "state").items()} == {"full": 15, "sparse": 15}
+    assert {
+        state: len(r) for state, r in grouped(rows, "state").items()
+    } == {"full": 15, "sparse": 15}
     with pytest.raises(DataQualityError, match="needs 3 candidates, but there are 2"):
         draws.draw_without_replacement(spark, folder, n=3)
 
@@ -238,7 +240,10 @@ def test_growth_curves_recover_known_parameters(spark, tmp_path):
         "brief": ("too_few_reports", None),
     }
     for county, truth in {"early": (5000, 0.3), "late": (90_000, 0.1)}.items():
-        assert (fits[county]["final_size"], fits[county]["growth_rate"]) == pytest.approx(truth, 1e-3)
+        assert (
+            fits[county]["final_size"],
+            fits[county]["growth_rate"],
+        ) == pytest.approx(truth, 1e-3)
 
 
 def test_growth_curves_follow_the_stored_reports_closely(spark, data_dir, sql):
@@ -342,7 +347,9 @@ def test_imputation_never_sees_a_countys_own_shares(spark, tmp_path):
     def predictions(own_share):
         polls = [(str(n), *FULL[:4], 0.2 + n % 3 / 4 if n else own_share) for n in range(59)]
         folder = write_inputs(tmp_path / str(own_share), county_daily=daily, mask_survey=polls)
-        return {r["county"]: r["predicted"] for r in records(mask_use.survey_imputation(spark, folder))}
+        return {
+            r["county"]: r["predicted"] for r in records(mask_use.survey_imputation(spark, folder))
+        }
 
     low, high = predictions(0.0), predictions(1.0)
     assert (low["c0"], low["c59"]) == (high["c0"], high["c59"])

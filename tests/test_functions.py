@@ -1,5 +1,6 @@
 """The column functions, on the texts at the edges of what each accepts."""
 
+import itertools
 from datetime import date, datetime
 from urllib.parse import quote
 
@@ -9,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chalkline.functions import dates, guards, numbers, randomness, statistics, tags, text
+from tests.support import plain
 from tests.support.rows import frame, tuples
 
 JULY_FIRST = date(2005, 7, 1)
@@ -30,7 +32,7 @@ READINGS = {
         "7/1/05": None,
         "2005-07-01 25:00:00": None,
     },
-    text.folded: {" Côte-d'IVOIRE, ": "cote d ivoire", "Amélie": "amelie", "東京": "東京"},
+    text.folded: {" Côte-d'IVOIRE, ": "cote d ivoire", "Ame\u0301lie": "amelie", "東京": "東京"},
     text.percent_encoded: {name: quote(name, safe="") for name in ["../a b", "é*~+%7E=:"]},
 }
 
@@ -46,9 +48,19 @@ def test_reading(spark, function):
     assert applied(spark, function, cases) == list(cases.values())
 
 
+def test_no_near_miss_passes_for_an_iso_date(spark):
+    texts = {"2020-10-10", "0001-01-01"}
+    for _ in range(2):
+        edits = itertools.product(texts, range(10), ["", *"01- T+\n\0"])
+        texts |= {day[:at] + letter + day[at + 1 :] for day, at, letter in edits}
+    assert applied(spark, dates.iso_date, texts) == [plain.iso_day(day) for day in texts]
+
+
 def test_serial_dates_drop_the_time_and_stay_in_the_calendar(spark):
     serials = [0.0, 38534.9, -0.5, 2958465.9, 2958466.0, 1e300, float("nan")]
-    days = applied(spark, lambda x: dates.serial_date(x, F.lit(dates.SERIAL_DAY_ZERO)), serials, "double")
+    days = applied(
+        spark, lambda x: dates.serial_date(x, F.lit(dates.SERIAL_DAY_ZERO)), serials, "double"
+    )
     assert days == [date(1899, 12, 30), JULY_FIRST, date(1899, 12, 29), date.max, None, None, None]
 
 
@@ -58,7 +70,9 @@ def test_patterns(spark):
     assert starts == [True, False, False, True]
     ends = applied(spark, lambda x: text.extract_pattern(x, r"for (the )?(\w+)$", 2), titles)
     assert ends == ["Isles", "X", "X", None]
-    parts = applied(spark, lambda x: F.array(text.split_to_columns(x, " for (the )?", "ab")), titles)
+    parts = applied(
+        spark, lambda x: F.array(text.split_to_columns(x, " for (the )?", "ab")), titles
+    )
     assert (parts[0], parts[3]) == (["GDP", "Isles"], ["GDP", None])
 
 

@@ -37,7 +37,9 @@ def test_two_way_fit_of_a_design_in_two_unconnected_parts(spark, direct):
     a, b, n, y = map(np.array, zip(*cells))
     design, root = np.hstack([np.eye(11)[a], np.eye(5)[b]]), np.sqrt(n)
     fitted = design @ np.linalg.lstsq(design * root[:, None], y * root)[0]
-    found = fit_two_way(frame(spark, "a int, b int, n int, y double", cells), ("a", "b"), "n", "y", direct)
+    found = fit_two_way(
+        frame(spark, "a int, b int, n int, y double", cells), ("a", "b"), "n", "y", direct
+    )
     assert_same_rows(found, [(*cell, value) for cell, value in zip(cells, fitted)])
 
 
@@ -59,11 +61,17 @@ def test_resamples_do_not_depend_on_the_partitioning(spark):
 
 def test_a_new_name_is_classified_by_its_clues(spark):
     schema = "title string, category string"
-    seen = [("head clerk", "office")] * 3 + [("nurse", "clinic"), ("head nurse", "clinic"), ("x", None)]
+    seen = [("head clerk", "office")] * 3 + [
+        ("nurse", "clinic"),
+        ("head nurse", "clinic"),
+        ("x", None),
+    ]
     asked = [("night nurse", "office"), ("head nurse", None), ("x", None), (None, "clinic")]
     title = F.col("title")
     found = predict_category(
-        frame(spark, schema, seen), frame(spark, schema, asked), "category", title, F.split(title, " ")
+        frame(spark, schema, seen), frame(
+            spark, schema, asked
+        ), "category", title, F.split(title, " ")
     )
     assert_same_rows(
         found.select("title", "predicted", "baseline"),

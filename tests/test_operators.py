@@ -26,9 +26,9 @@ def partition_sizes(rows):
 class TestColumns:
     def test_names_are_normalized_and_may_not_collide(self, spark):
         rows = spark.range(1).select("id", "id", "id")
-        raw = rows.toDF("EMPLOYEE ANNUAL \n SALARY", "Home Employee Dept.", "no break")
+        raw = rows.toDF("EMPLOYEE ANNUAL \n SALARY", "Home Employee Dept.", "no\u00a0break")
         normalized = columns.normalize_names(raw, {"employee_": ""})
-        assert normalized.columns == ["annual_salary", "home_dept.", "no break"]
+        assert normalized.columns == ["annual_salary", "home_dept.", "no\u00a0break"]
         with pytest.raises(SchemaError, match="would be named"):
             columns.normalize_names(rows.toDF("Age", "Employee Age", "x"), {"employee_": ""})
 
@@ -112,7 +112,7 @@ class TestReshape:
 
 class TestOrdering:
     def test_numbering_is_by_code_point_with_nulls_last(self, spark):
-        names = ["", " ", "Z", "a", "é", "￮", "😀", None]
+        names = ["", " ", "Z", "a", "é", "\uffee", "😀", None]
         rows = frame(spark, "name string", [(name,) for name in reversed(names)]).repartition(3)
         assert_same_rows(ordering.number_rows(rows, ["name"]), zip(names, range(8)))
 
@@ -125,7 +125,9 @@ class TestOrdering:
 
     def test_shuffle_depends_on_the_seed_but_not_on_the_partitioning(self, spark):
         def order(seed, partitions, limit=None):
-            rows = ordering.shuffle_rows(spark.range(0, 3000, 1, partitions), ["id"], seed, limit=limit)
+            rows = ordering.shuffle_rows(
+                spark.range(0, 3000, 1, partitions), ["id"], seed, limit=limit
+            )
             return [key for key, _ in sorted(tuples(rows), key=lambda row: row[1])]
 
         first = order(1, 1)
@@ -136,7 +138,9 @@ class TestOrdering:
 
     def test_a_hot_group_is_totalled_by_many_tasks(self, spark, many_blocks):
         rows = [(None if n % 4 else str(n % 40), n, n % 7) for n in range(4000)]
-        totalled = ordering.running_total(frame(spark, "g string, n int, w int", rows), ["g"], ["n"], "w")
+        totalled = ordering.running_total(
+            frame(spark, "g string, n int, w int", rows), ["g"], ["n"], "w"
+        )
         so_far, before = Counter(), []
         for group, _, weight in rows:
             before.append(so_far[group])
@@ -146,11 +150,22 @@ class TestOrdering:
 
     def test_quantiles_equal_numpys(self, spark):
         generator = np.random.default_rng(0)
-        groups = {"hot": generator.integers(0, 900, 5000), "one": [4], "pair": [1, 2], "flat": [3] * 9}
-        counts = [(g, float(v), n) for g, values in groups.items() for v, n in Counter(values).items()]
+        groups = {
+            "hot": generator.integers(0, 900, 5000),
+            "one": [4],
+            "pair": [1, 2],
+            "flat": [3] * 9,
+        }
+        counts = [
+            (g, float(v), n) for g, values in groups.items() for v, n in Counter(values).items()
+        ]
         fractions = {"low": 0.0, "q1": 0.25, "median": 0.5, "high": 1.0}
-        found = exact_quantiles(frame(spark, "g string, v double, n int", counts), ["g"], "v", "n", fractions)
-        expected = [(g, *np.quantile(values, list(fractions.values()))) for g, values in groups.items()]
+        found = exact_quantiles(
+            frame(spark, "g string, v double, n int", counts), ["g"], "v", "n", fractions
+        )
+        expected = [
+            (g, *np.quantile(values, list(fractions.values()))) for g, values in groups.items()
+        ]
         assert_same_rows(found, expected)
 
 
@@ -185,7 +200,9 @@ def test_components_are_found_across_many_tasks(spark):
     chain, star = range(600), range(1000, 1500)
     edges = [*itertools.pairwise(chain), *[(node, star[250]) for node in star]]
     edges += [(-1, -2), (-2, -1), (-7, -7), (-8, None)]
-    found = connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b", edges_per_task=60)
+    found = connected_components(
+        frame(spark, "a bigint, b bigint", edges), "a", "b", edges_per_task=60
+    )
     groups = [sorted(row["node"] for row in rows) for rows in grouped(found, "component").values()]
     assert sorted(groups) == [[-2, -1], list(chain), list(star)]
 
@@ -193,12 +210,20 @@ def test_components_are_found_across_many_tasks(spark):
 @pytest.mark.parametrize("size", [1, 3, 900])
 def test_neighbours_are_exact_despite_copies_ties_and_outliers(spark, size):
     generator = np.random.default_rng(size)
-    clouds = [generator.standard_cauchy((300, 3)), generator.integers(0, 4, (300, 3)), np.ones((300, 3))]
+    clouds = [
+        generator.standard_cauchy((300, 3)),
+        generator.integers(0, 4, (300, 3)),
+        np.ones((300, 3)),
+    ]
     points = np.vstack(clouds)[:size]
-    rows = frame(spark, "id int, x double, y double, z double", [(n, *p) for n, p in enumerate(points)])
+    rows = frame(
+        spark, "id int, x double, y double, z double", [(n, *p) for n, p in enumerate(points)]
+    )
     found = nearest_neighbours(rows, "id", ["x", "y", "z"], k=4, cell_size=12)
     distances = np.linalg.norm(points[:, None] - points, axis=2)
-    expected = [(n, *pair) for n, row in enumerate(distances) for pair in enumerate(sorted(row)[1:5], 1)]
+    expected = [
+        (n, *pair) for n, row in enumerate(distances) for pair in enumerate(sorted(row)[1:5], 1)
+    ]
     assert_same_rows([(a, place, distances[a, b]) for a, place, b, _ in tuples(found)], expected)
 
 
@@ -208,7 +233,9 @@ def test_similar_names_miss_no_pair_of_any_length(spark):
     def edited(name):
         for _ in range(generator.randint(0, 3)):
             at = generator.randint(0, len(name))
-            name = name[:at] + generator.choice(["", "é", "b"]) + name[at + generator.randint(0, 1) :]
+            name = name[:at] + generator.choice(["", "é", "b"]) + name[
+                at + generator.randint(0, 1) :
+            ]
         return name
 
     sizes = [0, 1, 2, 3, 9, 20, *range(45, 54), 300]

@@ -23,7 +23,9 @@ def test_a_failed_dataset_stops_no_other_and_a_restart_adds_only_it(spark, tmp_p
         county_daily=COUNTY_DAILY,
         mask_survey=[],
         series_catalog=country_series("", "Avalon"),
-        api_responses=[(n, "observations", s, datetime(2021, 3, 1), 200, body) for n, s in enumerate("GFM")],
+        api_responses=[
+            (n, "observations", s, datetime(2021, 3, 1), 200, body) for n, s in enumerate("GFM")
+        ],
         salary_workbooks=[
             ("a.xlsx", date(2021, 4, 30), workbook_file(hires)),
             ("no rows.xlsx", date(2021, 7, 31), workbook_file(hires[:1])),

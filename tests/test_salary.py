@@ -35,7 +35,9 @@ def sheets(sql):
     for path, _, content in tuples(sql("FROM salary_workbooks")):
         if (cells := plain.sheet_cells(content)) is not None:
             first = cells.pop(1, {})
-            readable[path] = {p: h if isinstance(h, str) else f"{h:g}" for p, h in first.items()}, cells
+            readable[path] = {
+                p: h if isinstance(h, str) else f"{h:g}" for p, h in first.items()
+            }, cells
     return readable
 
 
@@ -125,14 +127,18 @@ def test_snapshot_diff_finds_every_change(spark, data_dir, sql, exported):
     changes = {person: "joined" for person in new.keys() - old.keys()}
     changes |= {person: "left" for person in old.keys() - new.keys()}
     changes |= {p: "pay_changed" for p in old.keys() & new.keys() if old[p] != new[p]}
-    expected = [(*p, change, old.get(p), new.get(p)) for p, change in changes.items() if p[0] in shared]
+    expected = [
+        (*p, change, old.get(p), new.get(p)) for p, change in changes.items() if p[0] in shared
+    ]
     assert_same_rows(people.salary_snapshot_diff(spark, data_dir), expected)
 
 
 def test_history_takes_one_export_after_another(spark, tmp_path, out):
     pay = {"Steady": [1.0] * 4, "Raised": [1.0, 1.0, 2.0, 2.0], "Away": [None, 0, None, None]}
     for run, export in enumerate([0, 1, 2, 3, 3]):
-        rows = [appointment(export, name, pay=p[export]) for name, p in pay.items() if p[export] != 0]
+        rows = [
+            appointment(export, name, pay=p[export]) for name, p in pay.items() if p[export] != 0
+        ]
         folder = write_inputs(tmp_path / str(run), salary_roster=rows)
         history = people.salary_history(spark, folder, out.root)
     assert_same_rows(
@@ -152,7 +158,9 @@ def test_reloading_an_export_replaces_only_that_export(spark, tmp_path, out):
     second = write_inputs(tmp_path / "2", salary_roster=[appointment(1, "C")])
     roster.roster_standardize(spark, first, out.root)
     table = roster.roster_standardize(spark, second, out.root)
-    assert_same_rows(table.select("export_date", "last_name"), [(EXPORTS[0], "a"), (EXPORTS[1], "c")])
+    assert_same_rows(
+        table.select("export_date", "last_name"), [(EXPORTS[0], "a"), (EXPORTS[1], "c")]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -233,7 +241,9 @@ def test_predicted_categories_are_no_worse_than_the_titles_commonest(spark, data
         counts = Counter(example["job_category"] for example in examples)
         return min(counts, key=lambda category: (-counts[category], category))
 
-    by_title = {t: commonest(r) for t, r in grouped(training, "working_title").items() if t is not None}
+    by_title = {
+        t: commonest(r) for t, r in grouped(training, "working_title").items() if t is not None
+    }
     overall = commonest(training)
     predictions = tuples(answer_keys.job_category_prediction(spark, data_dir, out.root))
     columns = ["working_title", "home_department", "annual_salary", "job_category"]
@@ -269,8 +279,14 @@ def test_linkage_completes_rows_and_keeps_namesakes_apart(spark, tmp_path):
     folder = write_inputs(tmp_path, salary_roster=rows, salary_workbooks=[])
     linked = records(linkage.staff_record_linkage(spark, folder))
     assert len(linked) == len(rows)
-    assert len(grouped(linked, "person_id")) == len(grouped(linked, "person_id", "annual_salary")) == 8
-    assert Counter(row["link"] for row in linked) == {"identified": 6, "completed": 5, "unresolved": 3}
+    assert len(grouped(linked, "person_id")) == len(
+        grouped(linked, "person_id", "annual_salary")
+    ) == 8
+    assert Counter(row["link"] for row in linked) == {
+        "identified": 6,
+        "completed": 5,
+        "unresolved": 3,
+    }
 
 
 def test_linkage_recovers_fields_that_were_held_out(spark, sql, tmp_path):

@@ -34,19 +34,30 @@ def test_panels_follow_a_worked_example_and_report_what_is_left_out(spark, tmp_p
             *twice,
             ("M_T2", *twice[2][1:]),
             series("G_B2", "Gross Domestic Product: Total for Blue Isles", QUARTERLY_GDP),
-            series("G_B3", "Gross Domestic Product (Euro/ECU Series) for Blue Isles", QUARTERLY_GDP),
+            series(
+                "G_B3", "Gross Domestic Product (Euro/ECU Series) for Blue Isles", QUARTERLY_GDP
+            ),
         ],
         api_responses=fetches(
-            G_B=observations_body(("2020-01-01", "100.5"), ("2020-04-01", "."), ("2020-07-01", "1")),
-            F_B=observations_body(("2020-01-01", "55.1"), ("2020-04-01", "54"), ("2020-07-01", "2")),
-            M_B=observations_body(("2020-01-01", "65.2"), ("2020-04-01", "63"), ("2020-07-01", "?")),
+            G_B=observations_body(
+                ("2020-01-01", "100.5"), ("2020-04-01", "."), ("2020-07-01", "1")
+            ),
+            F_B=observations_body(
+                ("2020-01-01", "55.1"), ("2020-04-01", "54"), ("2020-07-01", "2")
+            ),
+            M_B=observations_body(
+                ("2020-01-01", "65.2"), ("2020-04-01", "63"), ("2020-07-01", "?")
+            ),
             G_B2="{}",
         ),
     )
     bundle = ("blue isles", "G_B", "F_B", "M_B")
     assert_same_rows(
         panels.series_panels(spark, folder, out.root),
-        [(*bundle, date(2020, 1, 1), 100.5, 55.1, 65.2), (*bundle, date(2020, 4, 1), None, 54.0, 63.0)],
+        [
+            (*bundle, date(2020, 1, 1), 100.5, 55.1, 65.2),
+            (*bundle, date(2020, 4, 1), None, 54.0, 63.0),
+        ],
     )
 
     def reported(name, *columns):
@@ -158,7 +169,9 @@ def test_countries_are_found_anywhere_and_in_any_spelling(spark, tmp_path):
 
 
 def test_found_countries_agree_with_the_area_tags_they_never_saw(spark, data_dir, sql):
-    found = {r["id"]: r["country"] for r in records(countries.title_country_extraction(spark, data_dir))}
+    found = {
+        r["id"]: r["country"] for r in records(countries.title_country_extraction(spark, data_dir))
+    }
     tags = tuples(sql("SELECT id, unnest(tags) FROM series_catalog WHERE title IS NOT NULL"))
     pairs = [(tag, found[name]) for name, tag in tags if re.fullmatch(r"area \d+", tag or "")]
 

@@ -15,7 +15,20 @@ from tests.support import plain
 from tests.support.files import csv_lines, local
 from tests.support.rows import assert_same_rows, frame, tuples
 
-TEXTS = ["a\r\nb", "\r", " x ", "", None, '"', "\\", 'a\\"b', "#x", "﻿a", "a\0\x07", "<&>_x0041_"]
+TEXTS = [
+    "a\r\nb",
+    "\r",
+    " x ",
+    "",
+    None,
+    '"',
+    "\\",
+    'a\\"b',
+    "#x",
+    "\ufeffa",
+    "a\0\x07",
+    "<&>_x0041_",
+]
 DAYS = "day string, key int, value int"
 
 
@@ -37,7 +50,9 @@ class TestTable:
 
     def test_a_failed_write_loses_nothing(self, spark, out):
         table = out.table("t").replace(spark.range(3))
-        failing = spark.range(100).select(F.when(F.col("id") < 99, 0).otherwise(F.raise_error("lost")))
+        failing = spark.range(100).select(
+            F.when(F.col("id") < 99, 0).otherwise(F.raise_error("lost"))
+        )
         with pytest.raises(SparkRuntimeException, match="lost"):
             table.replace(failing.toDF("id"))
         assert_same_rows(out.table("t").read(), [(0,), (1,), (2,)])
@@ -58,7 +73,9 @@ class TestTable:
 
 
 def test_any_text_survives_csv(spark, out):
-    rows = frame(spark, "a string, n int, b string", [(text, n, text) for n, text in enumerate(TEXTS)])
+    rows = frame(
+        spark, "a string, n int, b string", [(text, n, text) for n, text in enumerate(TEXTS)]
+    )
     write_csv(rows, out.path("csv"))
     assert_same_rows(read_back(spark, out.path("csv"), rows.schema), rows)
 

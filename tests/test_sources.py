@@ -21,7 +21,9 @@ CSV_PIECES = st.sampled_from(["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n"]
 @settings(max_examples=8, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.lists(CSV_PIECES, max_size=25).map("".join), min_size=100, max_size=100))
 def test_csv_files_are_split_as_pythons_reader_splits_them(spark, contents):
-    files = frame(spark, "content string", [(start + c,) for c in contents for start in ("", ",,,,\n")])
+    files = frame(
+        spark, "content string", [(start + c,) for c in contents for start in ("", ",,,,\n")]
+    )
     for content, status, header, lines in tuples(csv_files.parse_files(files)):
         found = (status, header, lines) if status == "ok" else (status, None, None)
         assert found == plain.csv_file(content), content
@@ -37,7 +39,9 @@ def test_a_csv_file_may_be_very_long_and_very_wide(spark):
 
 def test_csv_types_are_inferred_and_quotes_respected(spark, tmp_path):
     path = tmp_path / "grants.csv"
-    path.write_text('Name,Acres,"Raised, FY 2019"\n"The ""North""\nCollege",120000,"$12,500"\n B\\,,N/A\n')
+    path.write_text(
+        'Name,Acres,"Raised, FY 2019"\n"The ""North""\nCollege",120000,"$12,500"\n B\\,,N/A\n'
+    )
     rows = csv_files.read_csv(spark, str(path))
     assert rows.dtypes == [("Name", "string"), ("Acres", "int"), ("Raised, FY 2019", "string")]
     assert tuples(rows) == [('The "North"\nCollege', 120000, "$12,500"), (" B\\", None, "N/A")]
@@ -66,30 +70,36 @@ def test_dbase_fields_of_every_type_are_read(spark):
     fields = [("NAME", "C", 6), ("Skip", "C", 200), ("N", "N", 5), ("Day", "D", 8), ("Ok", "L", 1)]
     rows = [(" Zoë", "", "-12", "20200229", "y"), ("gone", "", 1, "", "T"), ("", "", "", "", "?")]
     files = frame(spark, "content binary", [(dbase_file(rows, fields, deleted=[1]),)])
-    parsed = dbase.parse_tables(files, "ok boolean, day date, n bigint, name string")
-    assert tuples(parsed.select(F.inline("records"))) == [
+    schema = "ok boolean, day date, n bigint, name string"
+    assert tuples(dbase.table_records(dbase.split_tables(files, schema), [], schema)) == [
         (0, True, date(2020, 2, 29), -12, " Zoë"),
         (2, None, None, None, None),
     ]
 
 
 def test_a_dbase_file_cut_or_changed_anywhere_never_fails_the_query(spark):
-    whole = dbase_file([(0, 5), (1, 6)])
+    whole, schema = dbase_file([(0, 5), (1, 6)]), "value double, count double"
 
     def parsed(contents):
         files = frame(spark, "content binary", [(content,) for content in contents])
-        return records(dbase.parse_tables(files, "value double, count double"))
+        tables = dbase.split_tables(files, schema)
+        assert (1, 1.0, 6.0) in tuples(dbase.table_records(tables, [], schema))
+        return records(tables)
 
     problems = [file["problem"] for file in parsed(whole[:size] for size in range(len(whole) + 1))]
     assert problems[0] == "no_content" and problems[-2:] == [None, None]
     assert set(problems[1:-2]) == {"not_dbase", "cut_short"}
-    changed = [whole[:at] + byte + whole[at + 1 :] for at in range(100) for byte in (b"\0", b"\xff")]
+    changed = [
+        whole[:at] + byte + whole[at + 1 :] for at in range(100) for byte in (b"\0", b"\xff")
+    ]
     assert all((file["problem"] is None) != (file["records"] is None) for file in parsed(changed))
-    assert parsed([dbase_file([(1,)], [("Value", "N", 3)])])[0]["problem"] == "missing_field"
+    without_count = dbase_file([(1,)], [("Value", "N", 3)])
+    assert [file["problem"] for file in parsed([without_count, whole])] == ["missing_field", None]
 
 
 def test_workbook_cells_of_every_kind_are_read(spark):
-    strings = "<si><r><t>Na</t></r><r><t>me</t></r><rPh><t>guide</t></rPh></si><si><t>a_x000D_b</t></si>"
+    strings = "<si><r><t>Na</t></r><r><t>me</t></r><rPh><t>guide</t></rPh></si>"
+    strings += "<si><t>a_x000D_b</t></si>"
     sheet = (
         '<row><c t="s"><v>0</v></c><c r="AB1" t="str"><f>"Day"</f><v>Day</v></c></row>'
         '<row r="4"><c t="s"><v>1</v></c><c r="AB4" s="1"><v>1.5</v></c></row>'

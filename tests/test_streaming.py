@@ -24,7 +24,9 @@ def deliver(spark, tmp_path, out):
 
     def run(stream, name, rows):
         if rows:
-            pq.write_table(input_table(name, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+            pq.write_table(
+                input_table(name, rows), landing / f"{len(list(landing.iterdir()))}.parquet"
+            )
         return tuples(stream(spark, str(tmp_path), out.root, str(landing)))
 
     return run
@@ -39,7 +41,11 @@ def report(row_id, day, cases):
     [
         (county.stream_county_rollup, 1, ("a", "s", 99, 0, date(2021, 1, 6), 1, 4)),
         (county.stream_weekly_reports, 1, ("s", date(2021, 1, 4), 4, 3, 1)),
-        (county.stream_revision_alerts, 2, (3, "a", "s", date(2021, 1, 6), 8, date(2021, 1, 5), 10)),
+        (
+            county.stream_revision_alerts,
+            2,
+            (3, "a", "s", date(2021, 1, 6), 8, date(2021, 1, 5), 10),
+        ),
     ],
 )
 def test_a_crash_after_writing_doubles_nothing(deliver, monkeypatch, stream, n_writes, expected):
@@ -52,7 +58,9 @@ def test_a_crash_after_writing_doubles_nothing(deliver, monkeypatch, stream, n_w
         if len(writes) == n_writes:
             raise OSError("power cut")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+    with monkeypatch.context() as patched, pytest.raises(
+        StreamingQueryException, match="power cut"
+    ):
         patched.setattr(ResultTable, "add", add_then_crash)
         deliver(stream, "county_daily", [report(1, 4, 99), report(2, 5, 10), report(3, 6, 8)])
     assert deliver(stream, "county_daily", []) == [expected]
@@ -60,7 +68,14 @@ def test_a_crash_after_writing_doubles_nothing(deliver, monkeypatch, stream, n_w
 
 def test_a_late_response_overwrites_nothing(deliver):
     def response(number, day, *points):
-        return (number, "observations", "S", datetime(2021, 3, day), 200, observations_body(*points))
+        return (
+            number,
+            "observations",
+            "S",
+            datetime(2021, 3, day),
+            200,
+            observations_body(*points),
+        )
 
     deliver(series.stream_observations, "api_responses", [response(0, 9, ("2020-01-01", "."))])
     older = response(1, 1, ("2020-01-01", "5"), ("2020-04-01", "6"))
