@@ -1,15 +1,15 @@
 """Drawing an exact number of rows, reproducibly.
 
 ``candidates`` has one row per unique ``key``. The result has its columns behind a ``sample_id``
-from 0 to ``n - 1``. A draw depends on the seed, its own number and the candidates, but neither on
-how they are partitioned nor on ``n``: raising ``n`` adds draws and changes none.
+from 0 to ``n - 1``. A drawn candidate depends on the seed and on its number, but neither on the
+partitioning nor on ``n``: raising ``n`` adds draws and changes none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,7 @@ from chalkline.errors import DataQualityError
 from chalkline.functions.numbers import is_finite, whole_quotient
 from chalkline.functions.randomness import random_bits, random_fraction, random_index
 from chalkline.operators.aggregates import top_rows
-from chalkline.operators.ordering import number_rows, running_total
+from chalkline.operators.ordering import number_rows, running_total, shuffle_rows
 from chalkline.runtime import broadcast_if_small
 
 # Fractional weights are turned into about this many lottery tickets in all.
@@ -29,10 +29,10 @@ def draw_with_replacement(
     candidates: DataFrame, key: Sequence[str], n: int, seed: int
 ) -> DataFrame:
     """``n`` independent uniform draws; ``n`` may exceed the number of candidates."""
-    numbered = number_rows(candidates, key, "_index")
+    numbered = number_rows(candidates, key, "_ticket")
     size = _require_candidates(numbered.count(), min(n, 1))
-    draws = _draw_numbers(candidates, n, size, seed, "_index")
-    drawn = numbered.join(broadcast_if_small(draws, n), "_index")
+    draws = _draw_tickets(candidates.sparkSession, n, size, seed)
+    drawn = numbered.join(broadcast_if_small(draws, n), "_ticket")
     return drawn.select("sample_id", *candidates.columns)
 
 
@@ -56,31 +56,30 @@ def draw_without_replacement(
 def draw_weighted(
     candidates: DataFrame, key: Sequence[str], n: int, seed: int, weight: str
 ) -> DataFrame:
-    """``n`` independent draws in proportion to ``weight``; none if no weight is positive.
-
-    Each candidate owns a run of lottery tickets, and each draw is one ticket. The two meet in an
-    equi-join on ranges of tickets. Draws fall evenly on the ranges, so the join stays linear in
-    candidates plus draws however uneven the weights are.
-    """
+    """``n`` independent draws in proportion to ``weight``; none if no weight is positive."""
     candidates, size, total = _drawable(candidates, weight)
     tickets = F.col(weight).cast("bigint")
     if size and not isinstance(candidates.schema[weight].dataType, T.IntegralType):
         tickets = F.ceil(F.col(weight).cast("double") / float(total) * _TICKETS)
         total = candidates.agg(F.sum(tickets)).first()[0]
+    n = n if size else 0
+    draws = _draw_tickets(candidates.sparkSession, n, total, seed)
+    return _ticket_owners(candidates, key, tickets, draws, n, _range_width(total, size, n))
 
-    first, ticket = F.col("before"), F.col("_ticket")
-    last = first + F.col("_tickets") - 1
-    width = total // max(1, min(size, n, _MAX_TICKET_RANGES)) + 1
-    ranges = F.sequence(whole_quotient(first, width), whole_quotient(last, width))
-    owners = running_total(candidates.withColumn("_tickets", tickets), [], key, "_tickets")
-    draws = _draw_numbers(candidates, n if size else 0, total, seed, "_ticket")
-    draws = draws.withColumn("_range", whole_quotient(ticket, width))
-    return (
-        owners.withColumn("_range", F.explode(ranges))
-        .join(broadcast_if_small(draws, n), "_range")
-        .where(ticket.between(first, last))
-        .select("sample_id", *candidates.columns)
-    )
+
+def draw_counted_units(
+    counts: DataFrame, key: Sequence[str], n: int, seed: int, count: str
+) -> DataFrame:
+    """Up to ``n`` of the units that the rows count, uniformly, distinct and in random order.
+
+    This is like expanding the counts, shuffling, and keeping the first ``n`` rows, but its cost
+    depends on ``n`` and not on the number of units. Another ``n`` may give other units.
+    """
+    counts, size, total = _drawable(counts, count)
+    n = min(n, total)
+    draws = _distinct_tickets(counts.sparkSession, n, total, seed)
+    tickets = F.col(count).cast("bigint")
+    return _ticket_owners(counts, key, tickets, draws, n, _range_width(total, size, n))
 
 
 def draw(
@@ -113,11 +112,50 @@ def fan_out(rows: DataFrame, draws: DataFrame, key: Sequence[str], n: int) -> Da
     return rows.join(drawn, list(key)).select("sample_id", *rows.columns)
 
 
-def _draw_numbers(candidates: DataFrame, n: int, size: int, seed: int, name: str) -> DataFrame:
+def _draw_tickets(spark: SparkSession, n: int, total: int, seed: int) -> DataFrame:
+    """``n`` independent tickets out of ``total``."""
     if n < 0:
         raise ValueError(f"cannot make {n} draws")
-    draws = candidates.sparkSession.range(n).toDF("sample_id")
-    return draws.withColumn(name, random_index(max(size, 1), seed, "sample_id"))
+    draws = spark.range(n).toDF("sample_id")
+    return draws.withColumn("_ticket", random_index(max(total, 1), seed, "sample_id"))
+
+
+def _distinct_tickets(spark: SparkSession, n: int, total: int, seed: int) -> DataFrame:
+    """Draw and skip the repeats; where repeats would be common, shuffle all tickets instead."""
+    attempts = n + n // 4
+    while 2 * attempts < total:
+        draws = _draw_tickets(spark, attempts, total, seed)
+        firsts = draws.groupBy("_ticket").agg(F.min("sample_id").alias("_attempt"))
+        numbered = number_rows(firsts, ["_attempt"], "sample_id")
+        if numbered.count() >= n:
+            return numbered.where(F.col("sample_id") < n).drop("_attempt")
+        attempts *= 2
+    return shuffle_rows(spark.range(total).toDF("_ticket"), ["_ticket"], seed, "sample_id", n)
+
+
+def _range_width(total: int, n_owners: int, n_draws: int) -> int:
+    return total // max(1, min(n_owners, n_draws, _MAX_TICKET_RANGES)) + 1
+
+
+def _ticket_owners(
+    owners: DataFrame, key: Sequence[str], tickets: Column, draws: DataFrame, n: int, width: int
+) -> DataFrame:
+    """Give each row a run of so many ``tickets``, and find the owner of each of the ``n`` draws.
+
+    The two meet in an equi-join on ranges of tickets. Draws fall evenly on the ranges, so the join
+    stays linear in owners plus draws however uneven the runs are.
+    """
+    first, ticket = F.col("before"), F.col("_ticket")
+    last = first + F.col("_tickets") - 1
+    ranges = F.sequence(whole_quotient(first, width), whole_quotient(last, width))
+    placed = draws.withColumn("_range", whole_quotient(ticket, width))
+    return (
+        running_total(owners.withColumn("_tickets", tickets), [], key, "_tickets")
+        .withColumn("_range", F.explode(ranges))
+        .join(broadcast_if_small(placed, n), "_range")
+        .where(ticket.between(first, last))
+        .select("sample_id", *owners.columns)
+    )
 
 
 def _drawable(candidates: DataFrame, weight: str) -> tuple[DataFrame, int, float]:

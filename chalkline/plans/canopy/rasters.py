@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import whole_quotient
@@ -22,16 +22,33 @@ def current_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(tiles, ["county", "tile_row", "tile_col"], ["tile_id"])
 
 
-def cells_with_data(tiles: DataFrame) -> DataFrame:
+def _cells_with_data(tiles: DataFrame) -> DataFrame:
     """One row per cell that has data, with its ``index`` in the tile and its ``value``."""
     cells = tiles.select("*", F.posexplode("cells").alias("index", "value")).drop("cells")
     return cells.where(F.col("value").between(MIN_COVER, MAX_COVER))
 
 
+def block_means(tiles: DataFrame, side: Column) -> DataFrame:
+    """The cells with data and their mean cover, per county and square of ``side`` cells."""
+    index = F.col("index")
+    y = F.col("tile_row").cast("bigint") * TILE + whole_quotient(index, TILE)
+    x = F.col("tile_col").cast("bigint") * TILE + index % TILE
+    return (
+        _cells_with_data(tiles)
+        .where(index < TILE * TILE)
+        .groupBy(
+            "county",
+            F.floor(y / side).cast("int").alias("block_row"),
+            F.floor(x / side).cast("int").alias("block_col"),
+        )
+        .agg(F.count("*").cast("int").alias("n_cells"), F.avg("value").alias("mean_cover"))
+    )
+
+
 @job
 def raster_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each county's cover histogram straight from its raster tiles."""
-    cells = cells_with_data(current_tiles(spark, data_dir))
+    cells = _cells_with_data(current_tiles(spark, data_dir))
     bins = cells.groupBy("county", "value").agg(F.count("*").alias("n_cells"))
     total = F.sum("n_cells").over(Window.partitionBy("county"))
     return bins.withColumn("share", F.col("n_cells") / total)
@@ -40,16 +57,4 @@ def raster_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def raster_overview(spark: SparkSession, data_dir: str, block: int = 10) -> DataFrame:
     """Average each county's raster over squares of ``block`` cells, for drawing it as a map."""
-    index = F.col("index")
-    y = F.col("tile_row").cast("bigint") * TILE + whole_quotient(index, TILE)
-    x = F.col("tile_col").cast("bigint") * TILE + index % TILE
-    return (
-        cells_with_data(current_tiles(spark, data_dir))
-        .where(index < TILE * TILE)
-        .groupBy(
-            "county",
-            F.floor(y / block).cast("int").alias("block_row"),
-            F.floor(x / block).cast("int").alias("block_col"),
-        )
-        .agg(F.count("*").cast("int").alias("n_cells"), F.avg("value").alias("mean_cover"))
-    )
+    return block_means(current_tiles(spark, data_dir), F.lit(block))

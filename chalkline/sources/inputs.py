@@ -8,11 +8,13 @@ from pyspark.sql import types as T
 
 from chalkline.errors import SchemaError
 from chalkline.functions.dates import iso_date
-from chalkline.functions.text import extract_pattern
+from chalkline.functions.text import extract_pattern, label_from_path
 from chalkline.operators.columns import cast_nullable_int, normalize_names, require_columns
 from chalkline.operators.ordering import number_rows
+from chalkline.runtime import broadcast_if_small
 from chalkline.sources.csv_files import read_csv
 from chalkline.sources.files import read_files
+from chalkline.sources.responses import HTTP_OK
 from chalkline.storage import Location
 
 SCHEMAS = {
@@ -48,15 +50,12 @@ SCHEMAS = {
     "salary_workbooks": "path string, export_date date, content binary",
 }
 
-# Inputs that may also be a folder of the original files, and the extension of those files.
-FILE_INPUTS = {"canopy_files": "dbf", "salary_workbooks": "xlsx"}
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load an input with its declared columns and types; raise if a column is absent.
 
     It is the first of these in ``data_dir``: ``<name>.parquet``, ``<name>.csv`` (each a file or a
-    folder), or for :data:`FILE_INPUTS` a folder ``<name>`` of the original files.
+    folder), or, where a row stands for a file, a folder ``<name>`` of the files themselves.
     """
     schema = T.StructType.fromDDL(SCHEMAS[name])
     stem = f"{data_dir}/{name}"
@@ -64,8 +63,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         rows = spark.read.parquet(f"{stem}.parquet")
     elif Location(spark, f"{stem}.csv").exists():
         rows = _from_csv(spark, f"{stem}.csv", schema)
-    elif name in FILE_INPUTS and Location(spark, stem).exists():
-        rows = _from_folder(spark, stem, FILE_INPUTS[name])
+    elif name in _FOLDER_READERS and Location(spark, stem).exists():
+        rows = _FOLDER_READERS[name](spark, stem)
     else:
         raise SchemaError(f"{data_dir} holds no input named {name}")
     require_columns(rows, schema.names, name)
@@ -85,8 +84,47 @@ def _from_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
-def _from_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """A file's ``export_date`` is the last date in its path, or else the day it was changed."""
+def _saved_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Files named ``<source>/*.csv``."""
+    files = _fetched_files(spark, folder, "csv")
+    return files.withColumnsRenamed({"position": "file_id", "parent": "source", "text": "content"})
+
+
+def _saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Files named ``<kind>/<request>.json``. A saved error page is caught by its body."""
+    files = _fetched_files(spark, folder, "json").withColumns(
+        {"request": label_from_path(F.col("path")), "status": F.lit(HTTP_OK)}
+    )
+    return files.withColumnsRenamed({"position": "response_id", "parent": "kind", "text": "body"})
+
+
+def _saved_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return read_files(spark, folder, "dbf")
+
+
+def _saved_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """A workbook's ``export_date`` is the last date in its path, or else the day it was changed."""
     in_path = iso_date(extract_pattern(F.col("path"), r"\A.*(\d{4}-\d\d-\d\d)"))
     export_date = F.coalesce(in_path, F.to_date("modified_at"))
-    return read_files(spark, folder, extension).withColumn("export_date", export_date)
+    return read_files(spark, folder, "xlsx").withColumn("export_date", export_date)
+
+
+def _fetched_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """Text files, numbered in the order in which they were saved."""
+    files = read_files(spark, folder, extension)
+    order = number_rows(files.select("path", "modified_at"), ["modified_at", "path"])
+    return files.join(broadcast_if_small(order.drop("modified_at"), order.count()), "path").select(
+        "path",
+        "position",
+        F.element_at(F.split("path", "/"), -2).alias("parent"),
+        F.col("modified_at").cast("timestamp_ntz").alias("fetched_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
+    )
+
+
+_FOLDER_READERS = {
+    "csv_downloads": _saved_downloads,
+    "api_responses": _saved_responses,
+    "canopy_files": _saved_histograms,
+    "salary_workbooks": _saved_workbooks,
+}

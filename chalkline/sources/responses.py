@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from chalkline.functions.guards import first_that_holds
 from chalkline.runtime import computed_once
 
-_HTTP_OK = 200
+HTTP_OK = 200
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -58,7 +58,7 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
 
 def _judged(responses: DataFrame, records: Column) -> DataFrame:
     failures = {
-        "bad_status": ~F.col("status").eqNullSafe(_HTTP_OK),
+        "bad_status": ~F.col("status").eqNullSafe(HTTP_OK),
         "bad_json": ~_is_json_object(F.col("body")),
     }
     judged = computed_once(responses, verdict=first_that_holds(failures))

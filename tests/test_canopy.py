@@ -3,16 +3,17 @@
 import math
 from collections import Counter, defaultdict
 from pathlib import PurePosixPath
+from xml.etree import ElementTree
 
 import numpy as np
 import pytest
 
-from chalkline.plans.canopy import histograms, microdata, patches, statistics, steps
+from chalkline.plans.canopy import histograms, maps, microdata, patches, statistics, steps
 from chalkline.plans.canopy import sql as canopy_sql
 from chalkline.streaming.canopy import stream_canopy_files
 from tests.support import plain
 from tests.support.files import csv_lines, dbase_file, local, write_inputs
-from tests.support.rows import assert_same_rows, records, tuples
+from tests.support.rows import assert_same_rows, grouped, records, tuples
 
 
 def county_of(path):
@@ -179,6 +180,24 @@ def test_patches_equal_a_flood_fill(spark, data_dir, sql):
     assert_same_rows(patches.canopy_patches(spark, data_dir), expected)
 
 
+def test_maps_shade_every_block_that_has_data(spark, data_dir, sql, out):
+    pictures = records(maps.canopy_maps(spark, data_dir, out.root, pixels=20))
+    assert len(pictures) == len(sql("SELECT DISTINCT county FROM canopy_tiles"))
+    cells = grouped(sql(f"FROM ({canopy_sql.RASTER_CELLS}) WHERE i < 1024"), "county")
+    for picture in pictures:
+        blocks, scale = defaultdict(list), picture["scale"]
+        for cell in cells.get(picture["county"], []):
+            blocks[cell["x"] // scale, cell["y"] // scale].append(cell["value"])
+        image = ElementTree.parse(local(out.path("maps")) / picture["file"]).getroot()
+        reds = {(int(p.get("x")), int(p.get("y"))): int(p.get("fill")[1:3], 16) for p in image}
+        shades = {place: 245 - 2.35 * np.mean(values) for place, values in blocks.items()}
+        assert reds == pytest.approx(shades, abs=0.501) and len(image) == picture["n_pixels"]
+
+        left, top, width, height = map(int, image.get("viewBox").split())
+        assert max(width, height) <= 21
+        assert all(0 <= x - left < width and 0 <= y - top < height for x, y in reds)
+
+
 def test_stream_adds_up_the_sound_files(spark, data_dir, files, accepted, out):
     cells = sum(accepted.values(), Counter())
     n_files = Counter(value for bins in accepted.values() for value in bins)

@@ -1,12 +1,13 @@
 """The jobs that read downloaded CSV files, against Python's own CSV reader."""
 
+import os
 import re
 from collections import defaultdict
 from urllib.parse import quote
 
 import pytest
 
-from chalkline.plans.county import daily, dataset
+from chalkline.plans.county import daily, dataset, extracts
 from chalkline.plans.county import sql as county_sql
 from chalkline.plans.downloads import loading, staging
 from tests.support import plain
@@ -141,3 +142,20 @@ def test_daily_table_takes_the_newest_change_once(spark, data_dir, sql, download
     assert_same_rows(first, [(*key, *values, action(key)) for key, values in merged.items()])
     second = daily.county_daily_upsert(spark, data_dir, out.root)
     assert_same_rows(second, [(*key, *values, "unchanged") for key, values in merged.items()])
+
+
+def test_extracts_can_be_made_from_a_plain_folder_of_downloads(spark, tmp_path):
+    counties = "".join(f"2021-01-01,County {n},North,{n},{n},0\n" for n in range(15))
+    files = {
+        "county_counts/all.csv": "date,county,state,fips,cases,deaths\n" + counties,
+        "mask_use/older.csv": "COUNTYFP,NEVER,RARELY,SOMETIMES,FREQUENTLY,ALWAYS\n7,1,0,0,0,0",
+        "mask_use/newer.csv": "COUNTYFP,NEVER,RARELY,SOMETIMES,FREQUENTLY,ALWAYS\n7,0,0,0,0,1",
+    }
+    for second, (name, content) in enumerate(files.items()):
+        path = tmp_path / "csv_downloads" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content)
+        os.utime(path, (second, second))
+    rows = extracts.state_extracts(spark, str(tmp_path), n=1, from_downloads=True)
+    expected = [(n, 1.0 if n == 7 else None) for n in range(15)]
+    assert_same_rows(rows.select("fips", "masks_always"), expected)

@@ -189,6 +189,12 @@ class TestSampling:
         drawn = tuples(sampling.draw(keys, ["id"], 4000, 7, replace, "w"))
         assert np.mean([weight == 3 for _, _, weight in drawn]) == pytest.approx(0.75, abs=0.03)
 
+    def test_units_are_drawn_from_counts_far_too_large_to_expand(self, spark):
+        counts = frame(spark, "key string, n bigint", [("a", 3 * 10**15), ("b", 10**15), ("c", 0)])
+        drawn = sorted(tuples(sampling.draw_counted_units(counts, ["key"], 4000, 7, "n")))
+        assert [number for number, _, _ in drawn] == list(range(4000))
+        assert Counter(key for _, key, _ in drawn) == pytest.approx({"a": 3000, "b": 1000}, abs=120)
+
     @pytest.mark.parametrize("weight", [-1.0, float("nan"), float("inf")])
     def test_an_invalid_weight_is_refused(self, spark, weight):
         keys = frame(spark, "id int, w double", [(1, 1.0), (2, weight), (3, None)])

@@ -103,6 +103,15 @@ def test_chosen_series_can_be_loaded_alone(spark, data_dir, sql):
     assert_same_rows(loaded, [row for name in chosen for row in everything[name]])
 
 
+def test_responses_can_be_a_plain_folder_of_saved_bodies(spark, tmp_path):
+    folder = tmp_path / "api_responses" / "observations"
+    folder.mkdir(parents=True)
+    (folder / "GDP.1.json").write_text(observations_body(("2020-01-01", "7")))
+    (folder / "GONE.json").write_text('{"error_code": 404}')
+    loaded = responses.observations_load(spark, str(tmp_path))
+    assert tuples(loaded) == [("GDP.1", date(2020, 1, 1), 7.0)]
+
+
 def test_a_single_series_is_headed_by_its_id(spark, data_dir, sql):
     everything = grouped(sql(series_sql.OBSERVATIONS_CURRENT), "series_id")
     longest = min(everything, key=lambda name: (-len(everything[name]), name))
