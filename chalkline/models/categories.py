@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.runtime import materialize
+from chalkline.operators.joins import enrich, look_up
+from chalkline.runtime import materialize, measured
 
 # A clue counts as if it had also been seen this often with categories in their usual shares.
 _SMOOTHING = 1.0
@@ -28,26 +29,23 @@ def predict_category(
         .agg(F.count("*").alias("n"))
     )
     sizes = seen.groupBy("label").agg(F.sum(n).alias("n"))
-    priors = materialize(sizes.select(label, (n / seen.agg(F.sum(n)).scalar()).alias("prior")))
+    priors = measured(sizes.select(label, (n / seen.agg(F.sum(n)).scalar()).alias("prior")))
 
     # The name is looked up like a clue, but it casts votes where a clue only adds to the score.
     evidence = F.array_append(
         F.transform("case.clues", lambda clue: _evidence(clue, False)),
         _evidence(F.col("case.name"), True),
     )
-    model = (
+    counts = (
         seen.select(F.inline(evidence), label, n)
         .groupBy("text", "is_name", "label")
         .agg(F.sum(n).alias("n"))
-        .join(priors, "label")
     )
     asked = rows.withColumn("case", case)
+    questions = asked.select("case").distinct().select("case", F.inline(evidence))
     lift = F.when(~F.col("is_name"), F.log1p(n / (_SMOOTHING * F.col("prior")))).otherwise(0.0)
     scores = (
-        asked.select("case")
-        .distinct()
-        .select("case", F.inline(evidence))
-        .join(model, ["text", "is_name"])
+        look_up(questions, look_up(counts, priors, "label"), "text", "is_name")
         .groupBy("case", "label")
         .agg(
             F.max(F.when(F.col("is_name"), n).otherwise(0)).alias("votes"),
@@ -61,7 +59,7 @@ def predict_category(
     )
     commonest = priors.agg(F.min_by(label, F.struct(-F.col("prior"), label))).first()[0]
     guesses = [F.coalesce(c, F.lit(commonest)).alias(c) for c in ("predicted", "baseline")]
-    return asked.join(choices, "case", "left").select(*rows.columns, *guesses)
+    return enrich(asked, choices, "case").select(*rows.columns, *guesses)
 
 
 def _evidence(text: Column, is_name: bool) -> Column:

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.errors import DataQualityError
 from chalkline.functions.numbers import whole_quotient
 from chalkline.operators.ordering import number_rows
 
 _Centres = dict[int, list[float]]
 # A row this close to its centre coincides with it, but for rounding.
 _COINCIDENT = 1e-12
+_MAX_PASSES = 500
 
 
 def k_means(
@@ -32,13 +34,15 @@ def k_means(
         return ranked.select(*rows.columns, cluster.alias("cluster"), F.lit(0.0).alias("distance"))
 
     centres, _ = _means(ranked, point, cluster, cluster)
-    while True:
+    for _ in range(_MAX_PASSES):
         seeds = _with_vacancy_filled(ranked, key, point, centres, k)
         nearest = _nearest(point, seeds)
         means, n_moved = _means(ranked, point, nearest, cluster)
         if len(seeds) == len(centres) and n_moved <= unsettled * n_rows:
             break
         cluster, centres = nearest, means
+    else:
+        raise DataQualityError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
     order = sorted(centres, key=lambda label: (centres[label][features.index(along)], label))
     number = F.array_position(F.lit(order), cluster).cast("int") - 1

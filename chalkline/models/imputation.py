@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.randomness import random_index
 from chalkline.models.linear import constants, cross_products, dot
+from chalkline.operators.joins import enrich
 from chalkline.runtime import materialize
 
 N_FOLDS = 10
@@ -61,7 +62,7 @@ def cross_fitted(
     offset = (means[-1] - dot(coefficients, means[:-1])) * n / (n + prior_rows)
     offsets = groups.select(fold, group, offset.alias("_offset"))
     predicted = dot(coefficients, [F.lit(1.0), *features]) + F.zeroifnull("_offset")
-    return dealt.join(offsets, ["_fold", group], "left").select(
+    return enrich(dealt, offsets, "_fold", group).select(
         *rows.columns, predicted.alias("predicted")
     )
 

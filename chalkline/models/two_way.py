@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.errors import DataQualityError
+from chalkline.operators.joins import look_up
 from chalkline.runtime import materialize
 
 DIRECT_LEVELS = 300
@@ -34,9 +35,9 @@ def fit_two_way(
     table = cells.select(many, few, count, mean).toDF("group", "level", "n", "y")
     effects = _solve_directly(table) if n_levels[few] <= direct else _solve_iteratively(table)
 
-    known = cells.join(effects.toDF(few, "_effect"), few)
+    known = look_up(cells, effects.toDF(few, "_effect"), few)
     rest = _weighted_mean(F.col(mean) - F.col("_effect"), count).alias("_rest")
-    return known.join(known.groupBy(many).agg(rest), many).select(
+    return look_up(known, known.groupBy(many).agg(rest), many).select(
         *cells.columns, (F.col("_effect") + F.col("_rest")).alias("fitted")
     )
 
@@ -81,7 +82,7 @@ def _solve_iteratively(table: DataFrame) -> DataFrame:
     for _ in range(10 * size + 10):
         if state.where(F.abs(residual / n) > _TOLERANCE).isEmpty():
             return state.select("level", "effect")
-        along = table.drop("y").join(state.select("level", direction.alias("y")), "level")
+        along = look_up(table.drop("y"), state.select("level", direction.alias("y")), "level")
         state = materialize(state.join(_deviation_totals(along).drop("n"), "level"))
         length = gap / state.agg(F.sum(direction * F.col("total"))).first()[0]
         state = state.withColumns(
@@ -99,7 +100,7 @@ def _deviation_totals(table: DataFrame) -> DataFrame:
     """Per level, its rows and the ``total`` by which they exceed the means of their groups."""
     means = table.groupBy("group").agg(_weighted_mean(F.col("y"), "n").alias("group_mean"))
     deviation = F.col("n") * (F.col("y") - F.col("group_mean"))
-    by_level = table.join(means, "group").groupBy("level")
+    by_level = look_up(table, means, "group").groupBy("level")
     return by_level.agg(F.sum("n").alias("n"), F.sum(deviation).alias("total"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.randomness import random_bits
+from chalkline.operators.joins import enrich
 from chalkline.runtime import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -83,5 +84,5 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by where they moved, if they did."""
-    joined = rows.join(moves.select("node", "component").toDF(column, "_to"), column, "left")
+    joined = enrich(rows, moves.select("node", "component").toDF(column, "_to"), column)
     return joined.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.errors import SchemaError
+from chalkline.functions.text import named
 from chalkline.operators.columns import require_columns
 from chalkline.operators.reshape import pivot_counted
 
@@ -42,6 +43,11 @@ def keep_matching(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     return _join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def drop_matching(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """Keep the rows whose key does not occur in ``other``."""
+    return _join(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
 def bundle_members(bundles: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """Repeat each bundle once per ``role``, with the ``series_id`` that plays it.
 
@@ -76,4 +82,8 @@ def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> D
     shared = [name for name in added if name in own]
     if shared:
         raise SchemaError(f"both tables have the columns {shared}; prefix one side first")
-    return rows.join(other, list(keys), how).select(*own, *added)
+    # Spark splits a frequent key only if both sides come straight from a shuffle, and it skips the
+    # shuffle for a side that was just aggregated by the key. The same value as a new expression
+    # makes it shuffle that side after all.
+    restated = other.withColumns({key: F.greatest(named(key), named(key)) for key in keys})
+    return rows.join(restated, list(keys), how).select(*map(named, own + added))

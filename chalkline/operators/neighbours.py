@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from chalkline.batches import runs
 from chalkline.operators.aggregates import top_rows
+from chalkline.operators.joins import enrich, look_up
 from chalkline.operators.reshape import union_all
-from chalkline.runtime import materialize, task_count
+from chalkline.runtime import materialize, measured, task_count
 
 CELL_SIZE = 512
 _SLABS = 8
@@ -55,7 +56,7 @@ def nearest_neighbours(
     )
     others = F.slice(F.filter("found", lambda other: other["id"] != F.col("id")), 1, k)
     return (
-        points.join(lists, "point")
+        look_up(points, lists, "point")
         .select("id", F.posexplode(others).alias("index", "other"))
         .select(
             F.col("id").alias(key),
@@ -76,11 +77,11 @@ def _cut_space(points: DataFrame, n_axes: int, cell_size: int) -> tuple[DataFram
         points.withColumns({"cell": F.lit(0).cast("bigint"), "radius": F.lit(float("inf"))})
     )
     levels = []
-    while not (cuts := materialize(_cuts(placed, n_axes, cell_size))).isEmpty():
+    while not (cuts := measured(_cuts(placed, n_axes, cell_size))).isEmpty():
         levels.append(cuts)
         inner = _inner_cell(_slab(F.get("point", "axis")))
         placed = materialize(
-            placed.join(cuts, "cell", "left")
+            enrich(placed, cuts, "cell")
             .withColumns({"cell": inner, "radius": F.coalesce("diagonal", "radius")})
             .select(*placed.columns)
         )
@@ -132,7 +133,7 @@ def _other_cells(queries: DataFrame, levels: list[DataFrame]) -> DataFrame:
     x, reach = F.get("point", "axis"), F.col("radius") * _SLACK
     for cuts in levels:
         visits = (
-            visits.join(cuts, "cell", "left")
+            enrich(visits, cuts, "cell")
             .withColumn("slab", F.explode_outer(F.sequence(_slab(x - reach), _slab(x + reach))))
             .select("point", "radius", "home", _inner_cell(F.col("slab")).alias("cell"))
         )

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.randomness import random_fraction
-from chalkline.runtime import materialize, task_count
+from chalkline.operators.joins import look_up
+from chalkline.runtime import BROADCAST_ROW_LIMIT, SHUFFLE_PARTITIONS, materialize, task_count
 
 # `monotonically_increasing_id` holds the partition above this many bits of row number.
 _ROW_BITS = 33
-# Random blocks are of equal size, so this many keep 10**12 rows to 15 million per block.
-_RANDOM_BLOCKS = 65_536
+# Random blocks are of equal size, and with many for each task the tasks are too.
+_RANDOM_BLOCKS_PER_TASK = 256
 
 
 def sort_rows(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -56,8 +57,10 @@ def shuffle_rows(
     With a ``limit`` only the first so many are returned, a uniform sample without replacement. The
     blocks beyond it are then counted, but neither shuffled nor sorted. ``rows`` is read twice.
     """
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    n_blocks = min(tasks * _RANDOM_BLOCKS_PER_TASK, BROADCAST_ROW_LIMIT)
     placed = rows.withColumn("_lot", random_fraction(seed, *key))
-    placed = placed.withColumn("_block", F.floor(F.col("_lot") * _RANDOM_BLOCKS))
+    placed = placed.withColumn("_block", F.floor(F.col("_lot") * n_blocks))
     starts = _block_starts(placed)
     if limit is not None:
         starts = starts.where(F.col("_start") < limit)
@@ -120,9 +123,7 @@ def rank_within(rows: DataFrame, group_by: Sequence[str], value: str, name: str)
     keys = [*group_by, value]
     ties = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
     ranks = running_total(ties, group_by, [value], "_n")
-    return rows.join(ranks.select(*keys, (F.col("before") + 1).alias(name)), keys).select(
-        *rows.columns, name
-    )
+    return look_up(rows, ranks.select(*keys, (F.col("before") + 1).alias(name)), *keys)
 
 
 def _block_starts(placed: DataFrame) -> DataFrame:

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.guards import all_that_hold, unreadable
+from chalkline.functions.numbers import is_integer_code
 from chalkline.jobs import job
 from chalkline.operators.components import connected_components
 from chalkline.operators.joins import enrich, look_up
 from chalkline.operators.reshape import union_all
 from chalkline.plans.county.dataset import mask_shares, roll_up
-from chalkline.plans.county.reports import DAY, PLACE, placed_reports, standardize_reports
+from chalkline.plans.county.reports import (
+    PLACE,
+    UNKNOWN_COUNTY,
+    placed_reports,
+    standardize_reports,
+)
 from chalkline.runtime import materialize, measured
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
@@ -19,39 +25,32 @@ from chalkline.sources.inputs import read_input
 
 def broken_rules(daily: DataFrame) -> DataFrame:
     """The raw reports, once for each ``rule`` that they break."""
+    day = {"_county": F.lower("raw.county"), "_state": F.col("state"), "_date": F.col("raw.date")}
+    reports = standardize_reports(daily).withColumns(day)
+    repeated_days = (
+        reports.groupBy(*day)
+        .agg(F.max("row_id").alias("last_row_id"), F.count("*").alias("n_reports"))
+        .where(F.col("n_reports") > 1)
+    )
     rules = {
         "no_place": F.col("raw.county").isNull() | F.col("raw.state").isNull(),
-        "unknown_county": unreadable(F.col("raw.county"), F.col("county")),
+        "unknown_county": F.col("_county") == UNKNOWN_COUNTY,
         "no_date": F.col("raw.date").isNull(),
         "bad_date": unreadable(F.col("raw.date"), F.col("date")),
-        "bad_fips": unreadable(F.col("raw.fips"), F.col("fips")),
+        "bad_fips": ~is_integer_code(F.col("raw.fips")),
         "negative_count": (F.col("cases") < 0) | (F.col("deaths") < 0),
         "deaths_over_cases": F.col("deaths") > F.col("cases"),
+        "superseded": F.col("row_id") < F.col("last_row_id"),
     }
-    by_itself = standardize_reports(daily).select(
-        "raw.*", F.explode(all_that_hold(rules)).alias("rule")
-    )
-    day = {"_county": F.lower("county"), "_state": F.lower("state"), "_date": F.col("date")}
-    keyed = daily.dropna(subset=DAY).withColumns(day)
-    repeated = (
-        keyed.groupBy(*day)
-        .agg(F.max("row_id").alias("_last"), F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
-    )
-    superseded = (
-        look_up(keyed, measured(repeated), *day)
-        .where(F.col("row_id") < F.col("_last"))
-        .select(*daily.columns)
-    )
-    return union_all(by_itself, superseded.withColumn("rule", F.lit("superseded")))
+    compared = enrich(reports, measured(repeated_days), *day)
+    return compared.select("raw.*", F.explode(all_that_hold(rules)).alias("rule"))
 
 
 @job
 def county_daily_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every rule that each raw daily report breaks, and quarantine those reports."""
-    out = Output(spark, out_dir)
-    out.report("quarantine", broken_rules(read_input(spark, data_dir, "county_daily")))
-    return out.report_table("quarantine").read().select("row_id", "rule")
+    offences = broken_rules(read_input(spark, data_dir, "county_daily"))
+    return Output(spark, out_dir).report("quarantine", offences).read().select("row_id", "rule")
 
 
 @job

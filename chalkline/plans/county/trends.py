@@ -119,7 +119,8 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reporting_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many counties reported on each day, in the week up to it, and so far.
 
-    One pass builds a small sketch per day; the longer spans merge those, not the reports.
+    One pass builds a small sketch per day. The longer spans merge those, in a window that has one
+    row per calendar day.
     """
     reports = dated_reports(read_input(spark, data_dir, "county_daily"))
     days = reports.groupBy("date").agg(
@@ -144,7 +145,7 @@ def approx_reporting_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_counties(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """List each state's ``k`` counties with the most cases, and their share of its cases."""
     counties = roll_up(read_input(spark, data_dir, "county_daily"))
-    counties = counties.where(F.col("cases") > 0).select(*PLACE, "cases")
+    counties = materialize(counties.where(F.col("cases") > 0).select(*PLACE, "cases"))
     totals = counties.groupBy("state").agg(F.sum("cases").alias("total"))
     top = top_rows(counties, ["state"], [F.desc("cases"), "county"], k, "place")
     return look_up(top, totals, "state").select(

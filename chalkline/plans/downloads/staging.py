@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.text import percent_encoded
 from chalkline.jobs import job
-from chalkline.runtime import materialize, spread
+from chalkline.runtime import materialize, measured, spread
 from chalkline.sinks.handouts import require_written
 from chalkline.sinks.named_files import copy_files
 from chalkline.sinks.output import Output
@@ -48,7 +48,7 @@ def stage(downloads: DataFrame, out: Output) -> DataFrame:
     report_failed_downloads(statuses, out)
 
     file = F.format_string("source=%s/%d.csv", percent_encoded(F.col("source")), "file_id")
-    copies = downloads.join(statuses.where(~ok), "file_id", "left_anti").select(
+    copies = downloads.join(measured(statuses.where(~ok)), "file_id", "left_anti").select(
         file.alias("file"), without_byte_order_mark(F.col("content")).alias("content")
     )
     require_written(out, copy_files(copies, out.path(RAW_ZONE)))

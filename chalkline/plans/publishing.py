@@ -5,9 +5,10 @@ from __future__ import annotations
 import functools
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.errors import OutputError
@@ -25,30 +26,29 @@ from chalkline.sources.inputs import read_input
 log = logging.getLogger(__name__)
 
 
-def _county(spark: SparkSession, data_dir: str, reports: Output) -> DataFrame:
-    return load_dataset(spark, data_dir, reports).withColumn("vintage", F.col("last_record_on"))
+@dataclass(frozen=True)
+class Dataset:
+    """How a dataset is prepared, the column that dates its rows, and columns not to publish."""
 
+    prepare: Callable[..., DataFrame]
+    dated_by: str | None = None
+    withheld: Sequence[str] = ()
 
-def _panels(spark: SparkSession, data_dir: str, reports: Output) -> DataFrame:
-    return load_panels(spark, data_dir, out=reports).withColumn("vintage", F.col("date"))
 
+def _canopy_cells(spark: SparkSession, data_dir: str, out: Output) -> DataFrame:
+    population = materialize(load_population(spark, data_dir, out))
+    return expand_counts(population, "n_cells").select(*CELL_COLUMNS)
 
-def _canopy(spark: SparkSession, data_dir: str, reports: Output) -> DataFrame:
-    cells = expand_counts(materialize(load_population(spark, data_dir, reports)), "n_cells")
-    return cells.select(*CELL_COLUMNS, F.lit(None).cast("date").alias("vintage"))
 
+def _appointments(spark: SparkSession, data_dir: str, out: Output) -> DataFrame:
+    return standardize_workbooks(read_input(spark, data_dir, "salary_workbooks"), out)
 
-def _salaries(spark: SparkSession, data_dir: str, reports: Output) -> DataFrame:
-    rows = standardize_workbooks(read_input(spark, data_dir, "salary_workbooks"), reports)
-    return rows.withColumnRenamed("export_date", "vintage")
 
-
-# How each dataset is prepared: its rows, each with the date that it is current as of.
-DATASETS: dict[str, Callable[[SparkSession, str, Output], DataFrame]] = {
-    "county": _county,
-    "panels": _panels,
-    "canopy": _canopy,
-    "salaries": _salaries,
+DATASETS = {
+    "county": Dataset(load_dataset, dated_by="last_record_on"),
+    "panels": Dataset(load_panels, dated_by="date"),
+    "canopy": Dataset(_canopy_cells),
+    "salaries": Dataset(_appointments, dated_by="export_date", withheld=["export_date"]),
 }
 
 
@@ -91,9 +91,12 @@ def publish_datasets(
 
 def _write_dataset(name: str, data_dir: str, out: Output) -> DataFrame:
     """Write the dataset's table, and return its row for the register."""
-    rows = DATASETS[name](out.spark, data_dir, Output(out.spark, out.path(name)))
-    seen = Observation()
-    observed = rows.observe(seen, F.max("vintage").cast("string").alias("vintage"))
-    stored = out.table(name).replace(observed.drop("vintage")).read()
-    vintage = F.lit(seen.get["vintage"]).cast("date")
-    return stored.agg(F.lit(name), F.count("*"), vintage).toDF("dataset", "n_rows", "vintage")
+    dataset = DATASETS[name]
+    rows = dataset.prepare(out.spark, data_dir, out=Output(out.spark, out.path(name)))
+    stored = out.table(name).replace(rows.drop(*dataset.withheld)).read()
+    vintage = None
+    if dataset.dated_by is not None:
+        dated = rows if dataset.dated_by in dataset.withheld else stored
+        vintage = dated.agg(F.max(dataset.dated_by)).first()[0]
+    entry = stored.agg(F.lit(name), F.count("*"), F.lit(vintage).cast("date"))
+    return entry.toDF("dataset", "n_rows", "vintage")

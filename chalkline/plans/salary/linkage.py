@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.guards import first_that_holds
 from chalkline.functions.text import folded
 from chalkline.jobs import job
+from chalkline.operators.joins import look_up
 from chalkline.operators.reshape import union_all
 from chalkline.plans.salary.people import PERSON
 from chalkline.plans.salary.roster import HIRE_DATE, load_roster
@@ -51,7 +52,7 @@ def link_records(records: DataFrame) -> DataFrame:
         F.coalesce("match", "own_id").alias("person_id"),
         first_that_holds(ways, otherwise="unresolved").alias("link"),
     )
-    return described.join(ids, "profile").select("person_id", "link", *records.columns)
+    return look_up(described, ids, "profile").select("person_id", "link", *records.columns)
 
 
 @job
@@ -116,7 +117,7 @@ def _with_own_id(profiles: DataFrame) -> DataFrame:
             identified.alias("identified"),
         )
     )
-    return profiles.join(cohorts, "cohort").drop("cohort")
+    return look_up(profiles, cohorts, "cohort").drop("cohort")
 
 
 def _only_matches(incomplete: DataFrame, people: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def _only_matches(incomplete: DataFrame, people: DataFrame) -> DataFrame:
         .agg(F.min("own_id").alias("match"), F.max("own_id").alias("last_match"))
         .where(F.col("match") == F.col("last_match"))
     )
-    return _keyed(asking).join(unique, "key").groupBy("profile").agg(F.min("match").alias("match"))
+    matches = look_up(_keyed(asking), unique, "key")
+    return matches.groupBy("profile").agg(F.min("match").alias("match"))
 
 
 def _keyed(profiles: DataFrame) -> DataFrame:

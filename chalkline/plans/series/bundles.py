@@ -72,16 +72,22 @@ def match_bundles(
 
     ``out`` gets a report of the countries with more than one.
     """
-    candidates = candidate_series(catalog, frequency)
+    candidates = materialize(candidate_series(catalog, frequency))
     countries = series_per_country(candidates)
     if out is not None:
         ambiguous = countries.where(_is_ambiguous()).select("country", "n_females", "n_males")
         out.report("ambiguous_countries", ambiguous)
-    complete = countries.where((F.col("n_females") == 1) & (F.col("n_males") == 1))
+    complete = countries.where(_is_complete())
     gdp = candidates.where(F.col("role") == "gdp").select("country", F.col("id").alias("gdp"))
     return look_up(gdp, complete.select("country", *GENDERS), "country").withColumnsRenamed(ROLES)
 
 
+def bundled_countries(catalog: DataFrame, frequency: str = "quarterly") -> DataFrame:
+    """The countries that have a bundle."""
+    countries = series_per_country(candidate_series(catalog, frequency))
+    return countries.where(_is_complete()).select("country")
+
+
 @job
 def series_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match each quarterly GDP series with its country's female and male employment series."""
@@ -91,7 +97,7 @@ def series_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 @job
 def bundle_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, for each GDP or employment series that is in no bundle, why it fell out."""
-    candidates = candidate_series(read_input(spark, data_dir, "series_catalog"))
+    candidates = materialize(candidate_series(read_input(spark, data_dir, "series_catalog")))
     n_females, n_males = F.col("n_females"), F.col("n_males")
     reason = first_that_holds(
         {
@@ -127,5 +133,9 @@ def country_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_complete() -> Column:
+    return (F.col("n_gdp") > 0) & (F.col("n_females") == 1) & (F.col("n_males") == 1)
+
+
 def _is_ambiguous() -> Column:
     return (F.col("n_females") > 1) | (F.col("n_males") > 1)

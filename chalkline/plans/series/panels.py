@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.randomness import DEFAULT_SEED
 from chalkline.jobs import job
-from chalkline.operators.joins import align_series, bundle_members, enrich
+from chalkline.operators.joins import align_series, bundle_members, drop_matching, enrich
 from chalkline.operators.sampling import draw_with_replacement, fan_out
 from chalkline.plans import CLASS_SIZE
-from chalkline.plans.series.bundles import ROLES, match_bundles
+from chalkline.plans.series.bundles import ROLES, bundled_countries, match_bundles
 from chalkline.plans.series.responses import (
     ARRIVAL,
     newest_observations,
@@ -38,8 +38,7 @@ def build_panels(
         lambda: observation_responses(responses, out),
     )
     if out is not None:
-        fetched = good.select("series_id").distinct()
-        lacking = bundle_members(bundles, ROLES).join(fetched, "series_id", "left_anti")
+        lacking = drop_matching(bundle_members(bundles, ROLES), good, "series_id")
         out.report("bundles_without_data", lacking)
     return align_series(bundles, newest_observations(good, out), ROLES)
 
@@ -72,8 +71,8 @@ def series_panels(spark: SparkSession, data_dir: str, out_dir: str | None = None
 @job
 def annual_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the panels of annual series; ``has_quarterly`` is false for the countries they add."""
-    quarterly = match_bundles(read_input(spark, data_dir, "series_catalog"))
-    covered = quarterly.select("country", F.lit(True).alias("has_quarterly")).distinct()
+    quarterly = bundled_countries(read_input(spark, data_dir, "series_catalog"))
+    covered = quarterly.withColumn("has_quarterly", F.lit(True))
     panels = load_panels(spark, data_dir, "annual")
     return enrich(panels, covered, "country").fillna({"has_quarterly": False})
 

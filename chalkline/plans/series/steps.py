@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.text import extract_pattern, split_to_columns, starts_like
 from chalkline.operators.columns import project_columns
-from chalkline.operators.joins import align_series, keep_matching, look_up
+from chalkline.operators.joins import align_series, drop_matching, keep_matching, look_up
 from chalkline.operators.reshape import pivot_unique
 from chalkline.plans.series import bundles
 from chalkline.plans.series.archive import current_values, published_values
@@ -90,7 +90,7 @@ def employment_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The female and the male series of each country that has at most one of either."""
     _, employment = _candidates(spark, data_dir)
     repeated = employment.groupBy("country", "role").count().where(F.col("count") > 1)
-    clear = employment.join(repeated, "country", "left_anti")
+    clear = drop_matching(employment, repeated, "country")
     return pivot_unique(clear, ["country"], "role", bundles.GENDERS, "id")
 
 

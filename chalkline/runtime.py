@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chalkline.errors import OutputError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_ROW_LIMIT = 500_000
 BROADCAST_BYTE_LIMIT = 64 * 2**20
 ROWS_PER_TASK = 5_000_000

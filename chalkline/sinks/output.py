@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.runtime import shared_folder
 from chalkline.sinks.table import Table
@@ -32,19 +31,19 @@ class Output:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(f"tables/{name}"), partition_by)
 
-    def report(self, name: str, rows: DataFrame) -> int:
-        """Store rejected inputs or other findings in place of the last run's, and count them."""
-        seen = Observation()
-        self.report_table(name).replace(rows.observe(seen, F.count("*").alias("n_rows")))
-        n_rows = seen.get["n_rows"]
-        log.info("%d rows in %s", n_rows, self.path(f"reports/{name}"))
-        return n_rows
+    def report(self, name: str, rows: DataFrame) -> Table:
+        """Store rejected inputs or other findings, in place of those of the last run."""
+        table = self.report_table(name).replace(rows)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d rows in %s", table.read().count(), self.path(f"reports/{name}"))
+        return table
 
     def report_rare(self, name: str, rows: DataFrame) -> int:
-        """:meth:`report` for cheap rows of which there are normally none, and so no report."""
-        if rows.isEmpty() and not self.report_table(name).exists():
-            return 0
-        return self.report(name, rows)
+        """Count cheap rows of which there are normally none, and :meth:`report` them if need be."""
+        n_rows = 0 if rows.isEmpty() else rows.count()
+        if n_rows or self.report_table(name).exists():
+            self.report(name, rows)
+        return n_rows
 
     def report_table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(f"reports/{name}"), partition_by)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chalkline.runtime import spread
+from chalkline.runtime import SHUFFLE_PARTITIONS, spread
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import SCHEMAS, read_input
 from chalkline.storage import Location
@@ -48,18 +49,22 @@ class Feed:
 
     def run(self, updates: DataFrame, sink: BatchSink) -> None:
         """Pass to ``sink`` the new and changed rows of a query on :meth:`rows`, until caught up."""
+        spark = self._home.spark
+        # Spark turns adaptive execution off within a stateful stream. Stacking each batch under an
+        # empty frame of the caller's session gives the sink that session's settings again.
+        no_rows = spark.createDataFrame([], updates.schema).limit(0)
         writer = (
             updates.writeStream.outputMode("update")
-            .foreachBatch(sink)
+            .foreachBatch(lambda batch, batch_id: sink(no_rows.union(batch), batch_id))
             .option("checkpointLocation", (self._home / "checkpoint").uri)
             .trigger(availableNow=True)
         )
         waiting = self._waiting.names()
         for delivery in waiting:
             (self._waiting / delivery).move_to(self._landing / delivery.replace("=", "-"))
-            writer.start().awaitTermination()
+            _start(spark, writer).awaitTermination()
         if not waiting:
-            writer.start().awaitTermination()
+            _start(spark, writer).awaitTermination()
 
     def _prepare_replay(self, stored: DataFrame, arrival: Column, deliveries: int) -> None:
         first, last = stored.agg(F.min(arrival), F.max(arrival)).first()
@@ -72,3 +77,17 @@ class Feed:
             stored.write.parquet((draft / "delivery=empty").uri)
         self._landing.make_folder()
         draft.move_to(self._waiting)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with one state store per core, unless the session has chosen its shuffle partitions.
+
+    Every store writes files in every batch, and their number is fixed when a stream first runs.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return writer.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -78,9 +78,20 @@ def out(spark, tmp_path):
 
 
 @pytest.fixture
-def many_blocks(spark):
+def configure(spark):
+    """Changes a setting of the session for one test."""
+    before = {}
+
+    def change(setting, value):
+        before.setdefault(setting, spark.conf.get(setting))
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting, value in before.items():
+        spark.conf.set(setting, value)
+
+
+@pytest.fixture
+def many_blocks(configure):
     """Keeps Spark from merging small partitions, so that little data still spans many tasks."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -83,6 +83,19 @@ class TestAggregatesAndJoins:
         with pytest.raises(SchemaError, match="both tables"):
             joins.enrich(left, left, "key")
 
+    @pytest.mark.parametrize("join", [joins.enrich, joins.look_up, joins.keep_matching])
+    def test_a_hot_key_is_split_when_joined_to_an_aggregate(
+        self, spark, configure, many_blocks, join
+    ):
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+        configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+        key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(-1)
+        rows = spark.range(0, 90_000, 1, 16).select(key.alias("key"), F.xxhash64("id").alias("x"))
+        joined = join(rows, rows.groupBy("key").count(), "key")
+        tasks = Counter(row[-1] for row in tuples(joined.select("*", F.spark_partition_id())))
+        assert tasks.total() == 90_000 and max(tasks.values()) < 15_000
+
 
 class TestReshape:
     def test_pivot_leaves_gaps_and_refuses_repeated_cells(self, spark):
