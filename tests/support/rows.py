@@ -1,7 +1,7 @@
 """Comparing results as multisets of rows."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +38,10 @@ def grouped(rows, *keys):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same rows equally often, in any order; floats may differ in their last digits."""
-    actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = tuples(actual), tuples(expected)
+    if Counter(actual) == Counter(expected):
+        return
+    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):
         equal = len(found) == len(wanted) and all(
             _same(a, b, tolerance) for a, b in zip(found, wanted)

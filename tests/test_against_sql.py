@@ -1,6 +1,7 @@
 """Every job or step with a statement in SQL returns that statement's columns, types and rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,11 +33,23 @@ STATEMENTS = {
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future rows and plan of every chosen test. Several jobs at a time keep the cores busy."""
+
+    def run(name):
+        result = FUNCTIONS[name](spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_equals_its_statement(spark, data_dir, sql, name):
-    result = FUNCTIONS[name](spark, data_dir)
-    actual, expected = result.toArrow(), sql(STATEMENTS[name])
+def test_result_equals_its_statement(results, sql, name):
+    (actual, plan), expected = results.pop(name).result(), sql(STATEMENTS[name])
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
