@@ -66,6 +66,6 @@ def roster_csv_round_trip(
 ) -> DataFrame:
     """Export the raw roster as CSV and read it back as a spreadsheet would: empty text is null."""
     roster = read_input(spark, data_dir, "salary_roster")
-    folder = Output(spark, out_dir).path("salary_roster.csv")
+    folder = Output(spark, out_dir).new_path("salary_roster.csv")
     write_csv(roster, folder)
     return read_back(spark, folder, roster.schema, keep_empty_text=False)

@@ -78,7 +78,7 @@ def salary_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rows = standardize_workbooks(read_input(spark, data_dir, "salary_workbooks"), out)
     numbered = number_rows(rows.drop("export_date"), ["path", "sheet_row"])
     exported = numbered.drop("position")
-    write_csv(exported, out.path("salaries.csv"))
+    write_csv(exported, out.new_path("salaries.csv"))
     write_workbooks(out, numbered, rows.count(), "salaries", exported.columns)
     return exported
 

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.errors import OutputError
 from chalkline.runtime import shared_folder
 from chalkline.sinks.table import Table
 from chalkline.storage import Location
@@ -28,6 +29,12 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """The path for an export that must not be mixed with an earlier one."""
+        if Location(self.spark, self.path(name)).exists():
+            raise OutputError(f"{self.path(name)} exists already; export to another folder")
+        return self.path(name)
+
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(f"tables/{name}"), partition_by)
 

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from chalkline.errors import OutputError
 from chalkline.plans.salary import answer_keys, linkage, people, roster, statistics, workbooks
 from chalkline.plans.salary import sql as salary_sql
 from tests.support import plain
@@ -99,6 +100,8 @@ def test_a_folder_of_workbooks_is_read_and_bad_ones_are_reported(spark, tmp_path
     rejected = tuples(out.report_table("rejected_workbooks").read())
     assert len(rejected) == 3 and all(path.endswith(f"/{why}.xlsx") for path, why in rejected)
     assert tuples(out.report_table("quarantine").read().select("raw_hire_date")) == [("on file",)]
+    with pytest.raises(OutputError, match="exists already"):
+        workbooks.salary_export(spark, str(tmp_path), out.root)
 
 
 def test_header_audit_lists_every_header(spark, data_dir, sheets):
