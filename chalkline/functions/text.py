@@ -51,8 +51,11 @@ def null_sentinels(text: Column, *sentinels: str) -> Column:
 
 def folded(text: Column) -> Column:
     """Text for loose comparison: lower case, no accents, and single blanks between its words."""
-    plain = F.translate(F.lower(text), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{M}", ""), r"[^\p{L}\p{N}]+", " "))
+    lower = F.lower(text)
+    unaccented = F.translate(lower, "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    plain = F.when(is_ascii, lower).otherwise(F.regexp_replace(unaccented, r"\p{M}", ""))
+    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
 
 
 def label_from_path(path: Column, marker: str = "") -> Column:

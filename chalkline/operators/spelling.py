@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.runtime import SHUFFLE_PARTITIONS
+
 MAX_EDITS = 2
 # Up to this length names meet on their deletions, whose number grows with the square of the length.
 _SHORT = 48
@@ -33,7 +35,9 @@ def _deletions(names: DataFrame) -> DataFrame:
     """Key each name by what is left after every choice of up to two deletions, left to right."""
     (name,) = names.columns
     rest, at = F.col("_rest"), F.col("_at")
-    variants = names.withColumns({"_rest": F.col(name), "_at": F.lit(1)})
+    # A fixed number of tasks keeps Spark from merging them just before the rows multiply.
+    tasks = int(names.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    variants = names.repartition(tasks).withColumns({"_rest": F.col(name), "_at": F.lit(1)})
     for _ in range(MAX_EDITS):
         # The last position lies behind the text, and so deletes nothing.
         variants = variants.withColumn("_at", F.explode(F.sequence(at, F.length(rest) + 1)))

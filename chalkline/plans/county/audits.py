@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.guards import all_that_hold, unreadable
+from chalkline.functions.guards import all_that_hold, first_that_holds, unreadable
 from chalkline.functions.numbers import is_integer_code
 from chalkline.jobs import job
 from chalkline.operators.components import connected_components
@@ -43,7 +43,8 @@ def broken_rules(daily: DataFrame) -> DataFrame:
         "superseded": F.col("row_id") < F.col("last_row_id"),
     }
     compared = enrich(reports, measured(repeated_days), *day)
-    return compared.select("raw.*", F.explode(all_that_hold(rules)).alias("rule"))
+    offenders = compared.where(first_that_holds(rules).isNotNull())
+    return offenders.select("raw.*", F.explode(all_that_hold(rules)).alias("rule"))
 
 
 @job

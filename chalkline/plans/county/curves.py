@@ -19,6 +19,8 @@ from chalkline.sources.inputs import read_input
 
 # Three parameters need a few reports more than that before they mean anything.
 MIN_REPORTS = 6
+# A curve that would level off only at this multiple of its cases shows no sign of levelling off.
+MAX_EXTRAPOLATION = 100
 
 
 @job
@@ -35,7 +37,8 @@ def county_growth_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     ``peak_date`` is the day with the most new cases on the curve, ``final_size`` the total that it
     levels off at, and ``growth_rate`` its early growth per day. ``status`` says how far to trust
     them: ``peaked``; ``still_rising`` if the peak lies beyond the last report, which makes both
-    guesses; and ``too_few_reports`` or ``no_growth``, which have no estimates.
+    guesses; ``no_slowdown``, which has a rate but neither peak nor size; and ``too_few_reports``
+    or ``no_growth``, which have no estimates.
     """
     first_date, last_date = F.get("date", 0), F.element_at("date", -1)
     days = F.transform("date", lambda date: F.datediff(date, first_date))
@@ -44,18 +47,20 @@ def county_growth_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "too_few_reports": F.array_size("cases") < MIN_REPORTS,
             "no_growth": F.element_at("cases", -1) <= F.greatest(F.get("cases", 0), F.lit(0)),
+            "no_slowdown": F.col("fit.size") / MAX_EXTRAPOLATION > F.array_max("cases"),
             "still_rising": F.col("fit.midpoint") > F.datediff(last_date, first_date),
         },
         otherwise="peaked",
     )
-    fit = F.when(F.col("status").isin("peaked", "still_rising"), F.col("fit"))
+    fit = F.when(~F.col("status").isin("too_few_reports", "no_growth"), F.col("fit"))
+    levelling = F.when(F.col("status") != "no_slowdown", fit)
     return curves.withColumn("status", status).select(
         *PLACE,
         "status",
         F.array_size("cases").alias("n_reports"),
         F.element_at("cases", -1).alias("last_cases"),
-        serial_date(F.round(fit["midpoint"]), first_date).alias("peak_date"),
-        fit["size"].alias("final_size"),
+        serial_date(F.round(levelling["midpoint"]), first_date).alias("peak_date"),
+        levelling["size"].alias("final_size"),
         fit["rate"].alias("growth_rate"),
         fit["rmse"].alias("rmse"),
     )

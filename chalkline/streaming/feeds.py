@@ -15,6 +15,8 @@ from chalkline.sources.inputs import SCHEMAS, read_input
 from chalkline.storage import Location
 
 DELIVERIES = 3
+# Short row groups let all cores share a delivery that only a few tasks wrote.
+_SPLITTABLE = {"parquet.block.row.count.limit": 100_000}
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -72,7 +74,7 @@ class Feed:
         label = F.lpad(F.least(F.zeroifnull(number), F.lit(deliveries)).cast("string"), 6, "0")
         draft = self._home / f"draft-{uuid.uuid4().hex}"
         labelled = spread(stored).withColumn("delivery", label)
-        labelled.write.partitionBy("delivery").parquet(draft.uri)
+        labelled.write.options(**_SPLITTABLE).partitionBy("delivery").parquet(draft.uri)
         if not draft.names():
             stored.write.parquet((draft / "delivery=empty").uri)
         self._landing.make_folder()

@@ -220,6 +220,7 @@ def test_growth_curves_recover_known_parameters(spark, tmp_path):
     shapes = {
         "early": [round(5000 / (1 + math.exp(-0.3 * (day - 12)))) for day in range(60)],
         "late": [round(90_000 / (1 + math.exp(-0.1 * (day - 70)))) for day in range(60)],
+        "doubling": [round(20 * 2 ** (day / 7)) for day in range(60)],
         "flat": [7] * 60,
         "negative": [-day for day in range(60)],
         "brief": [1, 2, 3],
@@ -235,6 +236,7 @@ def test_growth_curves_recover_known_parameters(spark, tmp_path):
     assert {county: (fit["status"], fit["peak_date"]) for county, fit in fits.items()} == {
         "early": ("peaked", start + timedelta(12)),
         "late": ("still_rising", start + timedelta(70)),
+        "doubling": ("no_slowdown", None),
         "flat": ("no_growth", None),
         "negative": ("no_growth", None),
         "brief": ("too_few_reports", None),
