@@ -45,7 +45,7 @@ def predict_category(
     questions = asked.select("case").distinct().select("case", F.inline(evidence))
     lift = F.when(~F.col("is_name"), F.log1p(n / (_SMOOTHING * F.col("prior")))).otherwise(0.0)
     scores = (
-        look_up(questions, look_up(counts, priors, "label"), "text", "is_name")
+        look_up(questions, look_up(counts, priors, "label", hot_keys=True), "text", "is_name")
         .groupBy("case", "label")
         .agg(
             F.max(F.when(F.col("is_name"), n).otherwise(0)).alias("votes"),
@@ -59,7 +59,7 @@ def predict_category(
     )
     commonest = priors.agg(F.min_by(label, F.struct(-F.col("prior"), label))).first()[0]
     guesses = [F.coalesce(c, F.lit(commonest)).alias(c) for c in ("predicted", "baseline")]
-    return enrich(asked, choices, "case").select(*rows.columns, *guesses)
+    return enrich(asked, choices, "case", hot_keys=True).select(*rows.columns, *guesses)
 
 
 def _evidence(text: Column, is_name: bool) -> Column:

@@ -62,7 +62,7 @@ def cross_fitted(
     offset = (means[-1] - dot(coefficients, means[:-1])) * n / (n + prior_rows)
     offsets = groups.select(fold, group, offset.alias("_offset"))
     predicted = dot(coefficients, [F.lit(1.0), *features]) + F.zeroifnull("_offset")
-    return enrich(dealt, offsets, "_fold", group).select(
+    return enrich(dealt, offsets, "_fold", group, hot_keys=True).select(
         *rows.columns, predicted.alias("predicted")
     )
 

@@ -35,9 +35,9 @@ def fit_two_way(
     table = cells.select(many, few, count, mean).toDF("group", "level", "n", "y")
     effects = _solve_directly(table) if n_levels[few] <= direct else _solve_iteratively(table)
 
-    known = look_up(cells, effects.toDF(few, "_effect"), few)
+    known = look_up(cells, effects.toDF(few, "_effect"), few, hot_keys=True)
     rest = _weighted_mean(F.col(mean) - F.col("_effect"), count).alias("_rest")
-    return look_up(known, known.groupBy(many).agg(rest), many).select(
+    return look_up(known, known.groupBy(many).agg(rest), many, hot_keys=True).select(
         *cells.columns, (F.col("_effect") + F.col("_rest")).alias("fitted")
     )
 
@@ -100,7 +100,7 @@ def _deviation_totals(table: DataFrame) -> DataFrame:
     """Per level, its rows and the ``total`` by which they exceed the means of their groups."""
     means = table.groupBy("group").agg(_weighted_mean(F.col("y"), "n").alias("group_mean"))
     deviation = F.col("n") * (F.col("y") - F.col("group_mean"))
-    by_level = look_up(table, means, "group").groupBy("level")
+    by_level = look_up(table, means, "group", hot_keys=True).groupBy("level")
     return by_level.agg(F.sum("n").alias("n"), F.sum(deviation).alias("total"))
 
 

@@ -84,5 +84,6 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by where they moved, if they did."""
-    joined = enrich(rows, moves.select("node", "component").toDF(column, "_to"), column)
+    targets = moves.select("node", "component").toDF(column, "_to")
+    joined = enrich(rows, targets, column, hot_keys=True)
     return joined.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)

@@ -1,7 +1,9 @@
 """Equi-joins that keep the left table's column order. Null keys never match.
 
 None of them forces a broadcast, since both sides may grow with the data. Spark picks the strategy
-from the sizes it measures, and adaptive execution splits the partition of a frequent key.
+from the sizes it measures, and adaptive execution splits the partition of a frequent key. It cannot
+do that against a side that was just aggregated by the key; pass ``hot_keys`` there if one key may
+hold much of the left table. That costs a second shuffle, and keeps filters from reaching that side.
 """
 
 from __future__ import annotations
@@ -17,14 +19,14 @@ from chalkline.operators.columns import require_columns
 from chalkline.operators.reshape import pivot_counted
 
 
-def enrich(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+def enrich(rows: DataFrame, other: DataFrame, *keys: str, hot_keys: bool = False) -> DataFrame:
     """Add the columns of ``other``. Rows with a null or unmatched key stay, with nulls."""
-    return _join(rows, other, keys, "left")
+    return _join(rows, other, keys, "left", hot_keys)
 
 
-def look_up(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+def look_up(rows: DataFrame, other: DataFrame, *keys: str, hot_keys: bool = False) -> DataFrame:
     """Add the columns of ``other``, once per match. Rows without a match are dropped."""
-    return _join(rows, other, keys, "inner")
+    return _join(rows, other, keys, "inner", hot_keys)
 
 
 def salted_look_up(rows: DataFrame, other: DataFrame, *keys: str, salts: int = 32) -> DataFrame:
@@ -38,14 +40,18 @@ def salted_look_up(rows: DataFrame, other: DataFrame, *keys: str, salts: int = 3
     return look_up(salted, repeated, *keys, "_salt").drop("_salt")
 
 
-def keep_matching(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, other: DataFrame, *keys: str, hot_keys: bool = False
+) -> DataFrame:
     """Keep the rows whose key occurs in ``other``."""
-    return _join(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return _join(rows, other.select(*keys).distinct(), keys, "left_semi", hot_keys)
 
 
-def drop_matching(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+def drop_matching(
+    rows: DataFrame, other: DataFrame, *keys: str, hot_keys: bool = False
+) -> DataFrame:
     """Keep the rows whose key does not occur in ``other``."""
-    return _join(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return _join(rows, other.select(*keys).distinct(), keys, "left_anti", hot_keys)
 
 
 def bundle_members(bundles: DataFrame, roles: Mapping[str, str]) -> DataFrame:
@@ -76,14 +82,16 @@ def align_series(
     return wide.select(*keys, *roles)
 
 
-def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot_keys: bool
+) -> DataFrame:
     own = require_columns(rows, keys, "the left table").columns
     added = [c for c in require_columns(other, keys, "the right table").columns if c not in keys]
     shared = [name for name in added if name in own]
     if shared:
         raise SchemaError(f"both tables have the columns {shared}; prefix one side first")
-    # Spark splits a frequent key only if both sides come straight from a shuffle, and it skips the
-    # shuffle for a side that was just aggregated by the key. The same value as a new expression
-    # makes it shuffle that side after all.
-    restated = other.withColumns({key: F.greatest(named(key), named(key)) for key in keys})
-    return rows.join(restated, list(keys), how).select(*map(named, own + added))
+    if hot_keys:
+        # Spark splits a frequent key only if both sides come straight from a shuffle. The same
+        # value as a new expression makes it shuffle a side that is grouped by the key already.
+        other = other.withColumns({key: F.greatest(named(key), named(key)) for key in keys})
+    return rows.join(other, list(keys), how).select(*map(named, own + added))

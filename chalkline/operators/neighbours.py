@@ -56,7 +56,7 @@ def nearest_neighbours(
     )
     others = F.slice(F.filter("found", lambda other: other["id"] != F.col("id")), 1, k)
     return (
-        look_up(points, lists, "point")
+        look_up(points, lists, "point", hot_keys=True)
         .select("id", F.posexplode(others).alias("index", "other"))
         .select(
             F.col("id").alias(key),
@@ -81,7 +81,7 @@ def _cut_space(points: DataFrame, n_axes: int, cell_size: int) -> tuple[DataFram
         levels.append(cuts)
         inner = _inner_cell(_slab(F.get("point", "axis")))
         placed = materialize(
-            enrich(placed, cuts, "cell")
+            enrich(placed, cuts, "cell", hot_keys=True)
             .withColumns({"cell": inner, "radius": F.coalesce("diagonal", "radius")})
             .select(*placed.columns)
         )
@@ -133,7 +133,7 @@ def _other_cells(queries: DataFrame, levels: list[DataFrame]) -> DataFrame:
     x, reach = F.get("point", "axis"), F.col("radius") * _SLACK
     for cuts in levels:
         visits = (
-            enrich(visits, cuts, "cell")
+            enrich(visits, cuts, "cell", hot_keys=True)
             .withColumn("slab", F.explode_outer(F.sequence(_slab(x - reach), _slab(x + reach))))
             .select("point", "radius", "home", _inner_cell(F.col("slab")).alias("cell"))
         )

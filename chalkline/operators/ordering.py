@@ -123,7 +123,8 @@ def rank_within(rows: DataFrame, group_by: Sequence[str], value: str, name: str)
     keys = [*group_by, value]
     ties = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
     ranks = running_total(ties, group_by, [value], "_n")
-    return look_up(rows, ranks.select(*keys, (F.col("before") + 1).alias(name)), *keys)
+    ranks = ranks.select(*keys, (F.col("before") + 1).alias(name))
+    return look_up(rows, ranks, *keys, hot_keys=True)
 
 
 def _block_starts(placed: DataFrame) -> DataFrame:

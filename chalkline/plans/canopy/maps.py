@@ -38,7 +38,7 @@ def canopy_maps(
     out = Output(spark, out_dir)
     tiles = current_tiles(spark, data_dir)
     frames = measured(_frames(tiles, pixels))
-    blocks = block_means(look_up(tiles, frames, "county"), F.col("scale"))
+    blocks = block_means(look_up(tiles, frames, "county", hot_keys=True), F.col("scale"))
 
     share = F.col("mean_cover") / MAX_COVER
     colour = [F.rint(a + (b - a) * share).cast("int") for a, b in zip(BARE, CLOSED)]

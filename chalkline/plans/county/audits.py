@@ -75,7 +75,7 @@ def survey_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     uncoded = counties.where(F.isnull("fips")).withColumn("finding", F.lit("no_code"))
     # An inner join, unlike an outer one, can be split where very many counties share a code.
     unused = by_code.where(F.col("finding") == "unused_survey")
-    found = union_all(look_up(coded, by_code, "fips"), uncoded, unused)
+    found = union_all(look_up(coded, by_code, "fips", hot_keys=True), uncoded, unused)
     return found.select("finding", *PLACE, "fips")
 
 
@@ -89,7 +89,7 @@ def county_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     uses = materialize(reports.select(*PLACE, "fips").distinct())
     places = uses.groupBy(*PLACE).agg(F.min("fips").alias("node"))
     # The graph is over codes, and only a place with several codes adds an edge to it.
-    links = look_up(uses, places, *PLACE).select("node", "fips")
+    links = look_up(uses, places, *PLACE, hot_keys=True).select("node", "fips")
     components = connected_components(links, "node", "fips")
 
     codes = uses.dropna(subset="fips").select(F.col("fips").alias("node")).distinct()
@@ -102,7 +102,8 @@ def county_identity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~is_place).alias("n_codes"),
     )
     alone = places.where(F.isnull("node"))
-    return union_all(look_up(members.where(is_place), groups, "component"), alone).select(
+    linked = look_up(members.where(is_place), groups, "component", hot_keys=True)
+    return union_all(linked, alone).select(
         *PLACE,
         F.coalesce("first.county", "county").alias("group_county"),
         F.coalesce("first.state", "state").alias("group_state"),

@@ -78,7 +78,7 @@ def _errors(labelled: DataFrame) -> DataFrame:
     baseline = F.coalesce(
         F.try_divide(F.col("sum") - y, F.col("n") - 1), F.try_divide(sum_all - y, F.lit(n_all - 1))
     )
-    return look_up(labelled, states, "state").agg(
+    return look_up(labelled, states, "state", hot_keys=True).agg(
         F.count("*").alias("n_labelled"),
         F.sqrt(F.avg((F.col("predicted") - y) ** 2)).alias("model_rmse"),
         F.sqrt(F.avg((baseline - y) ** 2)).alias("baseline_rmse"),

@@ -52,7 +52,8 @@ def link_records(records: DataFrame) -> DataFrame:
         F.coalesce("match", "own_id").alias("person_id"),
         first_that_holds(ways, otherwise="unresolved").alias("link"),
     )
-    return look_up(described, ids, "profile").select("person_id", "link", *records.columns)
+    identified = look_up(described, ids, "profile", hot_keys=True)
+    return identified.select("person_id", "link", *records.columns)
 
 
 @job
@@ -117,7 +118,7 @@ def _with_own_id(profiles: DataFrame) -> DataFrame:
             identified.alias("identified"),
         )
     )
-    return look_up(profiles, cohorts, "cohort").drop("cohort")
+    return look_up(profiles, cohorts, "cohort", hot_keys=True).drop("cohort")
 
 
 def _only_matches(incomplete: DataFrame, people: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def _only_matches(incomplete: DataFrame, people: DataFrame) -> DataFrame:
         .agg(F.min("own_id").alias("match"), F.max("own_id").alias("last_match"))
         .where(F.col("match") == F.col("last_match"))
     )
-    matches = look_up(_keyed(asking), unique, "key")
+    matches = look_up(_keyed(asking), unique, "key", hot_keys=True)
     return matches.groupBy("profile").agg(F.min("match").alias("match"))
 
 

@@ -110,8 +110,9 @@ def salary_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     changes = people.select(*PERSON, change.alias("change"), "old_pay", "new_pay")
+    comparable = institutions.where("comparable")
     return keep_matching(
-        changes.dropna(subset="change"), institutions.where("comparable"), "institution_name"
+        changes.dropna(subset="change"), comparable, "institution_name", hot_keys=True
     )
 
 

@@ -123,7 +123,7 @@ def bootstrap_mean_salary(
         .agg(F.stddev("mean").alias("std_error"), F.percentile("mean", [0.025, 0.975]).alias("ci"))
     )
     low, high = (clamped(F.col("ci")[end], F.col("lowest"), F.col("highest")) for end in (0, 1))
-    return look_up(groups, spreads, *CATEGORY).select(
+    return look_up(groups, spreads, *CATEGORY, hot_keys=True).select(
         *CATEGORY, "n_rows", "mean_salary", "std_error", low.alias("ci_low"), high.alias("ci_high")
     )
 

@@ -79,7 +79,8 @@ def match_bundles(
         out.report("ambiguous_countries", ambiguous)
     complete = countries.where(_is_complete())
     gdp = candidates.where(F.col("role") == "gdp").select("country", F.col("id").alias("gdp"))
-    return look_up(gdp, complete.select("country", *GENDERS), "country").withColumnsRenamed(ROLES)
+    bundles = look_up(gdp, complete.select("country", *GENDERS), "country", hot_keys=True)
+    return bundles.withColumnsRenamed(ROLES)
 
 
 def bundled_countries(catalog: DataFrame, frequency: str = "quarterly") -> DataFrame:
@@ -108,7 +109,7 @@ def bundle_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     countries = series_per_country(candidates).select("country", reason.alias("reason"))
-    unmatched = look_up(candidates, countries.dropna(subset="reason"), "country")
+    unmatched = look_up(candidates, countries.dropna(subset="reason"), "country", hot_keys=True)
     unparsed = candidates.where(F.col("country").isNull()).withColumn("reason", F.lit("unparsed"))
     role = F.when(F.col("role") == "gdp", "gdp").otherwise("employment")
     return union_all(unmatched, unparsed).withColumn("role", role)

@@ -35,7 +35,7 @@ def find_countries(catalog: DataFrame) -> DataFrame:
     others = _mentions_elsewhere(titles.where(F.col("mention").isNull()), certain)
     mentions = materialize(union_all(certain.withColumn("found_by", F.lit("ending")), others))
 
-    named = enrich(mentions, _misspellings(mentions), "mention")
+    named = enrich(mentions, _misspellings(mentions), "mention", hot_keys=True)
     return enrich(catalog.select("id", "title"), named, "id").select(
         "id", "title", "mention", F.coalesce("country", "mention").alias("country"), "found_by"
     )

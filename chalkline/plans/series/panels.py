@@ -74,7 +74,7 @@ def annual_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     quarterly = bundled_countries(read_input(spark, data_dir, "series_catalog"))
     covered = quarterly.withColumn("has_quarterly", F.lit(True))
     panels = load_panels(spark, data_dir, "annual")
-    return enrich(panels, covered, "country").fillna({"has_quarterly": False})
+    return enrich(panels, covered, "country", hot_keys=True).fillna({"has_quarterly": False})
 
 
 @job

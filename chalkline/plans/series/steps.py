@@ -83,21 +83,21 @@ def described_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def gdp_with_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GDP series whose country has any employment series."""
     gdp, employment = _candidates(spark, data_dir)
-    return keep_matching(gdp, employment, "country")
+    return keep_matching(gdp, employment, "country", hot_keys=True)
 
 
 def employment_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The female and the male series of each country that has at most one of either."""
     _, employment = _candidates(spark, data_dir)
     repeated = employment.groupBy("country", "role").count().where(F.col("count") > 1)
-    clear = drop_matching(employment, repeated, "country")
+    clear = drop_matching(employment, repeated, "country", hot_keys=True)
     return pivot_unique(clear, ["country"], "role", bundles.GENDERS, "id")
 
 
 def partial_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundles, together with those that lack one gender and are therefore dropped."""
     gdp, _ = _candidates(spark, data_dir)
-    return look_up(gdp, employment_by_gender(spark, data_dir), "country")
+    return look_up(gdp, employment_by_gender(spark, data_dir), "country", hot_keys=True)
 
 
 def archived_panels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,10 +72,9 @@ def measured(rows: DataFrame) -> DataFrame:
     Adaptive execution would find that out too, but only after it has shuffled the large side.
     """
     rows = materialize(rows)
-    if rows.count() > BROADCAST_ROW_LIMIT:
-        return rows
-    n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if n_bytes <= BROADCAST_BYTE_LIMIT else rows
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    n_rows, n_bytes = rows.agg(F.count("*"), size).first()
+    return broadcast_if_small(rows, n_rows) if n_bytes <= BROADCAST_BYTE_LIMIT else rows
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

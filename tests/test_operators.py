@@ -92,7 +92,7 @@ class TestAggregatesAndJoins:
         configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
         key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(-1)
         rows = spark.range(0, 90_000, 1, 16).select(key.alias("key"), F.xxhash64("id").alias("x"))
-        joined = join(rows, rows.groupBy("key").count(), "key")
+        joined = join(rows, rows.groupBy("key").count(), "key", hot_keys=True)
         tasks = Counter(row[-1] for row in tuples(joined.select("*", F.spark_partition_id())))
         assert tasks.total() == 90_000 and max(tasks.values()) < 15_000
 
