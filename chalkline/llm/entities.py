@@ -20,6 +20,8 @@ GIVEN_NAME = "given_name"
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# No identifier or secret comes without one of these, which are quick to look for.
+_IDENTIFIER_HINT = "[0-9@:=_-]|AKIA"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_PREFIX = "AKIA|gh[opsu]_|sk-|xox[bp]-"
 _ASSIGNMENT = r"""(?i:token|secret|password|key)["']?\s{0,3}[:=]\s{0,3}["']?"""
@@ -56,7 +58,8 @@ class Kind(NamedTuple):
 
 def has_mention(text: Column) -> Column:
     """Whether the text holds an identifier, a secret or a person's name; false for null."""
-    return F.coalesce(text.rlike(f"{_START}(?:(?:{_IDENTIFIER}){_END}|{_PERSON})"), F.lit(False))
+    identifier = text.rlike(_IDENTIFIER_HINT) & text.rlike(f"{_START}(?:{_IDENTIFIER}){_END}")
+    return F.coalesce(identifier | text.rlike(_PERSON), F.lit(False))
 
 
 def mention_pattern(text: Column) -> Column:
