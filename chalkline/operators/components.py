@@ -44,6 +44,10 @@ def connected_components(
             .withColumns({"a_rank": random_bits(number, a), "b_rank": random_bits(number, b)})
             .mapInArrow(_merge_locally, "node bigint, component bigint, rank bigint")
         )
+        if n_edges <= edges_per_task:
+            # One range held all that was left, so there are no rival proposals and no further pass.
+            moves.append(materialize(proposals.drop("rank")))
+            break
         best = proposals.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
         moves.append(materialize(best))
         graph = _moved(_moved(graph, "a", moves[-1]), "b", moves[-1])
