@@ -29,6 +29,9 @@ TILE_SIZE = 512
 
 _PIVOTS_AT_ONCE = 8
 _USUAL_CELL_SIZE = 64
+_FIRST_REACH = 8
+# Within a unit of work, guests meet hosts, and residents meet one another.
+_HOST, _RESIDENT, _GUEST = -1, 0, 1
 
 
 def fingerprint_groups(
@@ -36,11 +39,12 @@ def fingerprint_groups(
 ) -> DataFrame:
     """The ``group`` of each distinct ``fingerprint`` that is linked to another one.
 
-    A crowded cell is dealt into tiles of about ``tile_size``, so no task holds a whole cluster of
-    near copies. After each tile was searched, its fingerprints visit the cell's other tiles, eight
-    times as many in each pass. Those that have joined the cell's main group stay at home: among
-    themselves they have no link left to find, and all others come to them. ``tile_size`` and
-    ``n_blocks`` change only the plan. ``prints`` is read several times: materialize it first.
+    A crowded cell is dealt into a ring of tiles of about ``tile_size``, so no task holds a whole
+    cluster of near copies. The first pass searches each tile with the eight on either side. In a
+    larger ring, fingerprints then visit eight times as many tiles in each pass, but only until they
+    have joined the cell's main group: its members have no link left to find among themselves, and
+    all others come to them. ``tile_size`` and ``n_blocks`` change only the plan. ``prints`` is read
+    several times: materialize it first.
     """
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}")
@@ -50,21 +54,18 @@ def fingerprint_groups(
     members = prints.select(fingerprint, F.explode(F.array(*cells)).alias("cell"))
     sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
     crowded = measured(sizes.where(F.col("n_tiles") > 1))
-    members = enrich(members, crowded, "cell", hot_keys=True).withColumn(
-        "tile", F.pmod(F.xxhash64("cell", fingerprint), F.coalesce("n_tiles", F.lit(1)))
-    )
+    members = enrich(members, crowded, "cell", hot_keys=True).fillna({"n_tiles": 1})
+    members = members.withColumn("tile", F.pmod(F.xxhash64("cell", fingerprint), "n_tiles"))
 
-    at_home = members.select(F.xxhash64("cell", "tile").alias("unit"), fingerprint)
-    groups = _linked(_search(at_home, max_distance))
-    most_tiles = crowded.agg(F.max("n_tiles")).first()[0]
-    if most_tiles is None:
+    groups = _linked(_search(_neighbourhoods(members), max_distance))
+    nearest, most_tiles = _FIRST_REACH + 1, crowded.agg(F.max("n_tiles")).first()[0] or 1
+    if most_tiles <= nearest + _FIRST_REACH:
         return groups
 
-    crowd = materialize(members.where(F.col("n_tiles").isNotNull()))
+    crowd = materialize(members.where(F.col("n_tiles") > nearest + _FIRST_REACH))
     by_size = _with_group(crowd, groups).groupBy("cell", "group").count()
     largest = F.max(F.struct("count", "group"))["group"]
     anchors = materialize(by_size.groupBy("cell").agg(largest.alias("fingerprint")))
-    nearest = 1
     while nearest < most_tiles:
         main = _with_group(anchors, groups).select("cell", F.col("group").alias("main"))
         placed = look_up(_with_group(crowd, groups), main, "cell", hot_keys=True)
@@ -117,6 +118,18 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
+def _neighbourhoods(members: DataFrame) -> DataFrame:
+    """Units of each tile alone, and of each two tiles that lie within the first reach."""
+    n_tiles, step = F.col("n_tiles"), F.col("step")
+    reach = F.least(F.floor(n_tiles / 2), F.lit(_FIRST_REACH))
+    hosting = (F.col("tile") + F.greatest(step, F.lit(0))) % n_tiles
+    return members.withColumn("step", F.explode(F.sequence(-reach, reach))).select(
+        F.xxhash64("cell", hosting, F.abs(step)).alias("unit"),
+        "fingerprint",
+        F.when(step > 0, _GUEST).when(step < 0, _HOST).otherwise(_RESIDENT).alias("side"),
+    )
+
+
 def _visits(
     guests: DataFrame, hosts: DataFrame, nearest: int, beyond: int, tile_size: int
 ) -> DataFrame:
@@ -127,15 +140,15 @@ def _visits(
     counts = guests.groupBy("cell", "n_tiles").count()
     parties = measured(counts.select("cell", F.ceil(per_tile / tile_size).alias("n_parties")))
 
-    def units(rows: DataFrame, each: Column, tile: Column, party: Column, guest: bool) -> DataFrame:
+    def units(rows: DataFrame, each: Column, tile: Column, party: Column, side: int) -> DataFrame:
         repeated = look_up(rows, parties, "cell", hot_keys=True).withColumn("i", F.explode(each))
         unit = F.xxhash64("cell", tile, party).alias("unit")
-        return repeated.select(unit, "fingerprint", F.lit(guest).alias("guest"))
+        return repeated.select(unit, "fingerprint", F.lit(side).alias("side"))
 
     own, i = F.col("tile"), F.col("i")
     party = F.pmod(F.xxhash64("fingerprint"), n_parties)
-    visiting = units(guests, F.sequence(F.lit(nearest), end - 1), (own + i) % n_tiles, party, True)
-    return visiting.union(units(hosts, F.sequence(F.lit(0), n_parties - 1), own, i, False))
+    away = units(guests, F.sequence(F.lit(nearest), end - 1), (own + i) % n_tiles, party, _GUEST)
+    return away.union(units(hosts, F.sequence(F.lit(0), n_parties - 1), own, i, _HOST))
 
 
 def _search(units: DataFrame, max_distance: int) -> DataFrame:
@@ -165,8 +178,7 @@ def _spanning_links(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     table = pivot_table(prints)
     order = np.lexsort([table[0], units])
     prints, units, table = prints[order], units[order], table.take(order, axis=1)
-    # Without guests, every row is a side of its own and meets all others.
-    sides = np.asarray(batch["guest"])[order] if "guest" in batch.schema.names else order
+    sides = batch["side"].to_numpy()[order]
 
     # In the order of the first pivot, a row's possible partners are the rows just after it.
     root = open_rows = np.arange(len(prints))
@@ -176,7 +188,7 @@ def _spanning_links(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
         a = open_rows = a[in_reach & (units[a] == units[a + lag])]
         if not len(open_rows):
             break
-        a = a[(sides[a] != sides[a + lag]) & (root[a] != root[a + lag])]
+        a = a[(sides[a] == -sides[a + lag]) & (root[a] != root[a + lag])]
         a, b = surviving_pairs(table, a, a + lag, max_distance)
         close = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
         if close.any():
