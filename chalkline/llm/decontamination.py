@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.corpus import row_key, spare_name
-from chalkline.llm.templates import NAME, slots, window_keys, with_template
+from chalkline.llm.templates import NAME, slots, with_template, with_windows
 from chalkline.runtime import computed_once, materialize, measured
 
 WINDOW_TOKENS = 8
@@ -42,9 +42,9 @@ def find_leaks(
     index = materialize(_index(benchmark, window))
     widths = [width for (width,) in index.select("width").distinct().collect()] or [window]
     templates = with_template(docs, F.col("text"), row_key().alias("doc"))
-    windows = templates.select("doc", F.explode(F.array(*map(window_keys, widths))).alias("keys"))
-    windows = windows.select("doc", F.posexplode("keys").alias("start", "key"))
-    hits = materialize(windows.join(measured(index.select("key").distinct()), "key", "left_semi"))
+    windows = with_windows(templates.withColumn("width", F.explode(F.lit(widths))))
+    wanted = measured(index.select("key").distinct())
+    hits = materialize(windows.select("doc", "start", "key").join(wanted, "key"))
 
     matched, coverage = F.col("matched"), F.col("matched") / F.col("reading.n_tokens")
     covered = _covered_tokens(hits.distinct().join(index, "key"), _slots_of_suspects(docs, hits))
@@ -75,11 +75,12 @@ def _index(benchmark: DataFrame, window: int) -> DataFrame:
     items = with_template(readings, F.col("text"), "item_id", F.xxhash64("text").alias("digest"))
     n_tokens, start, width = F.size("kinds"), F.col("item_start"), F.col("width")
     items = computed_once(items, width=F.least(n_tokens, F.lit(window)), slots=slots())
-    windows = items.where(n_tokens >= MIN_ITEM_TOKENS).select(
+    windows = with_windows(items.where(n_tokens >= MIN_ITEM_TOKENS)).select(
         F.struct("item_id", "digest", n_tokens.alias("n_tokens")).alias("reading"),
+        F.col("start").alias("item_start"),
         "width",
         "slots",
-        F.posexplode(window_keys(width)).alias("item_start", "key"),
+        "key",
     )
     own = F.filter("slots", lambda slot: slot["place"].between(start, start + width - 1))
     return windows.withColumn("slots", own)

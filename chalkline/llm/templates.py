@@ -44,15 +44,18 @@ def with_template(rows: DataFrame, text: Column, *keep: Column | str) -> DataFra
     return computed_once(rows, shapes=F.zip_with("words", "kinds", _shape))
 
 
-def window_keys(width: Column | int) -> Column:
-    """The hash of every run of ``width`` tokens of a template, in order."""
+def with_windows(templates: DataFrame) -> DataFrame:
+    """Repeat each template for every run of ``width`` tokens, with its ``start`` and hash ``key``.
 
-    def key(_: Column, place: Column) -> Column:
-        kinds, shapes, words = (F.slice(c, place + 1, width) for c in ("kinds", "shapes", "words"))
-        telling = F.size(F.array_remove(kinds, WORD)) <= width - MIN_PLAIN_WORDS
-        return F.when(telling, F.xxhash64(shapes)).otherwise(F.xxhash64(words))
-
-    return F.transform(F.slice("kinds", 1, F.greatest(F.size("kinds") - width + 1, F.lit(0))), key)
+    Drop the tokens in the very next step: Spark then compiles both into one loop that copies none.
+    """
+    start, width = F.col("start"), F.col("width")
+    kinds, shapes, words = (F.slice(c, start + 1, width) for c in ("kinds", "shapes", "words"))
+    telling = F.size(F.array_remove(kinds, WORD)) <= width - MIN_PLAIN_WORDS
+    key = F.when(telling, F.xxhash64(shapes)).otherwise(F.xxhash64(words))
+    last = F.size("kinds") - width
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
+    return templates.withColumn("start", F.explode(starts)).withColumn("key", key)
 
 
 def slots() -> Column:
