@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,16 +13,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from chalkline.llm.corpus import whole_text
-from chalkline.llm.texts import chunk_ranges, split_words
+from chalkline.llm.texts import bounds, chunk_ranges, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _CHUNK_BYTES = 6 * 2**20
-_REMEMBERED_BYTES = 64 * 2**20
-_WORDS_PER_CALL = 500
+_REMEMBERED_BYTES = 48 * 2**20
+_WORDS_PER_CALL = 200
+_LATIN_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = f"^({_LATIN_LETTERS})([.,;:!?#$%&*]*)$"
 _IDS = pa.list_(pa.uint32())
 
 
@@ -44,55 +46,75 @@ class Vocabulary:
 class Encoder:
     """Encodes the texts of one task, without special tokens, padding or truncation.
 
-    A tokenizer that drops white space encodes each word on its own. Words recur, so such a one is
-    asked once per distinct word, and the answers are remembered up to a fixed number of bytes.
+    Some tokenizers ignore case and white space, keep punctuation apart, and mark the last token of
+    a word. Words recur, so such a one is asked once per distinct word. Any other gets whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        apart = self._ids("a.") + self._ids("b")
-        self._by_word = self._ids("a. b") == apart == self._ids(" a.\t\n\v\f\r  b ")
+        self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary.definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        apart = [token for piece in ("ab", ".!", "cé", ",") for token in self._ids(piece)]
+        self._by_word = bool(mark) and self._ids(" Ab.!\t\n\v\f\r  Cé, ") == apart
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         if self._by_word:
-            # No word holds a line break, so it can part the words that are encoded in one call.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._forget()
+            last = [i for token, i in tokenizer.get_vocab().items() if token.endswith(mark)]
+            self._ends_word[last] = True
+        self._words, self._pieces = _Memory(), _Memory()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one range of texts after another: the range, all its ids, and how many each has."""
         for chunk in chunk_ranges(texts, _CHUNK_BYTES):
             if self._by_word:
-                words, owner = split_words(texts[chunk])
-                ids = self._look_up(words)
+                ids = self._words.ids_of(texts[chunk], self._encode_words)
             else:
-                ids = pa.array(map(self._ids, texts[chunk].to_pylist()), _IDS)
-                owner = np.arange(len(ids))
-            counts = np.bincount(owner, ids.value_lengths().to_numpy(), chunk.stop - chunk.start)
-            yield chunk, ids.flatten().to_numpy(), counts.astype(np.int64)
+                ids = self._encode_each(texts[chunk])
+            yield chunk, ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        n_known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words.cast(pa.string())]))
-        self._words = coded.dictionary
-        calls = range(n_known, len(self._words), _WORDS_PER_CALL)
-        learned = [self._encode_words(self._words[i : i + _WORDS_PER_CALL]) for i in calls]
-        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
-        return self._word_ids.take(coded.indices[n_known:])
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), _IDS)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids = np.array(self._ids("\n".join(["", *words.to_pylist(), ""])), np.uint32)
-        is_break = ids == self._tokenizer.token_to_id("\n")
-        offsets = np.flatnonzero(is_break) - np.arange(len(words) + 1)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_break])
+        """``Word,`` and ``word`` share the piece ``word``, which leaves far fewer to encode."""
+        parted = pc.ascii_lower(pc.replace_substring_regex(words, _PLAIN_WORD, r"\1 \2"))
+        pieces = pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+        return self._pieces.ids_of(pieces, self._encode_pieces)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Runs of letters go to the tokenizer many at a time, as each has one last token."""
+        lettered = pc.match_substring_regex(pieces, f"^{_LATIN_LETTERS}$")
+        runs, ids = pieces.filter(lettered).to_pylist(), []
+        for first in range(0, len(runs), _WORDS_PER_CALL):
+            ids += self._ids(" ".join(runs[first : first + _WORDS_PER_CALL]))
+        ids = np.array(ids, np.uint32)
+        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1).astype(np.int32)
+        if len(offsets) != len(runs) + 1:
+            return self._encode_each(pieces)
+        others = self._encode_each(pieces.filter(pc.invert(lettered)))
+        both = pa.concat_arrays([others, pa.ListArray.from_arrays(offsets, ids)])
+        return both.take(pc.sort_indices(pc.sort_indices(lettered)))
+
+
+class _Memory:
+    """The ids of the words seen so far. It starts afresh when it outgrows a fixed size."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def ids_of(self, texts: pa.Array, learn: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """For each text the ids of its words in a row; ``learn`` gives those of new words."""
+        n_known = len(self._words) * (self._words.nbytes + self._ids.nbytes <= _REMEMBERED_BYTES)
+        words, owner = split_words(texts.cast(pa.string()))
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words[:n_known], words]))
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids[:n_known], learn(self._words[n_known:])])
+        found = self._ids.take(coded.indices[n_known:])
+        offsets = found.offsets.take(bounds(np.bincount(owner, minlength=len(texts))))
+        return pa.ListArray.from_arrays(offsets, found.values)
 
 
 def token_count(vocabulary: Vocabulary) -> Column:
