@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 
 _FRACTION_BITS = 52
+_SWAP_STEPS = 24
 # A Poisson variable with mean 1 exceeds 17 less often than a double can express.
 _POISSON_CDF = list(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(17)))
 
@@ -39,3 +41,19 @@ def random_poisson(seed: int, *key: Column | str) -> Column:
     """A Poisson count with mean 1: how often a row occurs in one bootstrap resample."""
     fraction = random_fraction(seed, *key)
     return sum((fraction > step).cast("int") for step in _POISSON_CDF)
+
+
+def permuted(index: Column, size: int, seed: int) -> Column:
+    """Where a seeded shuffle of 0 to ``size - 1`` sends ``index``; no two go to the same place.
+
+    Each step pairs all places off at random and swaps a random half of the pairs, so every row
+    finds its own place without a sort (swap-or-not; Hoang, Morris and Rogaway, 2012).
+    """
+    generator = random.Random(seed)
+    keys = F.lit([generator.getrandbits(62) | 2**62 for _ in range(_SWAP_STEPS)])
+
+    def swap_or_not(place: Column, key: Column) -> Column:
+        partner = (key - place) % size
+        return F.when(F.xxhash64(key - F.greatest(place, partner)) < 0, partner).otherwise(place)
+
+    return F.aggregate(keys, index.cast("bigint"), swap_or_not)

@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 
 from chalkline.errors import DataQualityError
 from chalkline.functions.numbers import is_finite, whole_quotient
-from chalkline.functions.randomness import random_bits, random_fraction, random_index
+from chalkline.functions.randomness import permuted, random_bits, random_fraction, random_index
 from chalkline.operators.aggregates import top_rows
-from chalkline.operators.ordering import number_rows, running_total, shuffle_rows
-from chalkline.runtime import broadcast_if_small
+from chalkline.operators.ordering import number_rows, running_total
+from chalkline.runtime import broadcast_if_small, computed_once, task_count
 
 # Fractional weights are turned into about this many lottery tickets in all.
 _TICKETS = 2**52
@@ -64,7 +64,7 @@ def draw_weighted(
         total = candidates.agg(F.sum(tickets)).first()[0]
     n = n if size else 0
     draws = _draw_tickets(candidates.sparkSession, n, total, seed)
-    return _ticket_owners(candidates, key, tickets, draws, n, _range_width(total, size, n))
+    return _ticket_owners(candidates, key, tickets, draws, n, size, total)
 
 
 def draw_counted_units(
@@ -73,13 +73,15 @@ def draw_counted_units(
     """Up to ``n`` of the units that the rows count, uniformly, distinct and in random order.
 
     This is like expanding the counts, shuffling, and keeping the first ``n`` rows, but its cost
-    depends on ``n`` and not on the number of units. Another ``n`` may give other units.
+    depends on ``n`` and not on the number of units. A smaller sample is a prefix of a larger.
     """
     counts, size, total = _drawable(counts, count)
     n = min(n, total)
-    draws = _distinct_tickets(counts.sparkSession, n, total, seed)
+    positions = counts.sparkSession.range(0, n, 1, task_count(counts.sparkSession, n))
+    ticket = permuted(F.col("sample_id"), max(int(total), 1), seed)
+    draws = computed_once(positions.toDF("sample_id"), _ticket=ticket)
     tickets = F.col(count).cast("bigint")
-    return _ticket_owners(counts, key, tickets, draws, n, _range_width(total, size, n))
+    return _ticket_owners(counts, key, tickets, draws, n, size, total)
 
 
 def draw(
@@ -120,42 +122,34 @@ def _draw_tickets(spark: SparkSession, n: int, total: int, seed: int) -> DataFra
     return draws.withColumn("_ticket", random_index(max(total, 1), seed, "sample_id"))
 
 
-def _distinct_tickets(spark: SparkSession, n: int, total: int, seed: int) -> DataFrame:
-    """Draw and skip the repeats; where repeats would be common, shuffle all tickets instead."""
-    attempts = n + n // 4
-    while 2 * attempts < total:
-        draws = _draw_tickets(spark, attempts, total, seed)
-        firsts = draws.groupBy("_ticket").agg(F.min("sample_id").alias("_attempt"))
-        numbered = number_rows(firsts, ["_attempt"], "sample_id")
-        if numbered.count() >= n:
-            return numbered.where(F.col("sample_id") < n).drop("_attempt")
-        attempts *= 2
-    return shuffle_rows(spark.range(total).toDF("_ticket"), ["_ticket"], seed, "sample_id", n)
-
-
-def _range_width(total: int, n_owners: int, n_draws: int) -> int:
-    return total // max(1, min(n_owners, n_draws, _MAX_TICKET_RANGES)) + 1
-
-
 def _ticket_owners(
-    owners: DataFrame, key: Sequence[str], tickets: Column, draws: DataFrame, n: int, width: int
+    owners: DataFrame,
+    key: Sequence[str],
+    tickets: Column,
+    draws: DataFrame,
+    n: int,
+    n_owners: int,
+    total: int,
 ) -> DataFrame:
     """Give each row a run of so many ``tickets``, and find the owner of each of the ``n`` draws.
 
     The two meet in an equi-join on ranges of tickets. Draws fall evenly on the ranges, so the join
     stays linear in owners plus draws however uneven the runs are.
     """
+    n_ranges = max(1, min(n_owners, n, _MAX_TICKET_RANGES))
+    width = total // n_ranges + 1
     first, ticket = F.col("before"), F.col("_ticket")
     last = first + F.col("_tickets") - 1
     ranges = F.sequence(whole_quotient(first, width), whole_quotient(last, width))
     placed = draws.withColumn("_range", whole_quotient(ticket, width))
-    return (
-        running_total(owners.withColumn("_tickets", tickets), [], key, "_tickets")
-        .withColumn("_range", F.explode(ranges))
-        .join(broadcast_if_small(placed, n), "_range")
-        .where(ticket.between(first, last))
-        .select("sample_id", *owners.columns)
-    )
+    runs = running_total(owners.withColumn("_tickets", tickets), [], key, "_tickets")
+    runs = runs.withColumn("_range", F.explode(ranges))
+    if n <= n_owners + n_ranges:
+        placed = broadcast_if_small(placed, n)
+    else:
+        runs = broadcast_if_small(runs, n_owners + n_ranges)
+    met = runs.join(placed, "_range").where(ticket.between(first, last))
+    return met.select("sample_id", *owners.columns)
 
 
 def _drawable(candidates: DataFrame, weight: str) -> tuple[DataFrame, int, float]:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.runtime import SHUFFLE_PARTITIONS
+from chalkline.operators.reshape import union_all
+from chalkline.runtime import SHUFFLE_PARTITIONS, materialize
 
 MAX_EDITS = 2
 # Up to this length names meet on their deletions, whose number grows with the square of the length.
 _SHORT = 48
+# A part that more names than this have in common says too little to pair them by.
+_CROWD = 16
 
 
 def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -17,37 +20,53 @@ def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Two such names become equal when up to two characters are deleted from each, so short names are
     joined on those deletions, which unrelated names hardly ever share. A long name is cut in three
-    instead: two edits leave one part whole, at most two places from where it was. Neither way
-    misses a pair, and the edit distance is then computed on the whole names.
+    instead: two edits leave one part whole, at most two places from where it was. Where many names
+    share a part, it is cut out of them all and the search goes on among their rests. No step misses
+    a pair, and the edit distance is then computed on the whole names.
     """
     (a,), (b,) = left.columns, right.columns
-    short = _deletions(left.where(F.length(a) <= _SHORT)).join(
-        _deletions(right.where(F.length(b) <= _SHORT + MAX_EDITS)), "_key"
-    )
-    long = _parts(left.where(F.length(a) > _SHORT), 0).join(
-        _parts(right.where(F.length(b) > _SHORT - MAX_EDITS), MAX_EDITS), "_key"
-    )
-    pairs = short.unionByName(long).select(a, b, F.levenshtein(a, b, MAX_EDITS).alias("distance"))
+    pairs = candidate_pairs(left, right).withColumn("distance", F.levenshtein(a, b, MAX_EDITS))
     return pairs.where(F.col("distance") >= 0).distinct()
 
 
+def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs that :func:`similar_names` compares, some of them more than once."""
+    (a,), (b,) = left.columns, right.columns
+    length, nothing = F.length("_rest"), F.lit(0).cast("bigint")
+    lefts = [left.withColumns({"_rest": F.col(a), "_shared": nothing})]
+    rights = [right.withColumns({"_rest": F.col(b), "_shared": nothing})]
+    pairs = []
+    while True:
+        ours = _parts(lefts[-1].where(length > _SHORT), 0)
+        theirs = _parts(rights[-1].where(length > _SHORT - MAX_EDITS), MAX_EDITS)
+        crowded = materialize(ours.groupBy("_key").count().where(F.col("count") > _CROWD))
+        pairs.append(ours.join(crowded, "_key", "left_anti").join(theirs, "_key").select(a, b))
+        if crowded.isEmpty():
+            break
+        for side, parts in (lefts, ours), (rights, theirs):
+            rests = parts.join(crowded, "_key", "left_semi").select(*parts.columns)
+            side.append(materialize(rests.withColumnRenamed("_key", "_shared")))
+    short = _deletions(union_all(*lefts).where(length <= _SHORT)).join(
+        _deletions(union_all(*rights).where(length <= _SHORT + MAX_EDITS)), "_key"
+    )
+    return union_all(short.select(a, b), *pairs)
+
+
 def _deletions(names: DataFrame) -> DataFrame:
     """Key each name by what is left after every choice of up to two deletions, left to right."""
-    (name,) = names.columns
     rest, at = F.col("_rest"), F.col("_at")
     # A fixed number of tasks keeps Spark from merging them just before the rows multiply.
     tasks = int(names.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    variants = names.repartition(tasks).withColumns({"_rest": F.col(name), "_at": F.lit(1)})
+    variants = names.repartition(tasks).withColumn("_at", F.lit(1))
     for _ in range(MAX_EDITS):
         # The last position lies behind the text, and so deletes nothing.
         variants = variants.withColumn("_at", F.explode(F.sequence(at, F.length(rest) + 1)))
         variants = variants.withColumn("_rest", F.overlay(rest, F.lit(""), at, 1))
-    return variants.select(name, F.xxhash64(rest).alias("_key")).distinct()
+    return variants.select(names.columns[0], F.xxhash64("_shared", rest).alias("_key")).distinct()
 
 
 def _parts(names: DataFrame, play: int) -> DataFrame:
     """Key each name by its thirds, for every length and shift within ``play`` of its own."""
-    (name,) = names.columns
     n_parts = MAX_EDITS + 1
     around = F.sequence(F.lit(-play), F.lit(play))
     cuts = (
@@ -55,7 +74,8 @@ def _parts(names: DataFrame, play: int) -> DataFrame:
         .withColumn("_shift", F.explode(around))
         .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
     )
-    size = ((F.length(name) + F.col("_longer")) / n_parts).cast("int")
+    size = ((F.length("_rest") + F.col("_longer")) / n_parts).cast("int")
     start = F.col("_part") * size + F.col("_shift")
-    key = F.xxhash64("_part", F.substring(name, start + 1, size))
-    return cuts.where(start >= 0).select(name, key.alias("_key")).distinct()
+    key = F.xxhash64("_shared", "_part", F.substring("_rest", start + 1, size)).alias("_key")
+    rest = F.overlay("_rest", F.lit(""), start + 1, size).alias("_rest")
+    return cuts.where(start >= 0).select(names.columns[0], rest, key).distinct()

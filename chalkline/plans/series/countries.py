@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.text import extract_pattern, folded
 from chalkline.jobs import job
-from chalkline.operators.joins import enrich, look_up
+from chalkline.operators.joins import enrich, keep_matching, look_up
 from chalkline.operators.reshape import union_all
 from chalkline.operators.spelling import similar_names
 from chalkline.runtime import materialize
@@ -56,44 +56,79 @@ def title_country_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mentions_elsewhere(titles: DataFrame, certain: DataFrame) -> DataFrame:
     """Per title, the best run of words that is a known name or stands in a known wording."""
-    names = certain.select("mention").distinct()
-    most_words = names.agg(F.max(F.array_size(F.split("mention", " ")))).first()[0] or 1
-    spans = _word_runs(titles, most_words)
-    by_name = materialize(look_up(spans, names, "mention"))
+    titles = titles.select("id", F.split("text", " ").alias("words"))
+    by_name = materialize(_runs_by_name(titles, certain.select("mention").distinct()))
+    named = _spelled_out(_best_per_title(by_name, F.col("n_words"), F.col("start")), titles)
     wordings = (
-        union_all(_best_per_title(by_name, F.col("n_words"), F.col("start")), certain)
+        union_all(named, certain)
         .groupBy("wording")
         .agg(F.count_distinct("mention").alias("support"))
         .where((F.col("support") >= _MIN_COUNTRIES_PER_WORDING) & (F.col("wording") != "*"))
     )
     evidence = (
-        union_all(by_name.withColumn("known", F.lit(True)), look_up(spans, wordings, "wording"))
-        .groupBy(*spans.columns)
+        union_all(by_name.withColumn("known", F.lit(True)), _runs_by_wording(titles, wordings))
+        .groupBy("id", "start", "n_words")
         .agg(F.max("support").alias("support"), F.max("known").alias("known"))
         .withColumn("found_by", F.when(F.col("known"), "name").otherwise("wording"))
     )
     ranking = [F.col(name) for name in ("support", "known", "n_words", "start")]
-    return _best_per_title(evidence, *ranking).select("id", "mention", "wording", "found_by")
-
-
-def _word_runs(titles: DataFrame, most_words: int) -> DataFrame:
-    """Every run of up to so many words, and the title's ``wording`` with a star in its place."""
-    words, start, n_words = F.col("words"), F.col("start"), F.col("n_words")
-    size = F.array_size(words)
-    before, after = F.slice(words, 1, start - 1), F.slice(words, start + n_words, size)
-    return (
-        titles.select("id", F.split("text", " ").alias("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size)))
-        .withColumn("n_words", F.explode(F.sequence(F.lit(1), F.least(F.lit(most_words), size))))
-        .where(start + n_words <= size + 1)
-        .select(
-            "id",
-            start,
-            n_words,
-            F.array_join(F.slice(words, start, n_words), " ").alias("mention"),
-            F.concat_ws(" ", before, F.lit("*"), after).alias("wording"),
-        )
-    )
+    best = _spelled_out(_best_per_title(evidence, *ranking), titles)
+    return best.select("id", "mention", "wording", "found_by")
+
+
+def _runs_by_name(titles: DataFrame, names: DataFrame) -> DataFrame:
+    """The runs that are a name. From each word, only the lengths of names with it are tried."""
+    parts = F.split("mention", " ")
+    openings = names.select(parts[0].alias("word"), F.array_size(parts).alias("n_words")).distinct()
+    tries = look_up(_single_words(titles), openings, "word", hot_keys=True)
+    tries = tries.groupBy("id").agg(F.collect_list(F.struct("start", "n_words")).alias("runs"))
+    runs = look_up(tries, titles, "id").select("id", "words", F.inline("runs"))
+    runs = runs.select("id", "start", "n_words", _mention().alias("mention"))
+    return keep_matching(runs, names, "mention", hot_keys=True).drop("mention")
+
+
+def _runs_by_wording(titles: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The runs that a wording surrounds, found by the hashes of all words before and after them."""
+
+    def chain(words: Column) -> Column:
+        hashes = F.transform(words, lambda word, index: F.xxhash64(index + 1, word))
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+
+    def running_chain(place: str) -> Column:
+        earlier = Window.partitionBy("id").orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.bit_xor(F.xxhash64(place, "word")).over(earlier))
+
+    words = F.split("wording", " ")
+    star = F.array_position(words, "*").cast("int")
+    before, after = F.slice(words, 1, star - 1), F.slice(words, star + 1, F.array_size(words))
+    sides = {"before": chain(before), "after": chain(F.reverse(after))}
+    wordings = materialize(wordings.withColumns(sides).drop("wording"))
+    sides = {"before": running_chain("start"), "after": running_chain("from_end")}
+    cuts = _single_words(titles).withColumns(sides)
+    firsts = keep_matching(cuts.select("id", "start", "before"), wordings, "before", hot_keys=True)
+    lasts = cuts.select("id", F.col("start").alias("last"), "after")
+    runs = firsts.join(keep_matching(lasts, wordings, "after", hot_keys=True), "id")
+    runs = runs.withColumn("n_words", F.col("last") - F.col("start") + 1).where("n_words > 0")
+    return look_up(runs, wordings, "before", "after").select("id", "start", "n_words", "support")
+
+
+def _single_words(titles: DataFrame) -> DataFrame:
+    """Each ``word`` with its place, counted from 1 at the ``start`` and ``from_end``."""
+    words = titles.select("id", F.array_size("words").alias("size"), "words")
+    words = words.select("id", "size", F.posexplode("words").alias("at", "word"))
+    return words.withColumns({"start": F.col("at") + 1, "from_end": F.col("size") - F.col("at")})
+
+
+def _mention() -> Column:
+    return F.array_join(F.slice("words", F.col("start"), F.col("n_words")), " ")
+
+
+def _spelled_out(runs: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add to one run per title its ``mention``, and the ``wording`` with a star in its place."""
+    words, start = F.col("words"), F.col("start")
+    after = F.slice(words, start + F.col("n_words"), F.array_size(words))
+    wording = F.concat_ws(" ", F.slice(words, 1, start - 1), F.lit("*"), after)
+    return look_up(runs, titles, "id").withColumns({"mention": _mention(), "wording": wording})
 
 
 def _best_per_title(spans: DataFrame, *ranking: Column) -> DataFrame:
