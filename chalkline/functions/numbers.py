@@ -17,6 +17,12 @@ def plain_integer(text: Column) -> Column:
     return F.when(matches_whole(text, r"-?\d+"), text.try_cast("bigint"))
 
 
+def whole_number(value: Column) -> Column:
+    """A number or text without a fraction, such as ``7`` or ``7.0``, as ``bigint``."""
+    exact = value.try_cast("decimal(38,18)")
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
 def plain_number(text: Column) -> Column:
     """An optional minus, digits, and optionally a point and more digits, as ``double``."""
     return F.when(matches_whole(text, r"-?\d+(?:\.\d+)?"), text.try_cast("double"))

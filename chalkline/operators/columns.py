@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from chalkline.errors import SchemaError
 from chalkline.functions.guards import or_raise
+from chalkline.functions.numbers import whole_number
 from chalkline.functions.text import named
 
 
@@ -80,9 +81,7 @@ def cast_nullable_int(rows: DataFrame, *names: str) -> DataFrame:
 
     def cast(name: str) -> Column:
         raw = _nan_as_null(rows, name)
-        exact = raw.try_cast("decimal(38,18)")
-        whole = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
-        return or_raise(raw, whole, f"a whole number in {name}")
+        return or_raise(raw, whole_number(raw), f"a whole number in {name}")
 
     return require_columns(rows, names).withColumns({name: cast(name) for name in names})
 

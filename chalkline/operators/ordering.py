@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.functions.numbers import whole_quotient
 from chalkline.functions.randomness import random_fraction
 from chalkline.operators.joins import look_up
 from chalkline.runtime import BROADCAST_ROW_LIMIT, SHUFFLE_PARTITIONS, materialize, task_count
@@ -71,11 +72,11 @@ def shuffle_rows(
     return numbered if limit is None else numbered.where(F.col(name) < limit)
 
 
-def arrange_shuffled(rows: DataFrame, key: Sequence[str], seed: int, n_rows: int) -> DataFrame:
-    """Lay ``n_rows`` rows out in the order of :func:`shuffle_rows`, ready to be written so."""
+def arrange_numbered(rows: DataFrame, position: str, n_rows: int) -> DataFrame:
+    """Lay rows numbered from 0 to ``n_rows - 1`` out in that order, ready to be written so."""
     tasks = task_count(rows.sparkSession, n_rows)
-    lot = random_fraction(seed, *key)
-    return rows.repartitionById(tasks, (lot * tasks).cast("int")).sortWithinPartitions(lot, *key)
+    task = whole_quotient(F.col(position), n_rows // tasks + 1).cast("int")
+    return rows.repartitionById(tasks, task).sortWithinPartitions(position)
 
 
 def running_total(

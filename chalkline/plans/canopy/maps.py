@@ -35,7 +35,7 @@ def canopy_maps(
     small however large the county. Places without data stay transparent. Returns the pictures'
     sizes, and the ``scale`` in cells along one pixel's side.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "canopy_maps")
     tiles = current_tiles(spark, data_dir)
     frames = measured(_frames(tiles, pixels))
     blocks = block_means(look_up(tiles, frames, "county", hot_keys=True), F.col("scale"))

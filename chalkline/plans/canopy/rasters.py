@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import whole_quotient
 from chalkline.jobs import job
-from chalkline.operators.aggregates import latest_rows
+from chalkline.operators.joins import look_up
+from chalkline.runtime import measured, spread
 from chalkline.sources.inputs import read_input
 
 # A tile is this many cells on a side, stored row by row.
@@ -17,9 +18,13 @@ MIN_COVER, MAX_COVER = 0, 100
 
 
 def current_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last delivery of every tile."""
+    """The last delivery of every tile. Only the keys are shuffled to find the superseded ones."""
     tiles = read_input(spark, data_dir, "canopy_tiles")
-    return latest_rows(tiles, ["county", "tile_row", "tile_col"], ["tile_id"])
+    keys = tiles.select(F.struct("county", "tile_row", "tile_col").alias("place"), "tile_id")
+    repeated = keys.groupBy("place").agg(F.max("tile_id").alias("last"), F.count("*").alias("n"))
+    rivals = look_up(keys, repeated.where(F.col("n") > 1), "place", hot_keys=True)
+    superseded = rivals.where(F.col("tile_id") < F.col("last")).select("tile_id")
+    return spread(tiles).join(measured(superseded), "tile_id", "left_anti")
 
 
 def _cells_with_data(tiles: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def fatality_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     estimates = pa.array(fit.coefficients if converged else [None] * len(terms), pa.float64())
     coefficients = spark.createDataFrame(pa.table({"term": terms, "estimate": estimates}))
     outcome = {"converged": F.lit(converged), "n_steps": F.lit(fit.n_steps)}
-    Output(spark, out_dir).report("coefficients", coefficients.withColumns(outcome))
+    out = Output(spark, out_dir, "fatality_model")
+    out.report("coefficients", coefficients.withColumns(outcome))
 
     expected = F.col("cases") * fit.probability()
     return counties.select(*PLACE, "cases", "deaths", expected.alias("expected_deaths"))

@@ -51,7 +51,8 @@ def broken_rules(daily: DataFrame) -> DataFrame:
 def county_daily_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every rule that each raw daily report breaks, and quarantine those reports."""
     offences = broken_rules(read_input(spark, data_dir, "county_daily"))
-    return Output(spark, out_dir).report("quarantine", offences).read().select("row_id", "rule")
+    out = Output(spark, out_dir, "county_daily_audit")
+    return out.report("quarantine", offences).read().select("row_id", "rule")
 
 
 @job

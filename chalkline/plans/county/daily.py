@@ -35,8 +35,8 @@ def county_daily_latest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the raw daily reports into a table with the last report of each county and day."""
-    daily = read_input(spark, data_dir, "county_daily")
-    return load_daily_table(daily, Output(spark, out_dir)).read()
+    out = Output(spark, out_dir, "county_daily_latest")
+    return load_daily_table(read_input(spark, data_dir, "county_daily", out), out).read()
 
 
 @job
@@ -48,7 +48,7 @@ def county_daily_upsert(
     Only dates with a real change are rewritten, and the table switches to them in one step. Returns
     the merged table; ``action`` says whether this run inserted, updated or left each row.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "county_daily_upsert")
     table = daily_table(out)
     if not table.exists():
         table = load_daily_table(read_input(spark, data_dir, "county_daily"), out)

@@ -81,8 +81,8 @@ def build_dataset(daily: DataFrame, masks: DataFrame, out: Output | None = None)
 
 def load_dataset(spark: SparkSession, data_dir: str, out: Output | None = None) -> DataFrame:
     """:func:`build_dataset` on the inputs of a data folder."""
-    daily = read_input(spark, data_dir, "county_daily")
-    return build_dataset(daily, read_input(spark, data_dir, "mask_survey"), out)
+    daily = read_input(spark, data_dir, "county_daily", out)
+    return build_dataset(daily, read_input(spark, data_dir, "mask_survey", out), out)
 
 
 def merge_rollups(stored: DataFrame, newer: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def county_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Cases, deaths and the date are separate maxima, and the code is that of the first report.
     Reports with an unreadable date or code are quarantined.
     """
-    return roll_up(read_input(spark, data_dir, "county_daily"), Output(spark, out_dir))
+    out = Output(spark, out_dir, "county_rollup")
+    return roll_up(read_input(spark, data_dir, "county_daily", out), out)
 
 
 @job
@@ -111,7 +112,8 @@ def county_survey_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build the county dataset: each county's peak cases and deaths, and its mask use if known."""
-    return load_dataset(spark, data_dir, Output(spark, out_dir))
+    out = Output(spark, out_dir, "county_survey_dataset")
+    return load_dataset(spark, data_dir, out)
 
 
 def refreshed_dataset(downloads: DataFrame, out: Output) -> DataFrame:
@@ -131,7 +133,8 @@ def county_dataset_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the county dataset from fresh downloads alone, by way of the raw zone."""
-    return refreshed_dataset(read_input(spark, data_dir, "csv_downloads"), Output(spark, out_dir))
+    out = Output(spark, out_dir, "county_dataset_refresh")
+    return refreshed_dataset(read_input(spark, data_dir, "csv_downloads"), out)
 
 
 @job
@@ -143,10 +146,10 @@ def county_rollup_incremental(
     The history is read only to start the table. Maxima absorb repeats, so applying a file twice
     changes no value. ``changed`` marks the counties that this run added or raised.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "county_rollup_incremental")
     table = out.table("county_rollup")
     if not table.exists():
-        table.replace(roll_up(read_input(spark, data_dir, "county_daily"), out))
+        table.replace(roll_up(read_input(spark, data_dir, "county_daily", out), out))
     files = materialize(read_downloads(spark, data_dir, "county_counts"))
     report_failed_downloads(files, out)
     newer = roll_up(downloaded_reports(files), out, "quarantined_records")

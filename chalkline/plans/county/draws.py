@@ -39,7 +39,8 @@ def draw_weighted(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Draw eligible states with replacement, in proportion to their cases."""
-    states = _weighted_states(spark, data_dir, Output(spark, out_dir))
+    out = Output(spark, out_dir, "draw_weighted")
+    states = _weighted_states(spark, data_dir, out)
     return sampling.draw_weighted(states, ["state"], n, seed, "weight")
 
 
@@ -52,7 +53,8 @@ def draw_weighted_distinct(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Draw distinct eligible states, favouring those with more cases; a quarter by default."""
-    states = _weighted_states(spark, data_dir, Output(spark, out_dir))
+    out = Output(spark, out_dir, "draw_weighted_distinct")
+    states = _weighted_states(spark, data_dir, out)
     n = math.ceil(states.count() / 4) if n is None else n
     return sampling.draw_without_replacement(states, ["state"], n, seed, "weight")
 

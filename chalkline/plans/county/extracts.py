@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.errors import DataQualityError, OutputError
+from chalkline.errors import DataQualityError
 from chalkline.functions.randomness import DEFAULT_SEED
 from chalkline.jobs import job
-from chalkline.operators.aggregates import empty_columns, group_eligibility
-from chalkline.operators.ordering import number_rows
-from chalkline.operators.sampling import draw, fan_out
+from chalkline.operators.aggregates import empty_columns, group_eligibility, latest_rows
+from chalkline.operators.columns import normalize_names, require_columns
+from chalkline.operators.joins import enrich
+from chalkline.operators.sampling import draw
 from chalkline.plans import CLASS_SIZE
 from chalkline.plans.county.dataset import (
     ANSWERS,
@@ -19,13 +20,16 @@ from chalkline.plans.county.dataset import (
     load_dataset,
     refreshed_dataset,
 )
+from chalkline.plans.downloads.loading import college_files_union
 from chalkline.runtime import materialize
 from chalkline.sinks.handouts import ExtractFiles
 from chalkline.sinks.output import Output
+from chalkline.sources.csv_files import read_csv
 from chalkline.sources.inputs import read_input
 
 # A state needs this many counties to give a student enough to analyse.
 MIN_COUNTIES = 15
+_RECEIPT = "seed bigint, state string, written_in int"
 
 
 def state_counts(dataset: DataFrame) -> DataFrame:
@@ -37,28 +41,31 @@ def state_counts(dataset: DataFrame) -> DataFrame:
 
 def county_files(out: Output, workbooks: bool = True) -> ExtractFiles:
     """How the students' county files are named and laid out."""
-    return ExtractFiles(out, "county", DATASET_COLUMNS, order_by=["county"], workbooks=workbooks)
+    return ExtractFiles(out, "county", "state", DATASET_COLUMNS, ["county"], workbooks)
 
 
 def draw_states(
-    dataset: DataFrame,
+    eligible: DataFrame,
     out: Output,
     n: int,
     seed: int,
     replace: bool = True,
     weight: str | None = None,
 ) -> DataFrame:
-    """Draw an eligible ``state`` per ``sample_id``; raise if any would have an all-null share."""
-    eligible = materialize(state_counts(dataset).where("eligible"))
+    """Draw one of the eligible states per ``sample_id``, for an export to ``out``.
+
+    Raises if a drawn state has an all-null share, or if the folder holds another draw.
+    """
     draws = materialize(draw(eligible, ["state"], n, seed, replace, weight))
-    if weight is not None and n > 0 and draws.isEmpty():
+    if weight is not None and eligible.where(F.col(weight) > 0).isEmpty():
         raise DataQualityError(f"no eligible state has a positive {weight}")
     gaps = empty_columns(draws, SHARES).select("sample_id", "state", "column_name")
     if out.report_rare("empty_columns", gaps):
         raise DataQualityError(
             f"drawn states lack a share entirely, so nothing is written; see {out.root}"
         )
-    return draws.select(F.col("sample_id").cast("int"), "state")
+    county_files(out).claim(n, seed=seed, replace=replace, weight=weight)
+    return draws.withColumn("sample_id", F.col("sample_id").cast("int"))
 
 
 def export_states(
@@ -70,45 +77,68 @@ def export_states(
     weight: str | None = None,
 ) -> DataFrame:
     """Draw ``n`` states, write a CSV and a workbook for each draw, and read the CSV files back."""
-    draws = draw_states(dataset, out, n, seed, replace, weight)
     files = county_files(out)
-    return files.read(files.write(fan_out(dataset, draws, ["state"], n)), dataset.schema)
+    files.write(dataset, draw_states(_eligible(dataset), out, n, seed, replace, weight))
+    return files.read(range(n), dataset.schema)
 
 
-def continue_export(
+def export_by_weights(
     dataset: DataFrame,
     out: Output,
-    n: int,
-    seed: int,
-    stop_after: int | None = None,
-    step: int = 1000,
+    weights: DataFrame | None = None,
+    n: int | None = None,
+    fraction: float | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Export states drawn by a table of ``state`` and ``weight``, or else evenly; list the draws.
+
+    Give either ``n`` or a ``fraction`` of the eligible states, which is rounded half to even. A
+    state whose weight is absent, null or zero is never drawn. A state that is listed twice, and a
+    negative or infinite weight of an eligible one, refuse the export.
+    """
+    if (n is None) == (fraction is None):
+        raise ValueError("give either n or fraction")
+    eligible = _eligible(dataset)
+    if weights is None:
+        eligible = eligible.withColumn("weight", F.lit(1.0))
+    else:
+        require_columns(weights, ["state", "weight"], "the table of weights")
+        weights = weights.select(F.lower("state").alias("state"), F.col("weight").cast("double"))
+        weights = materialize(weights.dropna(subset="state"))
+        if twice := weights.groupBy("state").count().where(F.col("count") > 1).first():
+            raise DataQualityError(f"the weights list {twice.state!r} more than once")
+        eligible = materialize(enrich(eligible, weights, "state"))
+    n = round(fraction * eligible.count()) if n is None else n
+
+    draws, files = draw_states(eligible, out, n, seed, weight="weight"), county_files(out)
+    files.write(dataset, draws)
+    stored = _sizes(files.read(range(n), dataset.schema)).join(draws, ["sample_id", "state"])
+    return stored.select("sample_id", "state", "weight", "n_rows")
+
+
+def continue_export(
+    dataset: DataFrame, out: Output, n: int, seed: int, stop_after: int | None = None
 ) -> DataFrame:
     """Write the CSV extracts below ``n`` that are not finished yet, and describe the folder.
 
-    An extract is finished once the table ``finished_extracts`` lists it, which happens after every
-    ``step`` extracts. Files that it does not list are written again, whatever state they are in.
-    ``stop_after`` ends the run early, after that many extracts.
+    The task that completes an extract leaves a receipt with its seed, state and run. So neither a
+    file that fails nor a job that is killed loses any other. A file without a receipt is written
+    again, whatever state it is in. ``stop_after`` ends the run early, after that many extracts.
     """
-    ledger = out.table("finished_extracts")
-    if ledger.note.get("seed", seed) != seed:
-        raise OutputError(f"the extracts in {out.root} were drawn with seed {ledger.note['seed']}")
-    run = ledger.note.get("run", 0) + 1
     files = county_files(out, workbooks=False)
+    draws = draw_states(_eligible(dataset), out, n, seed)
+    finished = files.receipts(_RECEIPT)
+    run = finished.agg(F.zeroifnull(F.max("written_in"))).first()[0] + 1
+    pending = draws.join(finished, "sample_id", "left_anti")
+    if stop_after is not None:
+        pending = pending.orderBy("sample_id").limit(stop_after)
+    receipt = F.struct(F.lit(seed).alias("seed"), "state", F.lit(run).alias("written_in"))
+    files.write(dataset, pending, receipt=receipt)
 
-    pending = draw_states(dataset, out, n, seed)
-    if ledger.exists():
-        pending = pending.join(ledger.read(), "sample_id", "left_anti")
-    pending = number_rows(pending, ["sample_id"])
-    due = pending.count() if stop_after is None else min(pending.count(), stop_after)
-    for start in range(0, max(due, 1), step):
-        draws = pending.where(F.col("position").between(start, min(start + step, due) - 1))
-        written = files.write(fan_out(dataset, draws, ["state"], step))
-        ledger.append(written.withColumn("written_in", F.lit(run)), seed=seed, run=run)
-
-    finished = ledger.read()
-    sizes = files.read(finished, dataset.schema).groupBy("sample_id", "state")
-    runs = finished.select("sample_id", "written_in").distinct()
-    return sizes.agg(F.count("*").alias("n_rows")).join(runs, "sample_id")
+    # There are at most ``n`` receipts.
+    runs = files.receipts(_RECEIPT).select("sample_id", "written_in").toArrow()
+    sizes = _sizes(files.read(runs["sample_id"].to_pylist(), dataset.schema))
+    return sizes.join(out.spark.createDataFrame(runs), "sample_id")
 
 
 @job
@@ -149,7 +179,7 @@ def state_extracts(
     from the downloaded files first. Nothing is written if no state is eligible, or if a drawn one
     has a share that is null throughout. Returns the extracts as read back.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "state_extracts")
     if from_downloads:
         dataset = refreshed_dataset(read_input(spark, data_dir, "csv_downloads"), out)
     else:
@@ -166,9 +196,9 @@ def state_workbooks(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Export the states, and return what the students see who open the workbooks instead of CSV."""
-    out = Output(spark, out_dir)
-    exported = state_extracts(spark, data_dir, out.root, n, seed)
-    return county_files(out).read_workbooks(exported.schema).where(F.col("sample_id") < n)
+    out = Output(spark, out_dir, "state_workbooks")
+    exported = export_states(materialize(load_dataset(spark, data_dir, out)), out, n, seed)
+    return county_files(out).read_workbooks(exported.schema)
 
 
 @job
@@ -181,7 +211,7 @@ def state_extracts_continue(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Start or continue a restartable export; run it with a larger ``n`` for late students."""
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "state_extracts_continue")
     dataset = materialize(load_dataset(spark, data_dir, out))
     return continue_export(dataset, out, n, seed, stop_after)
 
@@ -199,8 +229,42 @@ def state_extracts_resume(
 
     The extracts equal those of one uninterrupted run. ``written_in`` is the run that wrote each.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "state_extracts_resume")
     dataset = materialize(load_dataset(spark, data_dir, out))
     continue_export(dataset, out, n, seed, stop_after=n // 2)
     continue_export(dataset, out, n, seed)
     return continue_export(dataset, out, n + n_late, seed)
+
+
+@job
+def extracts_by_user_weights(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    weights_csv: str | None = None,
+    n: int | None = None,
+    fraction: float = 0.5,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Hand out states in proportion to your own weights, and list each draw with its size.
+
+    ``weights_csv`` has the columns ``state`` and ``weight``. Without it, a state weighs as much as
+    the cases on its last row in the college files. Without ``n``, the number of draws is
+    ``fraction`` of the eligible states.
+    """
+    out = Output(spark, out_dir, "extracts_by_user_weights")
+    if weights_csv is None:
+        colleges = college_files_union(spark, data_dir).withColumnRenamed("cases", "weight")
+        weights = latest_rows(colleges, ["state"], ["file_id", "record_no"])
+    else:
+        weights = normalize_names(read_csv(spark, weights_csv, inferSchema=False))
+    dataset = materialize(load_dataset(spark, data_dir, out))
+    return export_by_weights(dataset, out, weights, n, fraction if n is None else None, seed)
+
+
+def _eligible(dataset: DataFrame) -> DataFrame:
+    return materialize(state_counts(dataset).where("eligible"))
+
+
+def _sizes(extracts: DataFrame) -> DataFrame:
+    return extracts.groupBy("sample_id", "state").agg(F.count("*").alias("n_rows"))

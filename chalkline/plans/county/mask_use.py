@@ -42,7 +42,8 @@ def mask_profile_clusters(
     centres = clustered.groupBy("cluster").agg(
         F.count("*").alias("n_counties"), *[F.avg(answer).alias(answer) for answer in ANSWERS]
     )
-    Output(spark, out_dir).table("centres").replace(centres)
+    out = Output(spark, out_dir, "mask_profile_clusters")
+    out.table("centres").replace(centres)
     return clustered.select("countyfp", "cluster", "distance")
 
 
@@ -53,7 +54,7 @@ def survey_imputation(
     """Estimate for every county the share that always wears a mask, from its state and outbreak.
 
     No prediction uses the county's own shares, even by way of a county with the same code. The
-    report ``held_out_error`` sets their error beside that of the mean of a state's other counties.
+    report ``held_out_error`` sets their error beside that of the mean of a state's other codes.
     """
     columns = [*PLACE, "fips", "cases", "deaths", "masks_always"]
     dataset = materialize(load_dataset(spark, data_dir).select(*columns))
@@ -64,21 +65,26 @@ def survey_imputation(
     share = clamped(F.col("predicted"), F.lit(0.0), F.lit(1.0))
     # Rounding hides the last bits, which depend on the order in which tasks add up their sums.
     predictions = materialize(
-        fitted.select(*PLACE, "masks_always", F.round(share, 9).alias("predicted"))
+        fitted.select(*PLACE, "fips", "masks_always", F.round(share, 9).alias("predicted"))
     )
     labelled = predictions.where(label.isNotNull())
-    Output(spark, out_dir).report("held_out_error", _errors(labelled))
-    return predictions
+    out = Output(spark, out_dir, "survey_imputation")
+    out.report("held_out_error", _errors(labelled))
+    return predictions.drop("fips")
 
 
 def _errors(labelled: DataFrame) -> DataFrame:
     y = F.col("masks_always")
     n_all, sum_all = labelled.agg(F.count(y), F.zeroifnull(F.sum(y))).first()
-    states = labelled.groupBy("state").agg(F.count(y).alias("n"), F.sum(y).alias("sum"))
+    rows = labelled
+    for name, keys in {"state": ["state"], "code": ["fips"], "both": ["state", "fips"]}.items():
+        sums = F.count(y).alias(f"n_{name}"), F.sum(y).alias(f"sum_{name}")
+        rows = look_up(rows, labelled.groupBy(*keys).agg(*sums), *keys, hot_keys=True)
     baseline = F.coalesce(
-        F.try_divide(F.col("sum") - y, F.col("n") - 1), F.try_divide(sum_all - y, F.lit(n_all - 1))
+        F.try_divide(F.col("sum_state") - F.col("sum_both"), F.col("n_state") - F.col("n_both")),
+        F.try_divide(sum_all - F.col("sum_code"), n_all - F.col("n_code")),
     )
-    return look_up(labelled, states, "state", hot_keys=True).agg(
+    return rows.agg(
         F.count("*").alias("n_labelled"),
         F.sqrt(F.avg((F.col("predicted") - y) ** 2)).alias("model_rmse"),
         F.sqrt(F.avg((baseline - y) ** 2)).alias("baseline_rmse"),

@@ -14,7 +14,14 @@ from chalkline.operators.joins import enrich
 from chalkline.operators.ordering import number_rows, sort_rows
 from chalkline.operators.sampling import draw_with_replacement, fan_out
 from chalkline.plans import CLASS_SIZE
-from chalkline.plans.county.dataset import PEAKS, SHARES, load_dataset, mask_shares, roll_up
+from chalkline.plans.county.dataset import (
+    PEAKS,
+    SHARES,
+    build_dataset,
+    load_dataset,
+    mask_shares,
+    roll_up,
+)
 from chalkline.plans.county.extracts import MIN_COUNTIES, state_counts
 from chalkline.plans.county.reports import PLACE, REPORTED, readable_reports, standardize_reports
 from chalkline.runtime import materialize
@@ -99,11 +106,12 @@ def numbered_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counties_of_state(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The extract that a student would get for ``state``; by default for the largest one."""
-    dataset = materialize(load_dataset(spark, data_dir))
+    daily = _daily(spark, data_dir)
     if state is None:
-        largest = F.min_by("state", F.struct(-F.col("n_counties"), "state"))
-        state = state_counts(dataset).agg(largest).first()[0]
-    return dataset.where(F.col("state") == state)
+        sizes = roll_up(daily).groupBy("state").count()
+        state = sizes.agg(F.min_by("state", F.struct(-F.col("count"), "state"))).first()[0]
+    own = daily.where(F.lower("state") == state)
+    return build_dataset(own, read_input(spark, data_dir, "mask_survey"))
 
 
 def drawn_states(

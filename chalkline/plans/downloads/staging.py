@@ -75,4 +75,5 @@ def stage_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None
     An empty or malformed download is reported and stops no other. A file's place follows from its
     source and id, so running again replaces the copies instead of doubling them.
     """
-    return stage(read_input(spark, data_dir, "csv_downloads"), Output(spark, out_dir))
+    out = Output(spark, out_dir, "stage_sources")
+    return stage(read_input(spark, data_dir, "csv_downloads"), out)

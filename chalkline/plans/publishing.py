@@ -68,7 +68,7 @@ def publish_datasets(
     names = list(dict.fromkeys(datasets or DATASETS))
     if unknown := [name for name in names if name not in DATASETS]:
         raise ValueError(f"unknown datasets {unknown}; choose from {list(DATASETS)}")
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "publish_datasets")
     register, registering = out.table("register", partition_by="dataset"), threading.Lock()
     failures = {}
 
@@ -92,7 +92,7 @@ def publish_datasets(
 def _write_dataset(name: str, data_dir: str, out: Output) -> DataFrame:
     """Write the dataset's table, and return its row for the register."""
     dataset = DATASETS[name]
-    rows = dataset.prepare(out.spark, data_dir, out=Output(out.spark, out.path(name)))
+    rows = dataset.prepare(out.spark, data_dir, out=out.of(f"publish_datasets/{name}"))
     stored = out.table(name).replace(rows.drop(*dataset.withheld)).read()
     vintage = None
     if dataset.dated_by is not None:

@@ -115,5 +115,6 @@ def job_category_prediction(
         F.avg((F.col("predicted") == F.col("job_category")).cast("int")).alias("model_accuracy"),
         F.avg((F.col("baseline") == F.col("job_category")).cast("int")).alias("baseline_accuracy"),
     )
-    Output(spark, out_dir).report("accuracy", accuracy)
+    out = Output(spark, out_dir, "job_category_prediction")
+    out.report("accuracy", accuracy)
     return predictions.drop("baseline")

@@ -72,7 +72,8 @@ def salary_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     exports is taken in one step and the newest in another; those already taken change nothing.
     """
     pay = materialize(pay_per_export(load_roster(spark, data_dir)))
-    history = Output(spark, out_dir).table("salary_history", partition_by="valid_to")
+    out = Output(spark, out_dir, "salary_history")
+    history = out.table("salary_history", partition_by="valid_to")
     newest = pay.agg(F.max("export_date")).first()[0]
     extend_history(history, pay.where(F.col("export_date") < newest))
     return extend_history(history, pay).read()

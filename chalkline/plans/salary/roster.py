@@ -55,7 +55,7 @@ def is_paid() -> Column:
 @job
 def roster_standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardize the HR exports into a table by export date; reloading one replaces only that."""
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "roster_standardize")
     rows = with_readable_dates(load_roster(spark, data_dir), out)
     return out.table("roster", partition_by="export_date").replace_partitions(rows).read()
 
@@ -66,6 +66,7 @@ def roster_csv_round_trip(
 ) -> DataFrame:
     """Export the raw roster as CSV and read it back as a spreadsheet would: empty text is null."""
     roster = read_input(spark, data_dir, "salary_roster")
-    folder = Output(spark, out_dir).new_path("salary_roster.csv")
+    out = Output(spark, out_dir, "roster_csv_round_trip")
+    folder = out.new_path("salary_roster.csv")
     write_csv(roster, folder)
     return read_back(spark, folder, roster.schema, keep_empty_text=False)

@@ -27,30 +27,45 @@ def read_sheets(workbooks: DataFrame) -> DataFrame:
 
 def workbook_rows(workbooks: DataFrame, out: Output | None = None) -> DataFrame:
     """The rows of all usable workbooks, standardized like the roster; ``out`` reports the rest."""
-    names = F.array_compact("names")
-    flaws = {
-        "duplicate_column": F.array_size(F.array_distinct(names)) < F.array_size(names),
-        "no_hire_date": ~F.array_contains(names, HIRE_DATE),
-    }
-    serial = serial_date(number_cell(HIRE_DATE), F.col("day_zero"))
 
     def text(name: str) -> Column:
         return F.lower(text_cell(name)).alias(name)
 
-    rows = read_sheets(workbooks).select(
-        "path",
-        "sheet_row",
+    columns = [
         text("institution_name"),
         text("last_name"),
         text("first_name"),
         truncated(number_cell("age")).alias("age"),
-        F.coalesce(serial, parse_date(text_cell(HIRE_DATE))).alias(HIRE_DATE),
+        hire_date_cell().alias(HIRE_DATE),
         text("job_category"),
         number_cell("annual_salary").alias("annual_salary"),
         text("home_department"),
         text("working_title"),
         number_cell("fte").alias("fte"),
         "export_date",
+    ]
+    return usable_rows(workbooks, columns, out).withColumn("hire_year", F.year(HIRE_DATE))
+
+
+def hire_date_cell() -> Column:
+    """The hire date of a sheet's row, from a serial number or from text."""
+    serial = serial_date(number_cell(HIRE_DATE), F.col("day_zero"))
+    return F.coalesce(serial, parse_date(text_cell(HIRE_DATE)))
+
+
+def usable_rows(
+    workbooks: DataFrame, columns: list[Column | str], out: Output | None = None
+) -> DataFrame:
+    """``path``, ``sheet_row``, the given columns and ``raw_hire_date`` of all usable workbooks."""
+    names = F.array_compact("names")
+    flaws = {
+        "duplicate_column": F.array_size(F.array_distinct(names)) < F.array_size(names),
+        "no_hire_date": ~F.array_contains(names, HIRE_DATE),
+    }
+    rows = read_sheets(workbooks).select(
+        "path",
+        "sheet_row",
+        *columns,
         text_cell(HIRE_DATE).alias("raw_hire_date"),
         F.coalesce("problem", first_that_holds(flaws)).alias("reason"),
     )
@@ -58,8 +73,7 @@ def workbook_rows(workbooks: DataFrame, out: Output | None = None) -> DataFrame:
     if out is not None:
         rows = materialize(rows)
         out.report("rejected_workbooks", rows.where(is_header & rejected).select("path", "reason"))
-    data = rows.where(~is_header & ~rejected).drop("reason")
-    return data.withColumn("hire_year", F.year(HIRE_DATE))
+    return rows.where(~is_header & ~rejected).drop("reason")
 
 
 def standardize_workbooks(workbooks: DataFrame, out: Output | None = None) -> DataFrame:
@@ -74,7 +88,7 @@ def salary_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     A workbook is rejected if it is unreadable, has no hire date, or has two headers that mean the
     same. A row whose hire date is unreadable is quarantined. Returns the exported rows.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "salary_export")
     rows = standardize_workbooks(read_input(spark, data_dir, "salary_workbooks"), out)
     numbered = number_rows(rows.drop("export_date"), ["path", "sheet_row"])
     exported = numbered.drop("position")
@@ -104,5 +118,6 @@ def workbook_header_audit(
         )
     )
     rejected = columns.select("path", F.col("problem").alias("reason")).dropna()
-    Output(spark, out_dir).report("rejected_workbooks", rejected)
+    out = Output(spark, out_dir, "workbook_header_audit")
+    out.report("rejected_workbooks", rejected)
     return columns.select("path", "position", "heading.*", "n_filled").dropna(subset="header")

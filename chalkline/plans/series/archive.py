@@ -44,7 +44,8 @@ def observations_current(
 ) -> DataFrame:
     """Reduce the archive of downloads to the current value of every series and date."""
     archive = read_input(spark, data_dir, "series_observations")
-    return current_values(archive, Output(spark, out_dir))
+    out = Output(spark, out_dir, "observations_current")
+    return current_values(archive, out)
 
 
 @job
@@ -76,7 +77,7 @@ def observations_upsert(
     The table is partitioned by year, and only years with a revision or a new value are rewritten.
     Nothing is deleted, so a failed request loses no series.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "observations_upsert")
     table = out.table("observations", partition_by="year")
     key = [*POINT, "year"]
     if not table.exists():

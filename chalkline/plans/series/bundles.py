@@ -92,7 +92,8 @@ def bundled_countries(catalog: DataFrame, frequency: str = "quarterly") -> DataF
 @job
 def series_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match each quarterly GDP series with its country's female and male employment series."""
-    return match_bundles(read_input(spark, data_dir, "series_catalog"), out=Output(spark, out_dir))
+    out = Output(spark, out_dir, "series_bundles")
+    return match_bundles(read_input(spark, data_dir, "series_catalog"), out=out)
 
 
 @job

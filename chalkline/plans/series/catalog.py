@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import iso_timestamp
@@ -41,6 +41,22 @@ def fetched_metadata(responses: DataFrame, out: Output) -> DataFrame:
     return typed.select("id", *FETCHED_FIELDS, "response_id")
 
 
+def searched_catalog(responses: DataFrame, out: Output | None = None) -> DataFrame:
+    """``id``, newest ``title``, and as ``tags`` those of all good searches that list the series."""
+    pages = validated(responses, "seriess", out, "rejected_searches")
+    records = response_records(pages, *ARRIVAL, "request").dropna(subset="id")
+    tags = F.array_distinct(F.flatten(F.collect_set(_searched_tags()))).alias("tags")
+    newest = latest_rows(records, ["id"], [*ARRIVAL, "record_no"], [tags])
+    return newest.select("id", "title", "tags")
+
+
+def unsearched_tags(responses: DataFrame, tags: Sequence[str]) -> list[str]:
+    """Those of ``tags`` that no saved search names, whether it succeeded or not."""
+    searches = responses.where(F.col("kind") == "seriess")
+    named = searches.select(F.explode(F.array_intersect(_searched_tags(), F.lit(list(tags)))))
+    return sorted(set(tags) - {tag for (tag,) in named.distinct().collect()})
+
+
 def merge_metadata(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """The catalog after taking in the entries that are newer than its own, with each ``action``."""
     both = stored.withColumn("known", F.lit(True)).join(
@@ -63,7 +79,8 @@ def merge_metadata(stored: DataFrame, fetched: DataFrame) -> DataFrame:
 @job
 def tag_list_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the list of tags from overlapping pages, keeping each tag's newest record."""
-    pages = validated(read_input(spark, data_dir, "api_responses"), "tags", Output(spark, out_dir))
+    out = Output(spark, out_dir, "tag_list_load")
+    pages = validated(read_input(spark, data_dir, "api_responses"), "tags", out)
     records = response_records(pages, *ARRIVAL).dropna(subset="name")
     counted = [F.count("*").alias("n_records")]
     newest = latest_rows(records, ["name"], [*ARRIVAL, "record_no"], counted)
@@ -73,7 +90,8 @@ def tag_list_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
 @job
 def series_meta_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load series metadata from overlapping pages, keeping each series' newest record."""
-    return fetched_metadata(read_input(spark, data_dir, "api_responses"), Output(spark, out_dir))
+    out = Output(spark, out_dir, "series_meta_load")
+    return fetched_metadata(read_input(spark, data_dir, "api_responses"), out)
 
 
 @job
@@ -94,7 +112,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Stored tags and notes always stay, since the pages carry neither.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "catalog_upsert")
     table = out.table("series_catalog")
     if not table.exists():
         table.replace(read_input(spark, data_dir, "series_catalog"))
@@ -102,3 +120,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     merged = materialize(merge_metadata(table.read(), fetched))
     table.replace(merged.drop("action"))
     return merged.withColumn("tags", F.array_join("tags", TAG_SEPARATOR)).drop("notes")
+
+
+def _searched_tags() -> Column:
+    return F.split("request", TAG_SEPARATOR)

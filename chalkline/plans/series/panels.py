@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from chalkline.functions.randomness import DEFAULT_SEED
 from chalkline.jobs import job
 from chalkline.operators.joins import align_series, bundle_members, drop_matching, enrich
-from chalkline.operators.sampling import draw_with_replacement, fan_out
+from chalkline.operators.sampling import draw_with_replacement
 from chalkline.plans import CLASS_SIZE
-from chalkline.plans.series.bundles import ROLES, bundled_countries, match_bundles
+from chalkline.plans.series.bundles import (
+    EMPLOYMENT_TAG,
+    GDP_TAG,
+    NOT_ADJUSTED_TAG,
+    ROLES,
+    bundled_countries,
+    match_bundles,
+)
+from chalkline.plans.series.catalog import searched_catalog, unsearched_tags
 from chalkline.plans.series.responses import (
     ARRIVAL,
+    RECORD_SCHEMAS,
     newest_observations,
     observation_responses,
 )
@@ -20,7 +29,7 @@ from chalkline.runtime import broadcast_if_small, materialize, side_by_side, spr
 from chalkline.sinks.handouts import ExtractFiles
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
-from chalkline.sources.responses import check_responses
+from chalkline.sources.responses import check_responses, rejected_responses
 
 BUNDLE = ["country", *ROLES.values()]
 
@@ -31,12 +40,14 @@ def build_panels(
     frequency: str = "quarterly",
     out: Output | None = None,
 ) -> DataFrame:
-    """One row per bundle and date. ``out`` gets reports of all that was left out on the way."""
-    bundles, good = side_by_side(
-        catalog.sparkSession,
-        lambda: materialize(match_bundles(catalog, frequency, out)),
-        lambda: observation_responses(responses, out),
-    )
+    """One row per bundle and date. ``out`` gets reports of all that was left out on the way.
+
+    Only the responses for the bundles' own series are parsed.
+    """
+    bundles = materialize(match_bundles(catalog, frequency, out))
+    needed = bundle_members(bundles, ROLES).select(F.col("series_id").alias("request"))
+    needed = broadcast_if_small(needed, len(ROLES) * bundles.count())
+    good = observation_responses(responses, out, needed)
     if out is not None:
         lacking = drop_matching(bundle_members(bundles, ROLES), good, "series_id")
         out.report("bundles_without_data", lacking)
@@ -55,17 +66,18 @@ def export_panels(panels: DataFrame, out: Output, n: int, seed: int) -> DataFram
     """Draw ``n`` bundles, write a CSV and a workbook for each draw, and read the CSV files back."""
     draws = draw_with_replacement(panels.select(*BUNDLE).distinct(), ["gdp_id"], n, seed)
     draws = materialize(draws.withColumn("sample_id", F.col("sample_id").cast("int")))
-    files = ExtractFiles(out, "panel", ["date", *ROLES], order_by=["date"])
-    header = [F.lit("date"), *map(F.col, ROLES.values())]
-    written = files.write(fan_out(panels, draws, ["gdp_id"], n), header)
-    stored = files.read(written, panels.schema).join(broadcast_if_small(draws, n), "sample_id")
+    files = ExtractFiles(out, "panel", "gdp_id", ["date", *ROLES], order_by=["date"])
+    files.claim(n, seed=seed)
+    files.write(panels, draws, header=[F.lit("date"), *map(F.col, ROLES.values())])
+    stored = files.read(range(n), panels.schema).join(broadcast_if_small(draws, n), "sample_id")
     return stored.select("sample_id", *panels.columns)
 
 
 @job
 def series_panels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align quarterly GDP, female and male employment on date, for every bundle."""
-    return load_panels(spark, data_dir, out=Output(spark, out_dir))
+    out = Output(spark, out_dir, "series_panels")
+    return load_panels(spark, data_dir, out=out)
 
 
 @job
@@ -89,11 +101,37 @@ def series_panel_extracts(
     """Draw a panel for each of ``n`` students and write it as CSV and as a workbook.
 
     The columns are headed by the series ids, so that a student can look up their documentation.
-    Bundles are drawn, not countries. Nothing is written if there is no panel. Returns the extracts
+    Bundles are drawn, not countries. Nothing is written if there is no panel. The report
+    ``all_rejected_responses`` also covers the responses that no panel needs. Returns the extracts
     as read back.
     """
-    out = Output(spark, out_dir)
-    return export_panels(materialize(load_panels(spark, data_dir, frequency, out)), out, n, seed)
+    out = Output(spark, out_dir, "series_panel_extracts")
+    responses = spread(read_input(spark, data_dir, "api_responses"))
+    rejected = rejected_responses(check_responses(responses, list(RECORD_SCHEMAS)))
+    panels, _ = side_by_side(
+        spark,
+        lambda: materialize(load_panels(spark, data_dir, frequency, out)),
+        lambda: out.report("all_rejected_responses", rejected),
+    )
+    return export_panels(panels, out, n, seed)
+
+
+@job
+def search_page_panels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, frequency: str = "quarterly"
+) -> DataFrame:
+    """Build the panels from saved responses alone, with a catalog made of the search pages.
+
+    A series has the tags of the searches that list it. A tag that no search names, not even a
+    failed one, cannot tell series apart: it is not required, and ``unsearched_tags`` reports it.
+    """
+    out = Output(spark, out_dir, "search_page_panels")
+    responses = read_input(spark, data_dir, "api_responses")
+    required = [EMPLOYMENT_TAG, GDP_TAG, NOT_ADJUSTED_TAG, frequency]
+    waived = F.lit(unsearched_tags(responses, required)).cast("array<string>")
+    out.report("unsearched_tags", spark.range(1).select(F.explode(waived).alias("tag")))
+    catalog = searched_catalog(responses, out).withColumn("tags", F.concat("tags", waived))
+    return build_panels(catalog, responses, frequency, out)
 
 
 @job

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +33,24 @@ ARRIVAL = ["fetched_at", "response_id"]
 POINT = ["series_id", "date"]
 
 
-def validated(responses: DataFrame, kind: str, out: Output | None = None) -> DataFrame:
-    """The good responses of one kind with their ``records``; ``out`` gets a report of the rest."""
+def validated(
+    responses: DataFrame,
+    kind: str,
+    out: Output | None = None,
+    report: str = "rejected_responses",
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """The good responses of one kind with their ``records``; ``out`` gets a report of the rest.
+
+    With ``requests``, the responses to any other ``request`` are not even parsed.
+    """
     of_kind = spread(responses.where(F.col("kind") == kind))
+    if requests is not None:
+        of_kind = of_kind.join(requests, "request", "left_semi").select(*responses.columns)
     parsed = parse_responses(of_kind, kind, RECORD_SCHEMAS[kind])
     if out is not None:
         parsed = materialize(parsed)
-        out.report("rejected_responses", rejected_responses(parsed))
+        out.report(report, rejected_responses(parsed))
     return parsed.where(F.col("verdict") == "ok")
 
 
@@ -63,12 +72,11 @@ def unreadable_observations(typed: DataFrame) -> DataFrame:
 
 
 def observation_responses(
-    responses: DataFrame, out: Output | None = None, series_ids: Sequence[str] | None = None
+    responses: DataFrame, out: Output | None = None, requests: DataFrame | None = None
 ) -> DataFrame:
-    """The good responses with observations, by ``series_id``, for all series or the given ones."""
+    """The good responses with observations, by ``series_id``, for all series or some requests."""
     request = F.col("request")
-    wanted = request.isNotNull() if series_ids is None else request.isin(list(series_ids))
-    good = validated(responses.where(wanted), "observations", out)
+    good = validated(responses.where(request.isNotNull()), "observations", out, requests=requests)
     return good.select(request.alias("series_id"), *ARRIVAL, "records")
 
 
@@ -77,6 +85,7 @@ def newest_observations(good: DataFrame, out: Output | None = None) -> DataFrame
     newest = latest_rows(good, ["series_id"], ARRIVAL)
     typed = typed_observations(response_records(newest, "series_id", "response_id"))
     if out is not None:
+        typed = materialize(typed)
         out.report("quarantined_records", unreadable_observations(typed))
     readable = typed.where(F.col("reason").isNull()).select(*POINT, "value", "record_no")
     return latest_rows(readable, POINT, ["record_no"]).drop("record_no")
@@ -89,7 +98,8 @@ def response_check(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     checked = check_responses(responses, list(RECORD_SCHEMAS))
     n_records = F.array_size("records").cast("bigint")
     verdicts = materialize(checked.withColumn("n_records", n_records).drop("records"))
-    Output(spark, out_dir).report("rejected_responses", rejected_responses(verdicts))
+    out = Output(spark, out_dir, "response_check")
+    out.report("rejected_responses", rejected_responses(verdicts))
     return verdicts.select("response_id", "kind", "verdict", "n_records")
 
 
@@ -104,6 +114,8 @@ def observations_load(
 
     Each series comes from its newest good response, so a failed retry hides nothing.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir, "observations_load")
     responses = read_input(spark, data_dir, "api_responses")
-    return newest_observations(observation_responses(responses, out, series_ids), out)
+    if series_ids is not None:
+        responses = responses.where(F.col("request").isin(series_ids))
+    return newest_observations(observation_responses(responses, out), out)

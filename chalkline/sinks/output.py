@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,23 @@ class Output:
     """Holds a job's ``tables/``, its ``reports/`` of what it set aside, and its exported files.
 
     Without ``out_dir`` this is a new folder within the session's shared folder. Giving the same
-    ``out_dir`` again is what lets a job update its tables or resume.
+    ``out_dir`` again is what lets a job update its tables or resume. Jobs that share a folder share
+    its tables, while each ``job`` has reports of its own.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, out_dir: str | None = None, job: str = ""):
         self.spark = spark
+        self._reports = posixpath.join("reports", job)
         self.root = Location(spark, out_dir or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}").uri
 
+    def of(self, job: str) -> Output:
+        """The same folder, with the reports of this job."""
+        return Output(self.spark, self.root, job)
+
+    def of_stream(self, job: str) -> Output:
+        """The folder that a stream has to itself, as its tables must follow its checkpoint."""
+        return Output(self.spark, self.path(f"streams/{job}"))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -42,7 +53,7 @@ class Output:
         """Store rejected inputs or other findings, in place of those of the last run."""
         table = self.report_table(name).replace(rows)
         if log.isEnabledFor(logging.INFO):
-            log.info("%d rows in %s", table.read().count(), self.path(f"reports/{name}"))
+            log.info("%d rows in %s", table.read().count(), self._report_path(name))
         return table
 
     def report_rare(self, name: str, rows: DataFrame) -> int:
@@ -53,4 +64,7 @@ class Output:
         return n_rows
 
     def report_table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, self.path(f"reports/{name}"), partition_by)
+        return Table(self.spark, self._report_path(name), partition_by)
+
+    def _report_path(self, name: str) -> str:
+        return self.path(posixpath.join(self._reports, name))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chalkline.errors import SchemaError
+from chalkline.functions.text import named
 from chalkline.storage import Location
 
 # The folder of a write, and within it the folder of a partition or else the empty string.
@@ -56,10 +57,7 @@ class Table:
         """The current rows. Later writes do not change the returned DataFrame."""
         if not self.exists():
             raise SchemaError(f"no table has been committed in {self._commits.uri}")
-        schema = T.StructType.fromJson(self._current["schema"])
-        folders = [f"{self._data.uri}/{write}/{part}" for write, part in self._current["folders"]]
-        reader = self.spark.read.schema(schema).option("basePath", self._data.uri)
-        return reader.parquet(*folders).select(*schema.names)
+        return self._read(self._current["folders"])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions that ``rows`` would fall in."""
@@ -101,11 +99,25 @@ class Table:
         kept = self.read_partitions_of(changes).join(changes, list(keys), "left_anti")
         return self.replace_partitions(kept.unionByName(changes))
 
+    def merge_newest(self, n_folders: int) -> Table:
+        """Rewrite the last so many folders as one write. The rows stay the same."""
+        folders = self._current["folders"]
+        rows = self._read(folders[-n_folders:])
+        return self._commit(rows.schema, folders[:-n_folders] + self._write(rows), self.note)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, for a retention policy to clear."""
         used = {write for write, _ in self._current["folders"]}
         return [f"{self._data.uri}/{name}" for name in self._data.names() if name not in used]
 
+    def _read(self, folders: list[_Folder]) -> DataFrame:
+        schema = T.StructType.fromJson(self._current["schema"])
+        paths = [f"{self._data.uri}/{write}/{part}" for write, part in folders]
+        reader = self.spark.read.schema(schema)
+        if self._current["partition_by"] is not None:
+            reader = reader.option("basePath", self._data.uri)
+        return reader.parquet(*paths).select(*map(named, schema.names))
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             return rows

@@ -35,14 +35,18 @@ _RECORD = rf"\G{_LINE_END}*+(?!\z)(?:({_FIELD}(?:,{_FIELD})*+)(?:{_LINE_END}|\z)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None, **options
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    line_breaks: bool = False,
+    **options,
 ) -> DataFrame:
     """Read CSV with a header. Types are inferred from all rows unless a ``schema`` declares them.
 
-    Fields may hold line breaks, so a file is read by one task. Pass ``multiLine=False`` for huge
-    files without them, which Spark can then split.
+    A large file is split over many tasks. Declare ``line_breaks`` if quoted fields may hold any;
+    each file is then read by one task.
     """
-    defaults = {"multiLine": True, "mode": "FAILFAST", "inferSchema": schema is None}
+    defaults = {"multiLine": line_breaks, "mode": "FAILFAST", "inferSchema": schema is None}
     return spark.read.csv(path, schema=schema, **(DIALECT | defaults | options))
 
 

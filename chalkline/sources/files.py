@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, extension: str, stem: str = "*") -> DataFrame:
     """``path``, ``modified_at`` and binary ``content`` of every such file below ``folder``."""
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     files = spark.read.load(
-        folder, format="binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True
+        folder, format="binaryFile", pathGlobFilter=f"{stem}.{any_case}", recursiveFileLookup=True
     )
     return files.select("path", files["modificationTime"].alias("modified_at"), "content")

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chalkline.errors import SchemaError
 from chalkline.functions.dates import iso_date
+from chalkline.functions.guards import first_that_holds, unreadable
+from chalkline.functions.numbers import whole_number
 from chalkline.functions.text import extract_pattern, label_from_path
-from chalkline.operators.columns import cast_nullable_int, normalize_names, require_columns
+from chalkline.operators.columns import normalize_names, require_columns
 from chalkline.operators.ordering import number_rows
-from chalkline.runtime import broadcast_if_small
+from chalkline.runtime import broadcast_if_small, materialize
+from chalkline.sinks.output import Output
 from chalkline.sources.csv_files import read_csv
 from chalkline.sources.files import read_files
 from chalkline.sources.responses import HTTP_OK
 from chalkline.storage import Location
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "county_daily": (
         "row_id bigint, date string, county string, state string, fips string, "
@@ -50,19 +57,31 @@ SCHEMAS = {
     "salary_workbooks": "path string, export_date date, content binary",
 }
 
+# The setting that lists the inputs whose CSV files may have line breaks within quotes. Such a file
+# cannot be split over tasks, so by default only the inputs with free text are read that way.
+LINE_BREAKS_SETTING = "spark.chalkline.csv.lineBreaksIn"
+_FREE_TEXT_INPUTS = "api_responses,csv_downloads,salary_roster"
+
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, out: Output | None = None
+) -> DataFrame:
     """Load an input with its declared columns and types; raise if a column is absent.
 
     It is the first of these in ``data_dir``: ``<name>.parquet``, ``<name>.csv`` (each a file or a
-    folder), or, where a row stands for a file, a folder ``<name>`` of the files themselves.
+    folder), or, where a row stands for a file, a folder ``<name>`` of the files themselves. A CSV
+    line with too few or too many fields, or a value that does not fit its type, is set aside, and
+    ``out`` gets it in the report ``unreadable_<name>``.
     """
     schema = T.StructType.fromDDL(SCHEMAS[name])
     stem = f"{data_dir}/{name}"
     if Location(spark, f"{stem}.parquet").exists():
         rows = spark.read.parquet(f"{stem}.parquet")
     elif Location(spark, f"{stem}.csv").exists():
-        rows = _from_csv(spark, f"{stem}.csv", schema)
+        line_breaks = name in spark.conf.get(LINE_BREAKS_SETTING, _FREE_TEXT_INPUTS).split(",")
+        rows, bad = _from_csv(spark, f"{stem}.csv", schema, line_breaks)
+        if n_bad := (out or Output(spark)).report_rare(f"unreadable_{name}", bad):
+            log.warning("%d lines of %s.csv are unreadable and were set aside", n_bad, stem)
     elif name in _FOLDER_READERS and Location(spark, stem).exists():
         rows = _FOLDER_READERS[name](spark, stem)
     else:
@@ -71,17 +90,30 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.to(schema)
 
 
-def _from_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Match columns by header and give them the declared types. File order stands in for ids."""
-    header = read_csv(spark, path, inferSchema=False).schema
-    rows = normalize_names(read_csv(spark, path, header, enforceSchema=False))
+def _from_csv(
+    spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows, by header, and the others with a ``reason``. File order stands in for ids."""
+    header = read_csv(spark, path, None, line_breaks, inferSchema=False).schema
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_uneven", "enforceSchema": False}
+    fields = T.StructType([*header, T.StructField("_uneven", T.StringType())])
+    rows = normalize_names(read_csv(spark, path, fields, line_breaks, **lenient))
     if "row_id" in schema.names and "row_id" not in rows.columns:
-        place = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
+        place = {f"_{part}": F.col("_metadata")[part] for part in ("file_path", "file_block_start")}
+        place["_line"] = F.monotonically_increasing_id()
         rows = number_rows(rows.withColumns(place), list(place), "row_id")
+    else:
+        rows = materialize(rows)
     require_columns(rows, schema.names, path)
-    integers = [field.name for field in schema if isinstance(field.dataType, T.IntegralType)]
-    rows = cast_nullable_int(rows, *integers)
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+
+    def typed(field: T.StructField) -> Column:
+        text, integral = F.col(field.name), isinstance(field.dataType, T.IntegralType)
+        return (whole_number(text) if integral else text).try_cast(field.dataType)
+
+    faults = {f"bad_{field.name}": unreadable(F.col(field.name), typed(field)) for field in schema}
+    reason = first_that_holds({"wrong_field_count": F.col("_uneven").isNotNull()} | faults)
+    good = rows.where(reason.isNull()).select(*[typed(f).alias(f.name) for f in schema])
+    return good, rows.select(*schema.names, reason.alias("reason")).dropna(subset="reason")
 
 
 def _saved_downloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from chalkline.jobs import job
 from chalkline.plans.canopy.histograms import correct_histograms
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
-from chalkline.streaming.feeds import DELIVERIES, Feed
+from chalkline.streaming.feeds import DELIVERIES, FILES_PER_BATCH, Feed
 from chalkline.streaming.results import ResultTable
 
 
@@ -20,12 +20,13 @@ def stream_canopy_files(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     deliveries: int = DELIVERIES,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Check and correct histogram files as they arrive, and keep one histogram of all counties.
 
     A path that is delivered again counts once. A bad file is reported and stops nothing.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir).of_stream("stream_canopy_files")
     feed = Feed(out, data_dir, "canopy_files", F.xxhash64("path"), landing_dir, deliveries)
     histogram = ResultTable(out.table("canopy_histogram"), _add_up)
     rejections = ResultTable(out.report_table("rejected_files"))
@@ -36,7 +37,7 @@ def stream_canopy_files(
         rejections.add(rejected, batch_id)
         histogram.add(_add_up(bins.withColumn("n_files", F.lit(1))), batch_id)
 
-    feed.run(feed.rows().dropDuplicates(["path"]), take)
+    feed.run(feed.rows(max_files).dropDuplicates(["path"]), take)
     return histogram.read()
 
 

@@ -15,7 +15,7 @@ from chalkline.plans.county.reports import DAY, PLACE, REPORTED, dated_reports
 from chalkline.runtime import materialize
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
-from chalkline.streaming.feeds import DELIVERIES, Feed
+from chalkline.streaming.feeds import DELIVERIES, FILES_PER_BATCH, Feed
 from chalkline.streaming.results import ResultTable, upsert_by
 
 _STATE_WEEK = ["state", "week_start"]
@@ -29,12 +29,13 @@ def stream_county_rollup(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     deliveries: int = DELIVERIES,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the county rollup, and each county's number of reports, current as reports arrive."""
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir).of_stream("stream_county_rollup")
     feed = Feed(out, data_dir, "county_daily", F.col("row_id"), landing_dir, deliveries)
     rollup = ResultTable(out.table("county_rollup"), upsert_by(PLACE))
-    feed.run(county_totals(feed.rows(), [F.count("*").alias("n_reports")]), rollup.add)
+    feed.run(county_totals(feed.rows(max_files), [F.count("*").alias("n_reports")]), rollup.add)
     return rollup.read()
 
 
@@ -45,12 +46,13 @@ def stream_latest_report(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     deliveries: int = DELIVERIES,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each county's latest report current, with the share there that always wears a mask.
 
     A correction of the same day replaces the report; a late report of an older day does not.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir).of_stream("stream_latest_report")
     feed = Feed(out, data_dir, "county_daily", F.col("row_id"), landing_dir, deliveries)
     latest = ResultTable(out.table("latest_reports"), upsert_by(PLACE))
     shares = mask_shares(read_input(spark, data_dir, "mask_survey"))
@@ -59,7 +61,7 @@ def stream_latest_report(
     def take(changed: DataFrame, batch_id: int) -> None:
         latest.add(enrich(changed.select(*DAY, *REPORTED), shares, "fips"), batch_id)
 
-    feed.run(latest_rows(dated_reports(feed.rows()), PLACE, ["date", "row_id"]), take)
+    feed.run(latest_rows(dated_reports(feed.rows(max_files)), PLACE, ["date", "row_id"]), take)
     return latest.read()
 
 
@@ -70,13 +72,14 @@ def stream_weekly_reports(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     deliveries: int = DELIVERIES,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count the feed's rows, distinct reports and counties per state and week of the reported day.
 
     The stream remembers seven bits per county and week, which is enough to recognise a repeat at
     any time. A batch recounts only the weeks that it touches, however long ago they were.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir).of_stream("stream_weekly_reports")
     feed = Feed(out, data_dir, "county_daily", F.col("row_id"), landing_dir, deliveries)
     by_county = ResultTable(out.table("county_weeks"), upsert_by([*_STATE_WEEK, "county"]))
     by_state = ResultTable(out.table("weekly_reports"), upsert_by(_STATE_WEEK))
@@ -98,7 +101,7 @@ def stream_weekly_reports(
         by_state.add(totals, batch_id)
 
     county_weeks = (
-        dated_reports(feed.rows())
+        dated_reports(feed.rows(max_files))
         .groupBy("state", week_start(F.col("date")).alias("week_start"), "county")
         .agg(F.count("*").alias("n_rows"), F.bit_or(single_bit(F.weekday("date"))).alias("days"))
     )
@@ -113,12 +116,13 @@ def stream_revision_alerts(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     deliveries: int = DELIVERIES,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise one alert whenever a county's cumulative cases fall, as its peak then overstates them.
 
     Deliveries must land in the order of their row ids; within one the order does not matter.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir).of_stream("stream_revision_alerts")
     feed = Feed(out, data_dir, "county_daily", F.col("row_id"), landing_dir, deliveries)
     alerts = ResultTable(out.table("revision_alerts"))
     current = ResultTable(out.table("current_reports"), upsert_by(PLACE, ["date", "row_id"]))
@@ -130,7 +134,7 @@ def stream_revision_alerts(
         alerts.add(found, batch_id)
         current.add(latest, batch_id)
 
-    feed.run(dated_reports(feed.rows()), take)
+    feed.run(dated_reports(feed.rows(max_files)), take)
     return alerts.read()
 
 

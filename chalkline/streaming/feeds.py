@@ -15,6 +15,7 @@ from chalkline.sources.inputs import SCHEMAS, read_input
 from chalkline.storage import Location
 
 DELIVERIES = 3
+FILES_PER_BATCH = 10_000
 # Short row groups let all cores share a delivery that only a few tasks wrote.
 _SPLITTABLE = {"parquet.block.row.count.limit": 100_000}
 
@@ -44,9 +45,10 @@ class Feed:
         if landing_dir is None and not self._waiting.exists():
             self._prepare_replay(read_input(out.spark, data_dir, name), arrival, deliveries)
 
-    def rows(self) -> DataFrame:
-        """The streaming rows, with the input's declared schema."""
+    def rows(self, max_files: int = FILES_PER_BATCH) -> DataFrame:
+        """The streaming rows, with the declared schema. A backlog comes ``max_files`` at a time."""
         reader = self._home.spark.readStream.schema(self._schema)
+        reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(self._landing.uri, recursiveFileLookup=True)
 
     def run(self, updates: DataFrame, sink: BatchSink) -> None:

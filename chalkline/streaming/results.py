@@ -19,8 +19,9 @@ class ResultTable:
     """A table that a batch updates by writing only its own rows, however large the table is.
 
     ``combine`` merges the rows of all batches when the table is read, and every so many batches
-    its result replaces them. Without it the rows simply accumulate. The batch number is committed
-    together with the rows, so a batch that Spark repeats after a failure is not taken twice.
+    its result replaces them. Without it the rows accumulate, and so many folders of one size are
+    merged into one, which keeps their number logarithmic. The batch number is committed together
+    with the rows, so a batch that Spark repeats after a failure is not taken twice.
     """
 
     def __init__(self, table: Table, combine: Combine | None = None, compact_every: int = 20):
@@ -35,7 +36,12 @@ class ResultTable:
             return
         batch = F.lit(batch_id).cast("bigint")
         self._table.append(rows.withColumn(BATCH, batch), last_batch=batch_id)
-        if self._combine is not None and (batch_id + 1) % self._compact_every == 0:
+        if self._combine is None:
+            span = self._compact_every
+            while (batch_id + 1) % span == 0:
+                self._table.merge_newest(self._compact_every)
+                span *= max(self._compact_every, 2)
+        elif (batch_id + 1) % self._compact_every == 0:
             self._table.replace(self.read().withColumn(BATCH, batch), last_batch=batch_id)
 
     def read(self) -> DataFrame:

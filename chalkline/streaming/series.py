@@ -22,7 +22,7 @@ from chalkline.runtime import materialize, spread
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
 from chalkline.sources.responses import parse_responses, rejected_responses, response_records
-from chalkline.streaming.feeds import DELIVERIES, Feed
+from chalkline.streaming.feeds import DELIVERIES, FILES_PER_BATCH, Feed
 from chalkline.streaming.results import ResultTable, upsert_by
 
 
@@ -33,13 +33,14 @@ def stream_observations(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     deliveries: int = DELIVERIES,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Take in service responses as they land, and keep the newest value of each observation.
 
     Newest means last fetched, so a response that arrives late overwrites nothing. Failed responses
     and unreadable records are quarantined.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir).of_stream("stream_observations")
     feed = Feed(out, data_dir, "api_responses", F.col("response_id"), landing_dir, deliveries)
     newest = [*ARRIVAL, "record_no"]
     observations = ResultTable(out.table("observations"), upsert_by(POINT, newest))
@@ -55,7 +56,7 @@ def stream_observations(
         readable = typed.where(F.col("reason").isNull())
         observations.add(readable.select(*POINT, "value", *newest), batch_id)
 
-    feed.run(feed.rows().dropna(subset="request"), take)
+    feed.run(feed.rows(max_files).dropna(subset="request"), take)
     return observations.read().select(*POINT, "value", "response_id")
 
 
@@ -66,19 +67,20 @@ def stream_panel_align(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     deliveries: int = DELIVERIES,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Publish a panel row once its three series have arrived, and again when one is revised.
 
     The stream's state is the panel itself: per bundle and date, the latest vintage of each role.
     """
-    out = Output(spark, out_dir)
+    out = Output(spark, out_dir).of_stream("stream_panel_align")
     downloaded_on = F.unix_date(iso_date(F.col("realtime_start")))
     feed = Feed(out, data_dir, "series_observations", downloaded_on, landing_dir, deliveries)
     panels = ResultTable(out.table("panels"), upsert_by([*BUNDLE, "date"]))
     bundles = match_bundles(read_input(spark, data_dir, "series_catalog"))
     members = materialize(bundle_members(bundles, ROLES))
 
-    values = salted_look_up(published_values(feed.rows()), members, "series_id")
+    values = salted_look_up(published_values(feed.rows(max_files)), members, "series_id")
     published = F.struct("vintage", "value")
     aligned = values.groupBy(*BUNDLE, "date").agg(
         *[F.max(F.when(F.col("role") == role, published)).alias(role) for role in ROLES]

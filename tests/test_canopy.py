@@ -72,6 +72,7 @@ def test_ingest_reads_every_live_record(spark, data_dir, files, out):
         for position, value, count in rows or []
     ]
     assert_same_rows(histograms.dbf_ingest(spark, data_dir, out.root), expected)
+    out = out.of("dbf_ingest")
     unreadable = [(path,) for path, rows in files.items() if rows is None]
     assert_same_rows(out.report_table("rejected_files").read().select("path"), unreadable)
 
@@ -80,6 +81,7 @@ def test_export_holds_every_cell_in_one_random_order(
     spark, data_dir, files, accepted, population, out
 ):
     counted = microdata.canopy_microdata(spark, data_dir, out.root, sheet_rows=5000)
+    out = out.of("canopy_microdata")
     assert_same_rows(counted, [(*cell, count) for cell, count in population.items()])
     rejected = [(path,) for path in files.keys() - accepted.keys()]
     assert_same_rows(out.report_table("rejected_files").read().select("path"), rejected)
@@ -95,6 +97,8 @@ def test_export_holds_every_cell_in_one_random_order(
     header, *sheet = plain.sheet_cells(local(out.path("canopy.xlsx")).read_bytes()).values()
     assert header == {0: "value", 1: "county"}
     assert [(row[1], row[0]) for row in sheet] == cells[:5000]
+    sample = sorted(tuples(microdata.canopy_sheet_sample(spark, data_dir, sheet_rows=700)))
+    assert [(county, value) for _, value, county in sample] == cells[:700]
 
 
 @pytest.mark.parametrize(("unit", "zero_cells"), [("km2", 2999), ("cells", 1889)])
@@ -203,5 +207,6 @@ def test_stream_adds_up_the_sound_files(spark, data_dir, files, accepted, out):
     n_files = Counter(value for bins in accepted.values() for value in bins)
     expected = [(value, count, n_files[value]) for value, count in cells.items()]
     assert_same_rows(stream_canopy_files(spark, data_dir, out.root), expected)
+    out = out.of_stream("stream_canopy_files")
     rejected = [(path,) for path in files.keys() - accepted.keys()]
     assert_same_rows(out.report_table("rejected_files").read().select("path"), rejected)

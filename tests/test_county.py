@@ -68,6 +68,7 @@ def test_dataset_from_csv_files_follows_a_worked_example(spark, tmp_path, out):
         ],
     )
     quarantined = [(7, "pending", "Alder", "South", "2001.0", 99, 9, "bad_date")]
+    out = out.of("county_survey_dataset")
     assert_same_rows(out.report_table("quarantine").read(), quarantined)
 
 
@@ -134,7 +135,7 @@ def test_resumed_export_equals_an_uninterrupted_one(spark, data_dir):
 def test_restart_keeps_finished_extracts_and_replaces_torn_ones(spark, tmp_path, out):
     inputs = small_states(tmp_path, north=[FULL] * 15, south=[FULL] * 15)
     counties = dataset.load_dataset(spark, inputs, out)
-    extracts.continue_export(counties, out, n=5, seed=1, stop_after=3, step=2)
+    extracts.continue_export(counties, out, n=5, seed=1, stop_after=3)
     folder = local(out.path("extracts"))
     finished = {path: path.stat().st_ino for path in folder.iterdir()}
     # Made up for the test: a file as a crash in mid-write might leave it.
@@ -264,6 +265,7 @@ def test_fatality_model_solves_the_likelihood_equations(spark, data_dir, sql, ou
     design = np.column_stack([np.ones(len(points)), x, np.log(cases)])
     assert design.T @ expected == pytest.approx(design.T @ deaths, rel=1e-9)
 
+    out = out.of("fatality_model")
     model = {row["term"]: row for row in records(out.report_table("coefficients").read())}
     coefficients = [model[term]["estimate"] for term in ("intercept", "masks_always", "ln_cases")]
     assert np.log(expected / (cases - expected)) == pytest.approx(design @ coefficients)
@@ -307,40 +309,36 @@ def test_clusters_are_settled_and_beat_equal_slices(spark, data_dir, profiles, o
     assert np.allclose([row[2:] for row in stored], centres)
 
 
-def imputation_errors(rows):
-    """Per labelled place, the error of its prediction and of the mean of the state's others."""
+def imputation_errors(rows, counties):
+    """The number of labelled rows, the model's error, and that of the mean of other codes."""
+    codes = {(row["county"], row["state"]): row["fips"] for row in records(counties)}
+    rows = [row | {"fips": codes[row["county"], row["state"]]} for row in rows]
     labelled = [r for r in rows if r["masks_always"] is not None and 0 <= r["masks_always"] <= 1]
-    states, errors = grouped(labelled, "state"), {}
+    states, errors = grouped(labelled, "state"), []
     for row in labelled:
-        peers = states[row["state"]] if len(states[row["state"]]) > 1 else labelled
-        guesses = row["predicted"], np.mean([p["masks_always"] for p in peers if p is not row])
-        errors[row["county"], row["state"]] = np.array(guesses) - row["masks_always"]
-    return errors
+        peers = [peer for peer in states[row["state"]] if peer["fips"] != row["fips"]]
+        peers = peers or [peer for peer in labelled if peer["fips"] != row["fips"]]
+        guesses = row["predicted"], np.mean([peer["masks_always"] for peer in peers])
+        errors.append(np.array(guesses) - row["masks_always"])
+    return len(errors), *np.sqrt(np.mean(np.square(errors), axis=0))
 
 
-def root_mean_square(errors):
-    return np.sqrt(np.mean(np.square(list(errors)), axis=0))
-
-
-def test_imputation_beats_the_state_mean(spark, stored_dir, out):
-    errors = imputation_errors(records(mask_use.survey_imputation(spark, stored_dir, out.root)))
-    model, baseline = root_mean_square(errors.values())
+def test_imputation_beats_the_state_mean(spark, stored_dir):
+    rows = records(mask_use.survey_imputation(spark, stored_dir))
+    _, model, baseline = imputation_errors(rows, dataset.load_dataset(spark, stored_dir))
     assert model <= baseline
-    assert_same_rows(out.report_table("held_out_error").read(), [(len(errors), model, baseline)])
 
 
-def test_imputation_copes_with_awkward_counties(spark, data_dir, sql):
-    rows = records(mask_use.survey_imputation(spark, data_dir))
+def test_imputation_copes_with_awkward_counties(spark, data_dir, sql, out):
+    rows = records(mask_use.survey_imputation(spark, data_dir, out.root))
     given = sql(f"SELECT county, state, masks_always FROM ({county_sql.COUNTY_SURVEY_DATASET})")
     assert_same_rows([row[:3] for row in tuples(rows)], given)
     assert all(0 <= row["predicted"] <= 1 for row in rows)
 
-    # Where counties share a code, the state mean holds their own shares, which no prediction may.
-    shared = sql(f"FROM ({county_sql.SURVEY_MATCH_AUDIT}) WHERE finding = 'shared_code'")
-    errors = imputation_errors(rows)
-    fair = errors.keys() - grouped(shared, "county", "state").keys()
-    model, baseline = root_mean_square(errors[place] for place in fair)
+    n_labelled, model, baseline = imputation_errors(rows, sql(county_sql.COUNTY_SURVEY_DATASET))
     assert model <= 1.05 * baseline
+    reported = out.of("survey_imputation").report_table("held_out_error").read()
+    assert_same_rows(reported, [(n_labelled, model, baseline)])
 
 
 def test_imputation_never_sees_a_countys_own_shares(spark, tmp_path):

@@ -51,7 +51,7 @@ def test_staging_copies_exactly_the_good_files_also_when_run_twice(spark, data_d
     staged = [path for path in raw.rglob("*") if path.is_file()]
     assert {path: plain.csv_file(path.read_bytes().decode()) for path in staged} == copies
     failed = [row[:3] for row in expected if row[2] != "ok"]
-    assert_same_rows(out.report_table("failed_downloads").read(), failed)
+    assert_same_rows(out.of("stage_sources").report_table("failed_downloads").read(), failed)
 
 
 def test_types_are_inferred_from_every_value(spark, data_dir, downloads):

@@ -15,7 +15,7 @@ from chalkline.operators import aggregates, columns, joins, ordering, reshape, s
 from chalkline.operators.components import connected_components
 from chalkline.operators.neighbours import nearest_neighbours
 from chalkline.operators.quantiles import exact_quantiles
-from chalkline.operators.spelling import similar_names
+from chalkline.operators.spelling import candidate_pairs, similar_names
 from tests.support.rows import assert_same_rows, frame, grouped, tuples
 
 
@@ -96,6 +96,12 @@ class TestAggregatesAndJoins:
         tasks = Counter(row[-1] for row in tuples(joined.select("*", F.spark_partition_id())))
         assert tasks.total() == 90_000 and max(tasks.values()) < 15_000
 
+    def test_a_filter_on_the_key_reaches_both_scans(self, spark, tmp_path):
+        spark.range(3).write.parquet(str(tmp_path / "t"))
+        left, right = (spark.read.parquet(str(tmp_path / "t")) for _ in range(2))
+        joined = joins.look_up(left, right.groupBy("id").count(), "id").where("id = 1")
+        assert joined._jdf.queryExecution().sparkPlan().toString().count("EqualTo(id,1)") == 2
+
 
 class TestReshape:
     def test_pivot_leaves_gaps_and_refuses_repeated_cells(self, spark):
@@ -146,8 +152,9 @@ class TestOrdering:
         first = order(1, 1)
         assert first == order(1, 7) != order(2, 1)
         assert first[:100] == order(1, 3, limit=100)
-        laid_out = ordering.arrange_shuffled(spark.range(3000), ["id"], 1, 3000)
-        assert [key for (key,) in laid_out.collect()] == first
+        numbered = ordering.shuffle_rows(spark.range(3000), ["id"], 1)
+        laid_out = ordering.arrange_numbered(numbered, "position", 3000)
+        assert [key for key, _ in laid_out.collect()] == first
 
     def test_a_hot_group_is_totalled_by_many_tasks(self, spark, many_blocks):
         rows = [(None if n % 4 else str(n % 40), n, n % 7) for n in range(4000)]
@@ -208,6 +215,19 @@ class TestSampling:
         assert [number for number, _, _ in drawn] == list(range(4000))
         assert Counter(key for _, key, _ in drawn) == pytest.approx({"a": 3000, "b": 1000}, abs=120)
 
+    def test_a_smaller_sample_of_units_is_a_prefix_of_a_larger_one(self, spark):
+        units = spark.range(1000).withColumn("n", F.lit(1))
+
+        def order(size):
+            drawn = sampling.draw_counted_units(units, ["id"], size, 42, "n")
+            return [unit for _, unit, _ in sorted(tuples(drawn))]
+
+        whole = order(2000)
+        assert sorted(whole) == list(range(1000))
+        assert (order(100), order(400)) == (whole[:100], whole[:400])
+        assert abs(np.corrcoef(whole, range(1000))[0, 1]) < 0.12
+        assert np.mean(np.diff(whole) > 0) == pytest.approx(0.5, abs=0.04)
+
     @pytest.mark.parametrize("weight", [-1.0, float("nan"), float("inf")])
     def test_an_invalid_weight_is_refused(self, spark, weight):
         keys = frame(spark, "id int, w double", [(1, 1.0), (2, weight), (3, None)])
@@ -264,3 +284,13 @@ def test_similar_names_miss_no_pair_of_any_length(spark):
     )
     everything = left.join(right).withColumn("distance", F.levenshtein("a", "b"))
     assert_same_rows(similar_names(left, right), everything.where("distance <= 2"))
+
+
+def test_names_with_one_opening_are_not_all_compared(spark):
+    generator, opening = random.Random(1), "the most serene and federated maritime republic of "
+    names = [opening + "".join(generator.choices("abcdefghij", k=9)) for _ in range(300)]
+    edited = [name[: n % 59] + "é" + name[n % 59 + n % 3 :] for n, name in enumerate(names)]
+    left, right = frame(spark, "a string", zip(names)), frame(spark, "b string", zip(edited))
+    pairs = {*tuples(candidate_pairs(left, right).distinct())}
+    assert {*tuples(left.join(right).where("levenshtein(a, b) <= 2"))} <= pairs
+    assert len(pairs) < 2 * len(names)

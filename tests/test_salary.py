@@ -97,6 +97,7 @@ def test_a_folder_of_workbooks_is_read_and_bad_ones_are_reported(spark, tmp_path
     result = workbooks.salary_export(spark, str(tmp_path), out.root)
     columns = ["last_name", "initial_hire_date", "annual_salary", "hire_year"]
     assert tuples(result.select(*columns)) == [("doe", date(2005, 7, 1), 81000.5, 2005)]
+    out = out.of("salary_export")
     rejected = tuples(out.report_table("rejected_workbooks").read())
     assert len(rejected) == 3 and all(path.endswith(f"/{why}.xlsx") for path, why in rejected)
     assert tuples(out.report_table("quarantine").read().select("raw_hire_date")) == [("on file",)]
@@ -258,6 +259,7 @@ def test_predicted_categories_are_no_worse_than_the_titles_commonest(spark, data
     accuracy = np.mean([row[3] == row[4] for row in known])
     baseline = np.mean([row[3] == by_title.get(row[0], overall) for row in known])
     assert accuracy >= baseline - 0.02
+    out = out.of("job_category_prediction")
     assert_same_rows(out.report_table("accuracy").read(), [(len(known), accuracy, baseline)])
 
 

@@ -1,5 +1,6 @@
 """The series jobs that draw, write files, fit or guess."""
 
+import json
 import math
 import re
 from collections import Counter
@@ -61,7 +62,7 @@ def test_panels_follow_a_worked_example_and_report_what_is_left_out(spark, tmp_p
     )
 
     def reported(name, *columns):
-        return tuples(out.report_table(name).read().select(*columns))
+        return tuples(out.of("series_panels").report_table(name).read().select(*columns))
 
     assert reported("ambiguous_countries", "country", "n_males") == [("twice", 2)]
     assert reported("rejected_responses", "request", "verdict") == [("G_B2", "no_records")]
@@ -166,6 +167,8 @@ def test_countries_are_found_anywhere_and_in_any_spelling(spark, tmp_path):
         "Demand for Housing, Garland (DISCONTINUED)": "garland",
         "Gross Domestic Product by Outlay for Cote Vaerte ": "cote verte",
         "World Price of Salt": None,
+        "Salt " * 1000 + "in Garland" + " Pepper" * 1000: "garland",
+        "Gross Domestic Product for" + " Far" * 300: " ".join(["far"] * 300),
         "": None,
         None: None,
     }
@@ -190,3 +193,26 @@ def test_found_countries_agree_with_the_area_tags_they_never_saw(spark, data_dir
     agreed = n_couples(pair for pair in pairs if pair[1])
     assert agreed >= 0.98 * n_couples(area for area, _ in pairs)
     assert agreed >= 0.98 * n_couples(country for _, country in pairs if country)
+
+
+def test_a_folder_of_saved_responses_alone_gives_the_panels(spark, tmp_path, out):
+    gdp, *employment = ({"id": row[0], "title": row[1]} for row in country_series("", "Avalon"))
+    annual = gdp | {"id": "ANNUAL"}
+    bodies = {
+        "seriess/gdp": json.dumps({"seriess": [gdp, annual]}),
+        "seriess/quarterly": json.dumps({"seriess": [gdp, gdp]}),
+        "seriess/employment-population ratio;quarterly": json.dumps({"seriess": employment}),
+        "seriess/annual": "<html>",
+    }
+    for value, name in enumerate(["G", "F", "M", "ANNUAL"]):
+        bodies[f"observations/{name}"] = observations_body(("2020-01-01", str(value)))
+    for name, body in bodies.items():
+        path = tmp_path / "api_responses" / f"{name}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+
+    found = panels.search_page_panels(spark, str(tmp_path), out.root)
+    assert tuples(found) == [("avalon", "G", "F", "M", date(2020, 1, 1), 0.0, 1.0, 2.0)]
+    out = out.of("search_page_panels")
+    assert tuples(out.report_table("unsearched_tags").read()) == [("nsa",)]
+    assert tuples(out.report_table("rejected_searches").read().select("request")) == [("annual",)]

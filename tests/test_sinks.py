@@ -80,36 +80,47 @@ def test_any_text_survives_csv(spark, out):
     assert_same_rows(read_back(spark, out.path("csv"), rows.schema), rows)
 
 
+def drawing(spark, *keys):
+    return frame(spark, "sample_id int, key int", enumerate(keys))
+
+
 def test_any_value_survives_an_extract(spark, out):
-    values = [(7, text, n, date(1900, 3, 1), 1e-7 * n, n > 0) for n, text in enumerate(TEXTS)]
-    rows = frame(spark, "sample_id int, a string, n int, day date, x double, flag boolean", values)
-    files = ExtractFiles(out, "p", rows.columns[1:], ["n"])
-    assert_same_rows(files.read(files.write(rows), rows.schema), values, tolerance=0)
+    values = [(0, text, n, date(1900, 3, 1), 1e-7 * n, n > 0) for n, text in enumerate(TEXTS)]
+    rows = frame(spark, "key int, a string, n int, day date, x double, flag boolean", values)
+    files = ExtractFiles(out, "p", "key", rows.columns[1:], ["n"])
+    files.write(rows, drawing(spark, 0))
+    assert_same_rows(files.read([0], rows.schema), values, tolerance=0)
 
     sheet = sheet_rows(read_files(spark, files.folder, "xlsx")).where("sheet_row > 1")
     cells = sheet.select(F.col("texts")[0], *[F.col("numbers")[index] for index in (1, 2, 3)])
     assert tuples(cells) == [(text or None, n, 61, 1e-7 * n) for n, text in enumerate(TEXTS)]
 
 
-def test_a_large_extract_gets_no_workbook_and_a_huge_one_is_split(spark, out):
-    values = [(sample, n) for sample, size in enumerate([2, 3, 9]) for n in range(size)]
-    rows = frame(spark, "sample_id int, n int", values)
-    files = ExtractFiles(out, "p", ["n"], ["n"], sheet_rows=2, csv_rows=4)
-    assert_same_rows(files.read(files.write(rows), rows.schema), values)
-    parts = ["p_2.csv", "p_2.part1.csv", "p_2.part2.csv"]
-    assert names_in(files.folder) == ["p_0.csv", "p_0.xlsx", "p_1.csv", *parts]
-    assert csv_lines(local(files.folder) / parts[1]) == [["n"], ["4"], ["5"], ["6"], ["7"]]
-    assert_same_rows(out.report_table("oversized_extracts").read(), [(1, 3), (2, 9)])
+def test_an_extract_that_many_tasks_sort_is_still_one_file(spark, out):
+    values = [(key, n) for key, size in enumerate([2, 30, 90]) for n in reversed(range(size))]
+    files = ExtractFiles(out, "p", "key", ["n"], ["n"], sheet_rows=30, rows_per_task=20)
+    files.write(frame(spark, "key int, n int", values), drawing(spark, 2, 1, 2))
+    folder = local(files.folder)
+    assert names_in(files.folder) == ["p_0.csv", "p_1.csv", "p_1.xlsx", "p_2.csv"]
+    whole = [["n"], *[[str(n)] for n in range(90)]]
+    assert csv_lines(folder / "p_0.csv") == csv_lines(folder / "p_2.csv") == whole
+    sheet = plain.sheet_cells((folder / "p_1.xlsx").read_bytes())
+    assert [row[0] for row in sheet.values()] == ["n", *range(30)]
+    assert_same_rows(out.report_table("oversized_extracts").read(), [(0, 90), (2, 90)])
 
 
 def test_a_file_that_cannot_be_written_is_reported_and_stops_no_other(spark, out):
-    files = ExtractFiles(out, "p", ["n"], ["n"])
+    files, rows = ExtractFiles(out, "p", "key", ["key"], ["key"]), frame(spark, "key int", [(5,)])
     (local(files.folder) / "p_0.xlsx" / "in the way").mkdir(parents=True)
     with pytest.raises(OutputError, match="1 files"):
-        files.write(frame(spark, "sample_id int, n int", [(0, 0), (1, 0)]))
+        files.write(rows, drawing(spark, 5, 5))
     assert names_in(files.folder) == ["p_0.csv", "p_0.xlsx", "p_1.csv", "p_1.xlsx"]
     assert tuples(out.report_table("failed_writes").read().select("file")) == [("p_0.xlsx",)]
 
+    (local(files.folder) / "p_1.xlsx").write_text("damage that is made up for the test")
+    with pytest.raises(SparkRuntimeException, match="p_1.xlsx: unreadable"):
+        files.read_workbooks(rows.schema).collect()
+
 
 def test_a_table_continues_in_further_workbooks(spark, out):
     write_workbooks(out, spark.range(5).toDF("position"), 5, "t", ["position"], sheet_rows=2)

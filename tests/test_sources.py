@@ -1,5 +1,6 @@
 """The readers. The damaged and foreign files here are all made up for the tests."""
 
+import time
 from datetime import date
 
 import pytest
@@ -13,7 +14,7 @@ from chalkline.sources import csv_files, dbase, responses, workbooks
 from chalkline.sources.inputs import read_input
 from tests.support import plain
 from tests.support.files import dbase_file, workbook_package
-from tests.support.rows import frame, records, tuples
+from tests.support.rows import assert_same_rows, frame, records, tuples
 
 CSV_PIECES = st.sampled_from(["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n"])
 
@@ -42,7 +43,7 @@ def test_csv_types_are_inferred_and_quotes_respected(spark, tmp_path):
     path.write_text(
         'Name,Acres,"Raised, FY 2019"\n"The ""North""\nCollege",120000,"$12,500"\n B\\,,N/A\n'
     )
-    rows = csv_files.read_csv(spark, str(path))
+    rows = csv_files.read_csv(spark, str(path), line_breaks=True)
     assert rows.dtypes == [("Name", "string"), ("Acres", "int"), ("Raised, FY 2019", "string")]
     assert tuples(rows) == [('The "North"\nCollege', 120000, "$12,500"), (" B\\", None, "N/A")]
 
@@ -120,3 +121,38 @@ def test_workbook_cells_of_every_kind_are_read(spark):
         ("unreadable", 1, None, None),
         ("unreadable", 1, None, None),
     ]
+
+
+def test_a_long_sheet_comes_in_batches_unless_its_end_is_damaged(spark):
+    sheet = "".join(f"<row><c><v>{number}</v></c></row>" for number in range(1, 26))
+    files = [("whole", workbook_package(sheet)), ("torn", workbook_package(sheet + "<row>"))]
+    assert [len(rows) for _, rows in workbooks._sheet_batches(files[0][1], str, 10)] == [10, 10, 5]
+    rows = workbooks.sheet_rows(frame(spark, "name string, content binary", files), batch_rows=10)
+    expected = [("whole", None, n, float(n)) for n in range(1, 26)]
+    found = rows.select("name", "problem", "sheet_row", F.col("numbers")[0])
+    assert tuples(found) == [*expected, ("torn", "unreadable", 1, None)]
+
+
+def test_a_million_dbase_records_load_in_seconds(spark):
+    one, schema = dbase_file([(7,)], [("N", "N", 3)], end=b""), "n double"
+    content = one[:4] + (10**6).to_bytes(4, "little") + one[8:] + one[-4:] * (10**6 - 2) + b"   9"
+    start = time.monotonic()
+    tables = dbase.split_tables(frame(spark, "content binary", [(content,)]), schema)
+    found = dbase.table_records(tables, [], schema).agg(F.sum("n"), F.max_by("record_no", "n"))
+    assert tuples(found) == [(7_000_002, 999_999)] and time.monotonic() - start < 60
+
+
+def test_one_csv_input_spans_tasks_keeps_its_order_and_sets_bad_lines_aside(
+    spark, tmp_path, out, configure
+):
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+    lines = [f"2021-01-01,Alder,North,1001,{number},0" for number in range(2000)]
+    lines[700], lines[1500] = "2021-01-01,Alder", "2021-01-01,Alder,North,1001,n/a,0"
+    path = tmp_path / "county_daily.csv"
+    path.write_text("\n".join(["date,county,state,fips,cases,deaths", *lines]))
+    assert csv_files.read_csv(spark, str(path), inferSchema=False).rdd.getNumPartitions() > 5
+
+    rows = read_input(spark, str(tmp_path), "county_daily", out).select("row_id", "cases")
+    assert_same_rows(rows, [(n, n) for n in range(2000) if n not in (700, 1500)])
+    reported = out.report_table("unreadable_county_daily").read().select("row_id", "reason")
+    assert_same_rows(reported, [(700, "wrong_field_count"), (1500, "bad_cases")])

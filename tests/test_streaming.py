@@ -40,6 +40,7 @@ def report(row_id, day, cases):
     ("stream", "n_writes", "expected"),
     [
         (county.stream_county_rollup, 1, ("a", "s", 99, 0, date(2021, 1, 6), 1, 4)),
+        (county.stream_latest_report, 1, ("a", "s", date(2021, 1, 6), 1, 8, 0, None)),
         (county.stream_weekly_reports, 1, ("s", date(2021, 1, 4), 4, 3, 1)),
         (
             county.stream_revision_alerts,
@@ -48,7 +49,10 @@ def report(row_id, day, cases):
         ),
     ],
 )
-def test_a_crash_after_writing_doubles_nothing(deliver, monkeypatch, stream, n_writes, expected):
+def test_a_crash_after_writing_doubles_nothing(
+    deliver, monkeypatch, tmp_path, stream, n_writes, expected
+):
+    write_inputs(tmp_path, mask_survey=[])
     deliver(stream, "county_daily", [report(0, 5, 10)])
     add, writes = ResultTable.add, []
 
@@ -118,3 +122,11 @@ def test_compaction_keeps_the_result_and_drops_the_history(spark, out):
         result.add(frame(spark, "key int, value int", rows), batch_id)
     assert_same_rows(result.read(), [(1, None), (2, 2), (3, 4)])
     assert out.table("t").read().count() == 4
+
+
+def test_rows_that_accumulate_are_merged_into_few_folders(spark, out):
+    result = ResultTable(out.table("t"), compact_every=2)
+    for batch_id in range(5):
+        result.add(frame(spark, "value int", [(batch_id,)]), batch_id)
+    assert_same_rows(result.read(), zip(range(5)))
+    assert len({file.rpartition("/")[0] for file in result.read().inputFiles()}) == 2
