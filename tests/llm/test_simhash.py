@@ -79,7 +79,7 @@ def test_exactly_one_row_of_each_component_stays(spark, corpus, components):
         assert [row[0] for row in kept if row in members] == [smallest_id(members)]
 
 
-@pytest.mark.parametrize("max_distance, tile_size, n_blocks", [(4, 24, None), (3, 5000, 6)])
+@pytest.mark.parametrize("max_distance, tile_size, n_blocks", [(4, 12, None), (3, 40, 6)])
 def test_no_link_is_lost_in_crowded_cells(spark, configure, max_distance, tile_size, n_blocks):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
     rng = random.Random(7)
