@@ -10,13 +10,17 @@ import itertools
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
 _FRACTION_BITS = 52
-_SWAP_STEPS = 24
+_SWAP_STEPS = 32
+# Two odd multipliers that spread bits well: those of the MMIX and xorshift* generators.
+_MIXERS = (6364136223846793005, 2685821657736338717)
 # A Poisson variable with mean 1 exceeds 17 less often than a double can express.
 _POISSON_CDF = list(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(17)))
 
@@ -50,10 +54,17 @@ def permuted(index: Column, size: int, seed: int) -> Column:
     finds its own place without a sort (swap-or-not; Hoang, Morris and Rogaway, 2012).
     """
     generator = random.Random(seed)
-    keys = F.lit([generator.getrandbits(62) | 2**62 for _ in range(_SWAP_STEPS)])
-
-    def swap_or_not(place: Column, key: Column) -> Column:
-        partner = (key - place) % size
-        return F.when(F.xxhash64(key - F.greatest(place, partner)) < 0, partner).otherwise(place)
-
-    return F.aggregate(keys, index.cast("bigint"), swap_or_not)
+    steps = [(generator.randrange(size), generator.getrandbits(63)) for _ in range(_SWAP_STEPS)]
+
+    # NumPy does these steps for a whole batch several times faster than Spark's lambdas do.
+    def shuffle(indexes: pa.Array) -> pa.Array:
+        place = indexes.to_numpy().astype(np.int64)
+        for total, key in steps:
+            partner = total - place
+            partner += (partner >> 63) & size
+            coin = (np.maximum(place, partner) ^ key) * _MIXERS[0]
+            coin = (coin ^ (coin >> 32)) * _MIXERS[1]
+            place ^= (place ^ partner) & (coin >> 63)
+        return pa.array(place)
+
+    return F.arrow_udf(shuffle, "bigint")(index)
