@@ -18,7 +18,7 @@ from chalkline.functions.numbers import is_finite, whole_quotient
 from chalkline.functions.randomness import permuted, random_bits, random_fraction, random_index
 from chalkline.operators.aggregates import top_rows
 from chalkline.operators.ordering import number_rows, running_total
-from chalkline.runtime import broadcast_if_small, computed_once, task_count
+from chalkline.runtime import broadcast_if_small, computed_once, materialize, task_count
 
 # Fractional weights are turned into about this many lottery tickets in all.
 _TICKETS = 2**52
@@ -57,14 +57,7 @@ def draw_weighted(
     candidates: DataFrame, key: Sequence[str], n: int, seed: int, weight: str
 ) -> DataFrame:
     """``n`` independent draws in proportion to ``weight``; none if no weight is positive."""
-    candidates, size, total = _drawable(candidates, weight)
-    tickets = F.col(weight).cast("bigint")
-    if size and not isinstance(candidates.schema[weight].dataType, T.IntegralType):
-        tickets = F.ceil(F.col(weight).cast("double") / float(total) * _TICKETS)
-        total = candidates.agg(F.sum(tickets)).first()[0]
-    n = n if size else 0
-    draws = _draw_tickets(candidates.sparkSession, n, total, seed)
-    return _ticket_owners(candidates, key, tickets, draws, n, size, total)
+    return Lottery(candidates, key, weight).draw_independently(n, seed)
 
 
 def draw_counted_units(
@@ -75,13 +68,8 @@ def draw_counted_units(
     This is like expanding the counts, shuffling, and keeping the first ``n`` rows, but its cost
     depends on ``n`` and not on the number of units. A smaller sample is a prefix of a larger.
     """
-    counts, size, total = _drawable(counts, count)
-    n = min(n, total)
-    positions = counts.sparkSession.range(0, n, 1, task_count(counts.sparkSession, n))
-    ticket = permuted(F.col("sample_id"), max(int(total), 1), seed)
-    draws = computed_once(positions.toDF("sample_id"), _ticket=ticket)
-    tickets = F.col(count).cast("bigint")
-    return _ticket_owners(counts, key, tickets, draws, n, size, total)
+    whole = counts.withColumn(count, F.col(count).cast("bigint"))
+    return Lottery(whole, key, count).draw_distinct(n, seed)
 
 
 def draw(
@@ -114,6 +102,55 @@ def fan_out(rows: DataFrame, draws: DataFrame, key: Sequence[str], n: int) -> Da
     return rows.join(drawn, list(key)).select("sample_id", *rows.columns)
 
 
+class Lottery:
+    """Gives each candidate a run of tickets, laid out once for any number of draws.
+
+    A whole ``weight`` is the number of tickets, and fractional ones are scaled up.
+    """
+
+    def __init__(self, candidates: DataFrame, key: Sequence[str], weight: str):
+        owners, self._n_owners, total = _drawable(candidates, weight)
+        tickets = F.col(weight).cast("bigint")
+        if self._n_owners and not isinstance(owners.schema[weight].dataType, T.IntegralType):
+            tickets = F.ceil(F.col(weight).cast("double") / float(total) * _TICKETS)
+            total = owners.agg(F.sum(tickets)).first()[0]
+        runs = running_total(owners.withColumn("_tickets", tickets), [], key, "_tickets")
+        self._runs, self._columns = materialize(runs), owners.columns
+        self.n_tickets = int(total)
+
+    def draw_independently(self, n: int, seed: int) -> DataFrame:
+        """The owners of ``n`` tickets, each of which is put back; none if there is no ticket."""
+        n = n if self.n_tickets else 0
+        return self._owners(_draw_tickets(self._runs.sparkSession, n, self.n_tickets, seed), n)
+
+    def draw_distinct(self, n: int, seed: int) -> DataFrame:
+        """The owners of the first ``n`` tickets, at most, of the order that ``seed`` gives all."""
+        spark, n = self._runs.sparkSession, min(n, self.n_tickets)
+        positions = spark.range(0, n, 1, task_count(spark, n)).toDF("sample_id")
+        ticket = permuted(F.col("sample_id"), max(self.n_tickets, 1), seed)
+        return self._owners(computed_once(positions, _ticket=ticket), n)
+
+    def _owners(self, draws: DataFrame, n: int) -> DataFrame:
+        """Find the owner of each of the ``n`` draws, by an equi-join on ranges of tickets.
+
+        Draws fall evenly on the ranges, so the join stays linear in owners plus draws however
+        uneven the runs are.
+        """
+        n_ranges = max(1, min(self._n_owners, n, _MAX_TICKET_RANGES))
+        width = self.n_tickets // n_ranges + 1
+        first, ticket = F.col("before"), F.col("_ticket")
+        last = first + F.col("_tickets") - 1
+        ranges = F.sequence(whole_quotient(first, width), whole_quotient(last, width))
+        placed = draws.withColumn("_range", whole_quotient(ticket, width))
+        runs = self._runs.withColumn("_range", F.explode(ranges))
+        if n <= self._n_owners + n_ranges:
+            placed = broadcast_if_small(placed, n)
+        else:
+            runs = broadcast_if_small(runs, self._n_owners + n_ranges)
+        met = runs.join(placed, "_range").where(ticket.between(first, last))
+        return met.select("sample_id", *self._columns)
+
+
 def _draw_tickets(spark: SparkSession, n: int, total: int, seed: int) -> DataFrame:
     """``n`` independent tickets out of ``total``."""
     if n < 0:
@@ -122,36 +159,6 @@ def _draw_tickets(spark: SparkSession, n: int, total: int, seed: int) -> DataFra
     return draws.withColumn("_ticket", random_index(max(total, 1), seed, "sample_id"))
 
 
-def _ticket_owners(
-    owners: DataFrame,
-    key: Sequence[str],
-    tickets: Column,
-    draws: DataFrame,
-    n: int,
-    n_owners: int,
-    total: int,
-) -> DataFrame:
-    """Give each row a run of so many ``tickets``, and find the owner of each of the ``n`` draws.
-
-    The two meet in an equi-join on ranges of tickets. Draws fall evenly on the ranges, so the join
-    stays linear in owners plus draws however uneven the runs are.
-    """
-    n_ranges = max(1, min(n_owners, n, _MAX_TICKET_RANGES))
-    width = total // n_ranges + 1
-    first, ticket = F.col("before"), F.col("_ticket")
-    last = first + F.col("_tickets") - 1
-    ranges = F.sequence(whole_quotient(first, width), whole_quotient(last, width))
-    placed = draws.withColumn("_range", whole_quotient(ticket, width))
-    runs = running_total(owners.withColumn("_tickets", tickets), [], key, "_tickets")
-    runs = runs.withColumn("_range", F.explode(ranges))
-    if n <= n_owners + n_ranges:
-        placed = broadcast_if_small(placed, n)
-    else:
-        runs = broadcast_if_small(runs, n_owners + n_ranges)
-    met = runs.join(placed, "_range").where(ticket.between(first, last))
-    return met.select("sample_id", *owners.columns)
-
-
 def _drawable(candidates: DataFrame, weight: str) -> tuple[DataFrame, int, float]:
     """The candidates with a positive weight, their number and their total weight."""
     w = F.col(weight)
