@@ -286,11 +286,12 @@ def test_similar_names_miss_no_pair_of_any_length(spark):
     assert_same_rows(similar_names(left, right), everything.where("distance <= 2"))
 
 
-def test_names_with_one_opening_are_not_all_compared(spark):
+@pytest.mark.parametrize("n_names", [300, 2_000])
+def test_names_with_one_opening_are_not_all_compared(spark, n_names):
     generator, opening = random.Random(1), "the most serene and federated maritime republic of "
-    names = [opening + "".join(generator.choices("abcdefghij", k=9)) for _ in range(300)]
+    names = [opening + "".join(generator.choices("abcdefghij", k=9)) for _ in range(n_names)]
     edited = [name[: n % 59] + "é" + name[n % 59 + n % 3 :] for n, name in enumerate(names)]
     left, right = frame(spark, "a string", zip(names)), frame(spark, "b string", zip(edited))
     pairs = {*tuples(candidate_pairs(left, right).distinct())}
-    assert {*tuples(left.join(right).where("levenshtein(a, b) <= 2"))} <= pairs
+    assert {*tuples(left.repartition(8).join(right).where("levenshtein(a, b, 2) >= 0"))} <= pairs
     assert len(pairs) < 2 * len(names)
