@@ -14,7 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chalkline.functions.text import matches_whole
-from chalkline.llm.lexicon import FAMILY_ENDINGS, GIVEN_NAMES, OPENERS, TITLES
+from chalkline.llm.lexicon import (
+    FAMILY_ENDINGS,
+    GIVEN_NAMES,
+    INTRODUCTIONS,
+    OPENERS,
+    STREET_TYPES,
+    TITLES,
+)
 
 GIVEN_NAME = "given_name"
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
@@ -28,21 +35,38 @@ _ASSIGNMENT = r"""(?i:token|secret|password|key)["']?\s{0,3}[:=]\s{0,3}["']?"""
 _SECRET = rf"(?=[\w+/-]{{16}})(?:(?={_KEY_PREFIX})|(?<={_ASSIGNMENT}))[\w+/-]++"
 _OPENER, _GIVEN, _TITLE = ("|".join(words).title() for words in (OPENERS, ALL_GIVEN_NAMES, TITLES))
 _NAME_WORD = rf"(?!(?:{_OPENER}){_END})(?:\p{{Lu}}\p{{Ll}}++){{1,3}}{_END}"
-_PERSON = (
-    rf"{_START}(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})"
+_INTRODUCED = rf"(?<=\p{{L}} )(?<={_START}(?iu:{'|'.join(INTRODUCTIONS)}) )"
+_TITLED_OR_KNOWN = (
+    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
     rf"(?:(?:(?:{_TITLE})\.? ){{1,3}}+|(?=(?:{_GIVEN}) {_NAME_WORD}))"
+)
+_PERSON = (
+    rf"(?=\p{{Lu}}){_START}(?:{_TITLED_OR_KNOWN}|{_INTRODUCED})"
     rf"({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}})"
 )
 
 # A character of each class is replaced by one of that class's alphabet; other letters turn Latin.
-_ALPHABETS = {
+_LATIN_ALPHABETS = {
     r"\p{N}": "0123456789",
+    "[aeiouyà-æè-ïò-öù-ü]": "aeiou",
+    r"\p{L}": "bcdfghjklmnprstvwz",
+}
+_ALL_ALPHABETS = {
     "[аеёиоуыэюя]": "аеиоуя",
     r"\p{IsCyrillic}": "бвгдзклмнпрстфхш",
     "[αάεέηήιίοόυύωώ]": "αεηιου",
     r"\p{IsGreek}": "βγδθκλμνπρτφχ",
-    "[aeiouyà-æè-ïò-öù-ü]": "aeiou",
-    r"\p{L}": "bcdfghjklmnprstvwz",
+    r"\p{IsArmenian}": "աբգդեզիլկհմնոսվտր",
+    r"\p{IsGeorgian}": "აბგდევზთიკლმნორსტუ",
+    r"\p{IsHebrew}": "אבגדהוזחטילסעקרשת",
+    r"\p{IsArabic}": "ابتجحدرزسشعفقكلمنهوي",
+    r"\p{IsDevanagari}": "कगचजटतदनपबमयरलवसह",
+    r"\p{IsThai}": "กขคงจชดตทนบปพมยรลวสอ",
+    r"\p{IsHangul}": "가경기나도미민서선수영우원윤은재정준지진하현호희",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすたちとなのはひまみもやゆよらりるわ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスタチトナノハヒマミモヤユヨラリルワ",
+    r"\p{IsHan}": "安白本川春大方高光海和花江金林美明平青秋山石水松天田文西小永月中",
+    **_LATIN_ALPHABETS,
 }
 _HEX_ALPHABET = {r"\p{XDigit}": "0123456789abcdef"}
 
@@ -65,8 +89,9 @@ def has_mention(text: Column) -> Column:
 def mention_pattern(text: Column) -> Column:
     """The pattern of all mentions in this text.
 
-    A person is introduced by a form of address, or by a known given name and a further capitalised
-    word. Each word of that name is then a mention wherever it stands in the text.
+    A person is introduced by a form of address, by a phrase such as "my name is", or by a known
+    given name and a further capitalised word. Each word of that name is then a mention wherever it
+    stands in the text.
     """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
     words = F.regexp_extract_all(F.concat_ws(" ", people, F.upper(people)), F.lit(r"\p{L}+"), 0)
@@ -98,7 +123,7 @@ def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
-def _scramble(text: Column, seed: Column, alphabets: dict[str, str] = _ALPHABETS) -> Column:
+def _scramble(text: Column, seed: Column, alphabets: dict[str, str] = _LATIN_ALPHABETS) -> Column:
     def replace(old: Column, place: Column) -> Column:
         small, lot = F.lower(old), F.xxhash64(seed, place)
 
@@ -111,15 +136,19 @@ def _scramble(text: Column, seed: Column, alphabets: dict[str, str] = _ALPHABETS
     return F.array_join(F.transform(_characters(text), replace), "")
 
 
-def _scramble_between(opening: str = "", ending: str = "", may_grow: bool = False) -> Callable:
-    """Draws that keep the part of a value that fits ``opening`` or ``ending``."""
+def _scramble_between(opening: str = "", ending: str = "", worded: bool = False) -> Callable:
+    """Draws that keep the part of a value that fits ``opening`` or ``ending``.
+
+    A ``worded`` value may be in any script and has no fixed length, so its stand-in can grow.
+    """
     parts = rf"\A((?:{opening})?)(.+?)((?:{ending})?)\z"
+    alphabets = _ALL_ALPHABETS if worded else _LATIN_ALPHABETS
 
     def draw(value: Column, seed: Column, growth: int) -> Column:
         before, middle, after = (F.regexp_extract(value, parts, group) for group in (1, 2, 3))
-        if may_grow:
+        if worded:
             middle = F.concat(F.repeat(F.regexp_extract(middle, r"\A.\p{L}?", 0), growth), middle)
-        return F.concat(before, _scramble(middle, seed), after)
+        return F.concat(before, _scramble(middle, seed, alphabets), after)
 
     return draw
 
@@ -134,6 +163,11 @@ def _draw_address(value: Column, seed: Column, _: int) -> Column:
     return F.concat_ws(".", F.pmod(first, 223) + 1, *[F.pmod(lot, 256) for lot in others])
 
 
+def _draw_house(value: Column, seed: Column, _: int) -> Column:
+    """A house number without a leading zero, and a street's name."""
+    return F.regexp_replace(_scramble(value, seed), r"\A0", "1")
+
+
 def _draw_card(value: Column, seed: Column, _: int) -> Column:
     """A number of the same length and first digit, which passes the Luhn check."""
     body = F.concat(F.left(value, F.lit(1)), _scramble(F.substring(value, 3, 99), seed))
@@ -191,7 +225,7 @@ KINDS = {
     "email": Kind(
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
         F.lower,
-        _scramble_between(ending=r"\.\p{L}+", may_grow=True),
+        _scramble_between(ending=r"\.\p{L}+", worded=True),
         _in_case,
     ),
     "phone": Kind(
@@ -211,6 +245,13 @@ KINDS = {
         rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _as_is, _draw_address, _as_is
     ),
     "ipv6": Kind(r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}", F.lower, _draw_hex, _in_case),
+    "mac_address": Kind(r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}", F.lower, _draw_hex, _in_case),
+    "street_address": Kind(
+        rf"\d{{1,5}}+ (?:\p{{Lu}}\p{{Ll}}++ ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
+        lambda mention: F.regexp_replace(mention, r" \w+\z", ""),
+        _draw_house,
+        lambda new, mention: F.concat_ws(" ", new, F.substring_index(mention, " ", -1)),
+    ),
 }
 _IDENTIFIER = "|".join([*(kind.pattern for kind in KINDS.values()), _SECRET])
 
@@ -221,7 +262,7 @@ KINDS |= {
     "family_name": Kind(
         r"\p{Lu}++|(?:\p{Lu}\p{Ll}++){1,3}",
         F.lower,
-        _scramble_between(ending="|".join(FAMILY_ENDINGS), may_grow=True),
+        _scramble_between(ending="|".join(FAMILY_ENDINGS), worded=True),
         _in_case,
     ),
     "secret": Kind(_SECRET, _as_is, _scramble_between(opening=_KEY_PREFIX), _as_is),

@@ -43,6 +43,22 @@ PRONOUNS = "he him his himself she her hers herself".split()
 # Forms of address, after which a capitalised word names a person.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Srta".split()
 
+# Phrases with which people give their name.
+INTRODUCTIONS = [
+    "my name is",
+    "signed by",
+    "je m'appelle",
+    "ich heiße",
+    "mein name ist",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+]
+
+# Words that end the name of a street in English, and their short forms.
+STREET_TYPES = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Ln".split()
+
 # Common given names by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): """

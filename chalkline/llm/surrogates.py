@@ -30,9 +30,10 @@ MAX_ATTEMPTS = 64
 def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text``, and add the number of mentions replaced as ``n_replaced``.
 
-    E-mail and IP addresses, telephone, card, account and social security numbers, access tokens and
-    introduced names are replaced. A text without any, so also a null or empty one, stays as it is
-    and is not shuffled. No other column is read, and repeated rows come out repeated.
+    E-mail, IP, MAC and street addresses, telephone, card, account and social security numbers,
+    access tokens and introduced names are replaced. A text without any, so also a null or empty
+    one, stays as it is and is not shuffled. No other column is read, repeated rows come out
+    repeated, and no rows give no rows.
 
     Whoever knows ``secret`` can test guesses at an original. It appears in the query plan, so add
     it to ``spark.sql.redaction.string.regex`` where others can read the plans.

@@ -5,6 +5,7 @@ import itertools
 import re
 
 import pytest
+import regex
 
 from chalkline.llm.lexicon import GIVEN_NAMES
 from chalkline.llm.surrogates import assign_surrogates, replace_entities
@@ -109,3 +110,34 @@ def test_collisions_are_drawn_again_and_the_secret_matters(spark, new):
     surrogates = {row["surrogate"] for row in found}
     assert len(found) == len(surrogates) == len(rows)
     assert not surrogates & {*names, new["192.0.2.17"]}
+
+
+def rewrite(spark, texts):
+    found = replace_entities(documents(spark, enumerate(texts)), SECRET)
+    return [row["text"] for row in records(found.orderBy("doc_id"))]
+
+
+def test_addresses_scripts_and_introduced_names(spark):
+    layouts = {
+        "at 221 Old Quill Street": r"at [1-9]\d\d [A-Z][a-z]{2} [A-Z][a-z]{4} Street",
+        "at 221 Old Quill St.": r"at [1-9]\d\d \w+ \w+ St\.",
+        "02:00:5E:10:AB:CD": r"[\dA-F]{2}(:[\dA-F]{2}){5}",
+        "My name is Zorbina. Ask Zorbina!": r"My name is ([A-Z][a-z]{6})\. Ask \1!",
+        "my name is Dr. Quillon": r"my name is Dr\. [A-Z][a-z]{6}",
+        "Меня зовут Зорбина": r"Меня зовут \p{Cyrillic}{7}",
+        "Dr. Զորբյան": r"Dr\. \p{Lu}\p{Armenian}{6}",
+        "测试用户@example.org": r"\p{Han}{4}@[a-z]{7}\.org",
+        "테스트@example.org": r"\p{Hangul}{3}@[a-z]{7}\.org",
+        "ためしテスト@example.org": r"\p{Hiragana}{3}\p{Katakana}{3}@[a-z]{7}\.org",
+        "تجربة@example.org": r"\p{Arabic}{5}@[a-z]{7}\.org",
+    }
+    clean = ["Designed by Quillworks", "3 Quill Streets", "at 10:15:30", "my name is not Given"]
+    after = dict(zip([*layouts, *clean], rewrite(spark, [*layouts, *clean]), strict=True))
+    for text, layout in layouts.items():
+        assert after[text] != text and regex.fullmatch(layout, after[text])
+    assert after["at 221 Old Quill Street"].startswith(after["at 221 Old Quill St."][:-1])
+    assert [after[text] for text in clean] == clean
+
+
+def test_no_rows_give_no_rows(spark):
+    assert rewrite(spark, []) == []
