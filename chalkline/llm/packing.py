@@ -58,6 +58,7 @@ def cut_pieces(
                     ),
                 }
                 yield pa.record_batch(columns)
+        encoder.release()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text()).toDF("doc_id", "text")
     return texts.mapInArrow(cut, _PIECE)

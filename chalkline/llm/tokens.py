@@ -72,6 +72,11 @@ class Encoder:
                 ids = self._encode_each(texts[chunk])
             yield chunk, ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
 
+    def release(self) -> None:
+        """Forget all words and return their memory, as the worker lives on beside later stages."""
+        self._words, self._pieces = _Memory(), _Memory()
+        pa.default_memory_pool().release_unused()
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -124,5 +129,6 @@ def token_count(vocabulary: Vocabulary) -> Column:
         encoder = Encoder(vocabulary)
         for texts in batches:
             yield pa.array(np.concatenate([counts for _, _, counts in encoder.encode(texts)]))
+        encoder.release()
 
     return F.arrow_udf(count, "bigint")(whole_text())
