@@ -13,6 +13,8 @@ import numpy as np
 
 from chalkline.llm.adam import minimize
 
+DROPOUT = 0.25
+
 _BATCH_ROWS = 256
 _BLOCK_ROWS = 2_048
 # Chi-squared values from which an effect is taken for real: among many terms, and among all pairs.
@@ -39,12 +41,16 @@ def fit_machine(
     rank: int,
     steps: int,
     seed: int,
+    dropout: float = DROPOUT,
 ) -> Machine:
     """Minimise the log loss by stochastic gradients, under a normal prior for every term.
 
     Terms far outnumber labels, so a prior is narrow unless there is ``evidence`` of an effect: the
     given chi-squared value for a term's weight, and that of its best pair for its vector. With
     ``rank`` 0 there are no pairs, which leaves a logistic regression.
+
+    Each step hides the share ``dropout`` of the terms (Wager, Wang and Liang, 2013). Terms that
+    mostly come in crowds must then count alone too, and so still mark a text that has few of them.
     """
     rng, n_rows = np.random.default_rng(seed), len(labels)
     alone = _belief(evidence, _SIGNIFICANT_ALONE)
@@ -60,6 +66,7 @@ def fit_machine(
     def gradients() -> Machine:
         machine, chosen = current(), rng.choice(n_rows, min(n_rows, _BATCH_ROWS), replace=False)
         rows = present[chosen].astype(np.float32)
+        rows *= rng.random(rows.shape, np.float32) >= dropout
         errors = (machine.probability(rows) - labels[chosen]) / len(chosen)
         by_weight = errors @ rows
         by_factor = rows.T @ (errors[:, None] * (rows @ machine.factors))

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from chalkline.llm.factorization import Machine
+from chalkline.llm.factorization import Machine, fit_machine
 from chalkline.llm.queries import toxicity_scores
 from chalkline.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
@@ -26,6 +26,18 @@ def test_the_score_sums_all_weights_and_pairs():
     assert machine.probability(np.isin([range(6)], terms) * 1.0) == pytest.approx([expected])
 
 
+def test_terms_that_were_only_seen_together_also_count_alone():
+    labels = (np.arange(600) % 6 == 0).astype(np.float32)
+    # Three terms that all toxic texts have, and ten that every text has.
+    present = np.hstack([np.outer(labels, np.ones(3)), np.ones((600, 10))]).astype(np.uint8)
+    singly, evidence = np.hstack([np.eye(3), np.ones((3, 10))]), np.full(13, 100.0)
+
+    def scores_alone(**options):
+        return fit_machine(present, labels, evidence, 2, 300, 1, **options).probability(singly)
+
+    assert scores_alone().min() > 0.5 > scores_alone(dropout=0).min()
+
+
 def test_pairs_are_learned_that_single_weights_cannot_express(spark):
     rng = random.Random(10)
     pairs = [(rng.choice(["slimy", "rusty"]), rng.choice(["gnomes", "elves"])) for _ in range(900)]
