@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from chalkline.functions.text import matches_whole
 from chalkline.llm.lexicon import (
     FAMILY_ENDINGS,
+    FRENCH_STREET_TYPES,
+    GIVEN_ENDINGS,
     GIVEN_NAMES,
     INTRODUCTIONS,
     OPENERS,
+    SPANISH_STREET_TYPES,
+    STREET_ENDINGS,
+    STREET_PARTICLES,
     STREET_TYPES,
     TITLES,
 )
@@ -30,6 +35,7 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # No identifier or secret comes without one of these, which are quick to look for.
 _IDENTIFIER_HINT = "[0-9@:=_-]|AKIA"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
 _KEY_PREFIX = "AKIA|gh[opsu]_|sk-|xox[bp]-"
 _ASSIGNMENT = r"""(?i:token|secret|password|key)["']?\s{0,3}[:=]\s{0,3}["']?"""
 _SECRET = rf"(?=[\w+/-]{{16}})(?:(?={_KEY_PREFIX})|(?<={_ASSIGNMENT}))[\w+/-]++"
@@ -45,6 +51,23 @@ _PERSON = (
     rf"({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}})"
 )
 
+_STREET, _STRASSE, _RUE, _CALLE, _PARTICLE = map(
+    "|".join,
+    (STREET_TYPES, STREET_ENDINGS, FRENCH_STREET_TYPES, SPANISH_STREET_TYPES, STREET_PARTICLES),
+)
+_PROPER = r"\p{Lu}\p{Ll}++"
+_NAMED_AFTER = rf"(?:(?:{_PARTICLE}) ){{0,2}}(?:[dl]['’])?{_PROPER}(?:[ -]{_PROPER}){{0,2}}"
+_HOUSE = "|".join(
+    [
+        rf"\d{{1,5}}+(?: (?:{_PROPER} ){{1,3}}(?:{_STREET})|,? (?iu:{_RUE}) {_NAMED_AFTER})",
+        rf"{_PROPER}(?=\.? \d)(?<={_STRASSE})\.? \d{{1,3}}+[a-z]?",
+        rf"(?i:{_CALLE}) {_NAMED_AFTER},? \d{{1,3}}+",
+    ]
+)
+# An English address may abbreviate its last word, which is therefore no part of its value.
+_LAST_WORD = rf" (?:{_STREET})\z"
+_STREET_WORD = rf"{_START}(?:(?iu:{_RUE}|{_CALLE}|{_PARTICLE}) |[dl]['’])|(?:{_STRASSE})(?=\.? \d)"
+
 # A character of each class is replaced by one of that class's alphabet; other letters turn Latin.
 _LATIN_ALPHABETS = {
     r"\p{N}": "0123456789",
@@ -124,6 +147,8 @@ def _characters(text: Column) -> Column:
 
 
 def _scramble(text: Column, seed: Column, alphabets: dict[str, str] = _LATIN_ALPHABETS) -> Column:
+    """Other letters and digits in the same places and case."""
+
     def replace(old: Column, place: Column) -> Column:
         small, lot = F.lower(old), F.xxhash64(seed, place)
 
@@ -164,8 +189,13 @@ def _draw_address(value: Column, seed: Column, _: int) -> Column:
 
 
 def _draw_house(value: Column, seed: Column, _: int) -> Column:
-    """A house number without a leading zero, and a street's name."""
-    return F.regexp_replace(_scramble(value, seed), r"\A0", "1")
+    """A house number without a leading zero, and another name for the same type of street."""
+
+    def replace(piece: Column, place: Column) -> Column:
+        return F.when(F.length(piece) > 1, piece).otherwise(_scramble(piece, F.concat(seed, place)))
+
+    pieces = F.regexp_extract_all(value, F.lit(f"{_STREET_WORD}|."), 0)
+    return F.regexp_replace(F.array_join(F.transform(pieces, replace), ""), r"(?<!\d)0", "1")
 
 
 def _draw_card(value: Column, seed: Column, _: int) -> Column:
@@ -244,13 +274,18 @@ KINDS = {
     "ipv4": Kind(
         rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _as_is, _draw_address, _as_is
     ),
-    "ipv6": Kind(r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}", F.lower, _draw_hex, _in_case),
+    "ipv6": Kind(
+        rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:(?:{_HEXTET}:){{2,6}}|(?i:fe80):)(?::{_HEXTET}){{1,5}}",
+        F.lower,
+        _draw_hex,
+        _in_case,
+    ),
     "mac_address": Kind(r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}", F.lower, _draw_hex, _in_case),
     "street_address": Kind(
-        rf"\d{{1,5}}+ (?:\p{{Lu}}\p{{Ll}}++ ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
-        lambda mention: F.regexp_replace(mention, r" \w+\z", ""),
+        _HOUSE,
+        lambda mention: F.regexp_replace(mention, _LAST_WORD, ""),
         _draw_house,
-        lambda new, mention: F.concat_ws(" ", new, F.substring_index(mention, " ", -1)),
+        lambda new, mention: F.concat(new, F.regexp_extract(mention, _LAST_WORD, 0)),
     ),
 }
 _IDENTIFIER = "|".join([*(kind.pattern for kind in KINDS.values()), _SECRET])
@@ -262,7 +297,7 @@ KINDS |= {
     "family_name": Kind(
         r"\p{Lu}++|(?:\p{Lu}\p{Ll}++){1,3}",
         F.lower,
-        _scramble_between(ending="|".join(FAMILY_ENDINGS), worded=True),
+        _scramble_between(ending="|".join(FAMILY_ENDINGS + GIVEN_ENDINGS), worded=True),
         _in_case,
     ),
     "secret": Kind(_SECRET, _as_is, _scramble_between(opening=_KEY_PREFIX), _as_is),

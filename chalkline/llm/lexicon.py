@@ -58,6 +58,12 @@ INTRODUCTIONS = [
 
 # Words that end the name of a street in English, and their short forms.
 STREET_TYPES = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Ln".split()
+# Endings of German street names.
+STREET_ENDINGS = "straße strasse str gasse allee weg platz".split()
+# Words that open the name of a street in French and in Spanish, and those that may follow them.
+FRENCH_STREET_TYPES = "rue avenue boulevard impasse chemin allée quai".split()
+SPANISH_STREET_TYPES = "calle avenida paseo plaza camino".split()
+STREET_PARTICLES = "de du des del la las los".split()
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -83,3 +89,5 @@ GIVEN_NAMES = {
 
 # Endings of family names that show the bearer's gender.
 FAMILY_ENDINGS = "ova ová ov ska ski dóttir son ова ева ина ская ов ев ин ский ου ος ης ας".split()
+# Endings that show it in given names which are not listed above.
+GIVEN_ENDINGS = "a ine ette elle o us а я й α η".split()

@@ -121,6 +121,16 @@ def test_addresses_scripts_and_introduced_names(spark):
     layouts = {
         "at 221 Old Quill Street": r"at [1-9]\d\d [A-Z][a-z]{2} [A-Z][a-z]{4} Street",
         "at 221 Old Quill St.": r"at [1-9]\d\d \w+ \w+ St\.",
+        "in der Quillstraße 12a": r"in der [A-Z][a-z]{4}straße [1-9]\d[a-z]",
+        "Zorbstr. 7": r"[A-Z][a-z]{3}str\. [1-9]",
+        "au 18, rue de la Quillière": r"au [1-9]\d, rue de la [A-Z][a-z]{8}",
+        "4 Avenue d'Orbine": r"[1-9] Avenue d'[A-Z][a-z]{5}",
+        "en Calle del Zorbal, 205": r"en Calle del [A-Z][a-z]{5}, [1-9]\d\d",
+        "2001:db8::8a2e:7334": r"[\da-f]{4}:[\da-f]{3}::[\da-f]{4}:[\da-f]{4}",
+        "FE80::1FF:FE23": r"[\dA-F]{4}::[\dA-F]{3}:[\dA-F]{4}",
+        "Sra. Quillinda": r"Sra\. [A-Z][a-z]{7}a",
+        "Sr. Quillindo": r"Sr\. [A-Z][a-z]{7}o",
+        "je m'appelle Zorbette": r"je m'appelle [A-Z][a-z]{3}ette",
         "02:00:5E:10:AB:CD": r"[\dA-F]{2}(:[\dA-F]{2}){5}",
         "My name is Zorbina. Ask Zorbina!": r"My name is ([A-Z][a-z]{6})\. Ask \1!",
         "my name is Dr. Quillon": r"my name is Dr\. [A-Z][a-z]{6}",
@@ -132,10 +142,12 @@ def test_addresses_scripts_and_introduced_names(spark):
         "تجربة@example.org": r"\p{Arabic}{5}@[a-z]{7}\.org",
     }
     clean = ["Designed by Quillworks", "3 Quill Streets", "at 10:15:30", "my name is not Given"]
+    clean += ["std::face and add::bed", "Der Parkplatz 2021", "la calle es larga 12", "Platz 3"]
     after = dict(zip([*layouts, *clean], rewrite(spark, [*layouts, *clean]), strict=True))
     for text, layout in layouts.items():
         assert after[text] != text and regex.fullmatch(layout, after[text])
     assert after["at 221 Old Quill Street"].startswith(after["at 221 Old Quill St."][:-1])
+    assert not any("Quill" in after[text] or "Zorb" in after[text] for text in layouts)
     assert [after[text] for text in clean] == clean
 
 
