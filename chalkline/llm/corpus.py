@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.text import named
 from chalkline.operators.columns import require_columns
-from chalkline.runtime import shared_folder, spread
+from chalkline.runtime import shared_folder
 
 COLUMNS = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"},
@@ -24,7 +24,9 @@ COLUMNS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load ``<name>.parquet`` with all its columns; those that the operators need are typed."""
     rows = require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), COLUMNS[name], name)
-    return spread(rows.withColumns({c: F.col(c).cast(kind) for c, kind in COLUMNS[name].items()}))
+    typed = rows.withColumns({c: F.col(c).cast(kind) for c, kind in COLUMNS[name].items()})
+    cores = spark.sparkContext.defaultParallelism
+    return typed.repartition(cores, next(iter(COLUMNS[name]))) if _idles(rows, cores) else typed
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -68,3 +70,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def _idles(scan: DataFrame, cores: int) -> bool:
+    """Whether half the cores would get no rows. A file's splits are empty within a row group."""
+    if 2 * len(scan.inputFiles()) > cores:
+        return False
+    splits = scan.select(F.spark_partition_id().alias("split"))
+    return 2 * splits.agg(F.size(F.collect_set("split"))).first()[0] <= cores
