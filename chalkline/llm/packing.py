@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chalkline.llm.corpus import other_columns, spare_name, whole_text
 from chalkline.llm.numbering import group_sizes, number_within
 from chalkline.llm.packing_plan import DEPTH, LENGTH_BINS, Pattern, plan_packing
-from chalkline.llm.texts import bounds, places_in_runs
+from chalkline.llm.texts import bounds, limit_batches, places_in_runs
 from chalkline.llm.tokens import Encoder, Vocabulary
 
 WINDOW = 4096
@@ -60,6 +60,7 @@ def cut_pieces(
                 yield pa.record_batch(columns)
         encoder.release()
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text()).toDF("doc_id", "text")
     return texts.mapInArrow(cut, _PIECE)
 

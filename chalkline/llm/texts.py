@@ -8,12 +8,24 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.corpus import whole_text
 
 CHUNK_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python about 4 MB at a time, unless the session sets its own limit.
+
+    Spark's default suits narrow rows. A batch of texts is held several times over outside the heap,
+    by the executor and by its worker. A longer text is still sent whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def chunk_ranges(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -29,6 +41,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunk_ranges(texts)])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, result_type)(whole_text())
 
 

@@ -11,17 +11,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chalkline.llm.corpus import whole_text
-from chalkline.llm.texts import bounds, chunk_ranges, split_words
+from chalkline.llm.texts import BATCH_BYTES, bounds, chunk_ranges, limit_batches, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_CHUNK_BYTES = 6 * 2**20
-_REMEMBERED_BYTES = 48 * 2**20
+# A batch ends just beyond its limit, and should still be one chunk.
+_CHUNK_BYTES = BATCH_BYTES + 2**20
+_REMEMBERED_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 200
 _LATIN_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _PLAIN_WORD = f"^({_LATIN_LETTERS})([.,;:!?#$%&*]*)$"
@@ -61,20 +62,21 @@ class Encoder:
         if self._by_word:
             last = [i for token, i in tokenizer.get_vocab().items() if token.endswith(mark)]
             self._ends_word[last] = True
-        self._words, self._pieces = _Memory(), _Memory()
+        self._pieces = _Memory()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one range of texts after another: the range, all its ids, and how many each has."""
         for chunk in chunk_ranges(texts, _CHUNK_BYTES):
             if self._by_word:
-                ids = self._words.ids_of(texts[chunk], self._encode_words)
+                ids = _Memory().ids_of(texts[chunk], self._encode_words)
             else:
                 ids = self._encode_each(texts[chunk])
+            pa.default_memory_pool().release_unused()
             yield chunk, ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
 
     def release(self) -> None:
         """Forget all words and return their memory, as the worker lives on beside later stages."""
-        self._words, self._pieces = _Memory(), _Memory()
+        self._pieces = _Memory()
         pa.default_memory_pool().release_unused()
 
     def _ids(self, text: str) -> list[int]:
@@ -131,4 +133,5 @@ def token_count(vocabulary: Vocabulary) -> Column:
             yield pa.array(np.concatenate([counts for _, _, counts in encoder.encode(texts)]))
         encoder.release()
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(count, "bigint")(whole_text())
