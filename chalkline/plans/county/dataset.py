@@ -75,7 +75,8 @@ def mask_shares(masks: DataFrame) -> DataFrame:
 
 def build_dataset(daily: DataFrame, masks: DataFrame, out: Output | None = None) -> DataFrame:
     """The rollup with each county's shares, null where unknown. ``out`` gets the quarantine."""
-    shares = mask_shares(masks)
+    # The survey grows with the counties, and is far larger in memory than Spark's estimate of it.
+    shares = mask_shares(masks).hint("merge")
     return enrich(roll_up(daily, out), shares, "fips")
 
 
