@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.guards import all_that_hold, first_that_holds, unreadable
@@ -13,38 +13,48 @@ from chalkline.operators.joins import enrich, look_up
 from chalkline.operators.reshape import union_all
 from chalkline.plans.county.dataset import mask_shares, roll_up
 from chalkline.plans.county.reports import (
+    DAY,
     PLACE,
     UNKNOWN_COUNTY,
     placed_reports,
     standardize_reports,
 )
-from chalkline.runtime import materialize, measured
+from chalkline.runtime import holding_task_count, materialize
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
 
 
+def superseded_reports(daily: DataFrame) -> DataFrame:
+    """The raw reports that a later one follows with the same place, in any case, and date text."""
+    day = [F.lower("county"), F.lower("state"), F.col("date")]
+    # Leading with the hash lets the sort compare numbers; the day itself settles collisions.
+    last_row_id = F.max("row_id").over(Window.partitionBy("_hash", *day))
+    return (
+        daily.dropna(subset=DAY)
+        .repartition(holding_task_count(daily.sparkSession, daily.count()), F.xxhash64(*day))
+        .withColumn("_hash", F.xxhash64(*day))
+        .withColumn("_last_row_id", last_row_id)
+        .where(F.col("row_id") < F.col("_last_row_id"))
+        .drop("_hash", "_last_row_id")
+    )
+
+
 def broken_rules(daily: DataFrame) -> DataFrame:
     """The raw reports, once for each ``rule`` that they break."""
-    day = {"_county": F.lower("raw.county"), "_state": F.col("state"), "_date": F.col("raw.date")}
-    reports = standardize_reports(daily).withColumns(day)
-    repeated_days = (
-        reports.groupBy(*day)
-        .agg(F.max("row_id").alias("last_row_id"), F.count("*").alias("n_reports"))
-        .where(F.col("n_reports") > 1)
-    )
     rules = {
         "no_place": F.col("raw.county").isNull() | F.col("raw.state").isNull(),
-        "unknown_county": F.col("_county") == UNKNOWN_COUNTY,
+        "unknown_county": F.lower("raw.county") == UNKNOWN_COUNTY,
         "no_date": F.col("raw.date").isNull(),
         "bad_date": unreadable(F.col("raw.date"), F.col("date")),
         "bad_fips": ~is_integer_code(F.col("raw.fips")),
         "negative_count": (F.col("cases") < 0) | (F.col("deaths") < 0),
         "deaths_over_cases": F.col("deaths") > F.col("cases"),
-        "superseded": F.col("row_id") < F.col("last_row_id"),
     }
-    compared = enrich(reports, measured(repeated_days), *day)
-    offenders = compared.where(first_that_holds(rules).isNotNull())
-    return offenders.select("raw.*", F.explode(all_that_hold(rules)).alias("rule"))
+    offenders = standardize_reports(daily).where(first_that_holds(rules).isNotNull())
+    return union_all(
+        offenders.select("raw.*", F.explode(all_that_hold(rules)).alias("rule")),
+        superseded_reports(daily).withColumn("rule", F.lit("superseded")),
+    )
 
 
 @job

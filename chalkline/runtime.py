@@ -19,6 +19,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_ROW_LIMIT = 500_000
 BROADCAST_BYTE_LIMIT = 64 * 2**20
 ROWS_PER_TASK = 5_000_000
+# The rows with text keys that a task can sort or hash within a few hundred MB.
+HELD_ROWS_PER_TASK = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +63,15 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return cores * max(1, math.ceil(n_rows / ROWS_PER_TASK / cores))
 
 
+def holding_task_count(spark: SparkSession, n_rows: int) -> int:
+    """:func:`task_count` for tasks that keep all their rows in memory, to sort or to hash them.
+
+    Adaptive execution sizes tasks by compressed bytes, which says little about that memory, and it
+    never makes more of them than the session has shuffle partitions.
+    """
+    return task_count(spark, n_rows * ROWS_PER_TASK // HELD_ROWS_PER_TASK)
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast narrow rows of a known number; beyond the limit the join shuffles as usual."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows
