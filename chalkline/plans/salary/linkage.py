@@ -1,7 +1,7 @@
 """Telling which rows of the HR exports are the same person.
 
 No two rows are ever compared. Every identified person is filed under each key by which an
-incomplete row could ask for them, and an incomplete row is linked if its key names exactly one.
+incomplete row asks for them, and an incomplete row is linked if its key names exactly one.
 A common name therefore costs one aggregate row instead of a quadratic number of pairs.
 """
 
@@ -18,7 +18,7 @@ from chalkline.operators.reshape import union_all
 from chalkline.plans.salary.people import PERSON
 from chalkline.plans.salary.roster import HIRE_DATE, load_roster
 from chalkline.plans.salary.workbooks import workbook_rows
-from chalkline.runtime import materialize, measured
+from chalkline.runtime import broadcast_if_small, materialize, measured
 from chalkline.sources.inputs import read_input
 
 RECORD = [
@@ -41,7 +41,9 @@ _MAX_AGE = 120
 def link_records(records: DataFrame) -> DataFrame:
     """Put a ``person_id`` and how it was found, ``link``, in front of standardized rows."""
     described = materialize(_with_profile(records))
-    profiles = materialize(_with_own_id(described.select("profile").distinct()))
+    profiles = _with_own_id(described.select("profile").distinct())
+    profiles = materialize(profiles.select("profile", "own_id", "identified"))
+    profiles = profiles.select("*", "profile.*")
 
     identified = F.col("identified")
     incomplete = profiles.where(~identified & F.col("row").isNull())
@@ -125,15 +127,9 @@ def _only_matches(incomplete: DataFrame, people: DataFrame) -> DataFrame:
     """The ``match`` of each incomplete profile that fits exactly one of the people."""
     known = F.struct(*[F.col(field).isNotNull().alias(field) for field in _EVIDENCE])
     asking = incomplete.withColumn("known", known)
-    # Five fields that are known or not allow 32 patterns at most.
-    patterns = asking.agg(F.collect_set("known")).scalar()
     born = F.col("born")
     years = F.when(F.col("known.born"), F.sequence(born - 1, born + 1))
-    offers = (
-        people.withColumn("patterns", patterns)
-        .withColumn("known", F.explode("patterns"))
-        .withColumn("born", F.explode_outer(years))
-    )
+    offers = _asked_for(people, asking).withColumn("born", F.explode_outer(years))
     unique = (
         _keyed(offers)
         .join(measured(_keyed(asking).select("key").distinct()), "key", "left_semi")
@@ -145,6 +141,31 @@ def _only_matches(incomplete: DataFrame, people: DataFrame) -> DataFrame:
     return matches.groupBy("profile").agg(F.min("match").alias("match"))
 
 
+def _asked_for(people: DataFrame, asking: DataFrame) -> DataFrame:
+    """The people, once for each pattern of ``known`` fields under which a row may ask for them.
+
+    Most people are never asked for, so only hashes are shuffled to find the others. A collision
+    merely keeps someone whom the comparison of the whole keys then rules out.
+    """
+    shown = F.struct(*[F.col("known")[field].alias(field) for field in _IDENTITY])
+    clue = F.xxhash64("shown", *[F.when(F.col("shown")[f], F.col(f)) for f in _IDENTITY])
+    asked = asking.withColumn("shown", shown).select(clue.alias("clue"), "shown", "known")
+    asked = materialize(asked.distinct())
+    # Four fields that are shown or not allow 16 patterns at most.
+    patterns = asked.agg(F.collect_set("shown")).scalar()
+    people = people.withColumn("identity", F.xxhash64(*_IDENTITY))
+    wanted = (
+        people.withColumn("patterns", patterns)
+        .withColumn("shown", F.explode("patterns"))
+        .select("identity", clue.alias("clue"))
+        .join(broadcast_if_small(asked.drop("shown"), asked.count()), "clue")
+        .groupBy("identity")
+        .agg(F.collect_set("known").alias("known"))
+    )
+    found = look_up(people, wanted, "identity", hot_keys=True)
+    return found.withColumn("known", F.explode("known"))
+
+
 def _keyed(profiles: DataFrame) -> DataFrame:
     """Each profile under its ``known`` fields, once with and once without its department."""
     fields = [F.when(F.col("known")[field], F.col(field)).alias(field) for field in _EVIDENCE]
