@@ -7,24 +7,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chalkline.functions.text import named
+from chalkline.runtime import holding_task_count
 
 # Texts that sources write where they have no value, in lower case.
 PLACEHOLDERS = ("", ".", "unknown", "n/a")
+# Up to about this many distinct values of a column are counted within each task of the scan.
+FEW_VALUES = 500_000
+_VARIETY_ERROR = 0.15
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column its rows, nulls and distinct values; for text, placeholders and greatest length.
 
-    All columns are counted by value in one pass and one shuffle. The text measures then look at
-    each distinct value once, instead of at each row.
+    A first pass counts the nulls and estimates how varied each column is, which only decides how
+    its values are then counted, exactly. The text measures look at each distinct value once,
+    instead of at each row. ``rows`` is read more than once: materialize it if it is costly.
     """
     fields = rows.schema.fields
-    values = F.posexplode(F.array(*map(_as_text, fields))).alias("index", "value")
-    counts = rows.select(values).groupBy("index", "value").count()
-    # One empty count per column gives a profile even to a table without rows.
-    blanks = rows.sparkSession.range(len(fields), numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(None).cast("string"), F.lit(0).cast("bigint")
+    texts = [_as_text(field) for field in fields]
+    n_rows, n_filled, variety = rows.agg(
+        F.count("*"),
+        F.array(*[F.count(named(field.name)) for field in fields]),
+        F.array(*[F.approx_count_distinct(text, _VARIETY_ERROR) for text in texts]),
+    ).first()
+    varied = [index for index, n_values in enumerate(variety) if n_values > FEW_VALUES]
+    repetitive = [index for index in range(len(fields)) if index not in varied]
+
+    def values_of(indexes: list[int]) -> DataFrame:
+        pairs = [part for index in indexes for part in (F.lit(index), texts[index])]
+        return rows.select(F.stack(F.lit(len(indexes)), *pairs).alias("index", "value")).dropna()
+
+    # The count of nulls, even if it is zero, gives a profile to a table without rows too.
+    counts = rows.sparkSession.range(len(fields), numPartitions=1).select(
+        F.col("id").cast("int").alias("index"),
+        F.lit(None).cast("string").alias("value"),
+        (n_rows - F.get(F.lit(n_filled), F.col("id").cast("int"))).cast("bigint").alias("count"),
     )
+    if repetitive:
+        counts = counts.union(values_of(repetitive).groupBy("index", "value").count())
+    if varied:
+        # Counting these before the shuffle would hold nearly all values of a split in memory.
+        tasks = holding_task_count(rows.sparkSession, sum(variety[index] for index in varied))
+        dealt = values_of(varied).repartition(tasks, "index", "value")
+        counts = counts.union(dealt.groupBy("index", "value").count())
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -32,8 +57,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     is_text = F.get(F.lit([isinstance(f.dataType, T.StringType) for f in fields]), "index")
     is_placeholder = F.lower("value").isin(*PLACEHOLDERS)
     return (
-        counts.union(blanks)
-        .groupBy("index")
+        counts.groupBy("index")
         .agg(
             F.get(F.lit(rows.columns), "index").alias("column_name"),
             F.sum("count").alias("n_rows"),
