@@ -72,3 +72,9 @@ def rescaled(count: Column, times: int, per: int) -> Column:
 def single_bit(position: Column) -> Column:
     """The ``int`` that has only this bit set. With ``bit_or`` it makes a set of small numbers."""
     return F.call_function("shiftleft", F.lit(1), position)
+
+
+def next_set_bit(bits: Column, position: Column) -> Column:
+    """The lowest set bit above ``position`` in an ``int`` from zero up; null if there is none."""
+    above = F.call_function("shiftright", F.shiftright(bits, 1), position)
+    return F.when(above > 0, position + F.bit_count(above.bitwiseXOR(above - 1)))

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import week_start
-from chalkline.functions.numbers import single_bit
+from chalkline.functions.numbers import next_set_bit, single_bit
 from chalkline.jobs import job
 from chalkline.operators.aggregates import latest_rows, top_rows
 from chalkline.operators.joins import enrich, look_up
 from chalkline.plans.county.dataset import roll_up
 from chalkline.plans.county.reports import DAY, PLACE, case_curves, dated_reports
-from chalkline.runtime import materialize, spread
+from chalkline.runtime import holding_task_count, materialize, spread
 from chalkline.sources.inputs import read_input
 
 WEEK = 7
@@ -90,22 +90,34 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A gap is ``still_open`` if it reaches the last day that any county has reported.
     """
-    reports = dated_reports(read_input(spark, data_dir, "county_daily"))
-    # One bit per day of the month shrinks the reports thirtyfold before they are shuffled.
-    bit = single_bit(F.dayofmonth("date") - 1)
+    daily = read_input(spark, data_dir, "county_daily")
+    # One bit per day of the month shrinks the reports thirtyfold before they are sorted.
     months = materialize(
-        reports.groupBy(*PLACE, F.trunc("date", "month").alias("month")).agg(
-            F.bit_or(bit).alias("days"), F.max("date").alias("last_date")
+        dated_reports(daily)
+        .select(*DAY)
+        .repartition(holding_task_count(spark, daily.count()), *PLACE, F.trunc("date", "month"))
+        .withColumn("month", F.trunc("date", "month"))
+        .groupBy(*PLACE, "month")
+        .agg(
+            F.bit_or(single_bit(F.dayofmonth("date") - 1)).alias("days"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
         )
     )
-    days = (
-        months.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
-        .where(F.bit_get("days", "offset") == 1)
-        .withColumn("date", F.date_add("month", "offset"))
-        .select(*DAY, months.agg(F.max("last_date")).scalar().alias("horizon"))
+    days, offset = F.col("days"), F.col("offset")
+    # Only a reported day that is not followed by another in its month can open a gap.
+    ends = days.bitwiseAND(F.bitwise_not(F.shiftright(days, 1)))
+    next_month = F.lead("first_date").over(Window.partitionBy(*PLACE).orderBy("month"))
+    next_report = F.coalesce(F.date_add("month", next_set_bit(days, offset)), "next_month")
+    gaps = (
+        months.repartition(holding_task_count(spark, months.count()), *PLACE)
+        .withColumn("next_month", next_month)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.bit_get(ends, offset) == 1)
+        .withColumn("date", F.date_add("month", offset))
+        .withColumn("horizon", months.agg(F.max("last_date")).scalar())
+        .withColumn("gap_end", F.coalesce(F.date_sub(next_report, 1), "horizon"))
     )
-    next_report = F.lead("date").over(Window.partitionBy(*PLACE).orderBy("date"))
-    gaps = days.withColumn("gap_end", F.coalesce(F.date_sub(next_report, 1), "horizon"))
     return gaps.where(F.col("gap_end") > F.col("date")).select(
         *PLACE,
         F.date_add("date", 1).alias("gap_start"),
