@@ -9,7 +9,7 @@ from chalkline.operators.joins import enrich
 from chalkline.operators.merges import effective_changes
 from chalkline.plans.county.reports import DAY, downloaded_reports, latest_per_day, undated_reports
 from chalkline.plans.downloads.staging import read_downloads, report_failed_downloads
-from chalkline.runtime import materialize, measured, side_by_side, spread
+from chalkline.runtime import materialize, measured, side_by_side
 from chalkline.sinks.output import Output
 from chalkline.sinks.table import Table
 from chalkline.sources.inputs import read_input
@@ -24,7 +24,7 @@ def load_daily_table(daily: DataFrame, out: Output) -> Table:
     """Make the raw reports the whole daily table, and quarantine those without a place or day."""
     table, _ = side_by_side(
         out.spark,
-        lambda: daily_table(out).replace(latest_per_day(spread(daily))),
+        lambda: daily_table(out).replace_arranged(latest_per_day(daily)),
         lambda: out.report("quarantine", undated_reports(daily)),
     )
     return table

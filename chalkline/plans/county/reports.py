@@ -17,6 +17,7 @@ from chalkline.functions.numbers import integer_code, is_integer_code, plain_int
 from chalkline.functions.text import null_sentinels
 from chalkline.operators.aggregates import latest_rows
 from chalkline.operators.columns import require_columns
+from chalkline.runtime import holding_task_count
 from chalkline.sources.csv_files import file_records
 
 PLACE = ["county", "state"]
@@ -104,9 +105,15 @@ def undated_reports(daily: DataFrame) -> DataFrame:
 
 
 def latest_per_day(daily: DataFrame, arrival: Sequence[str] = ("row_id",)) -> DataFrame:
-    """One row per county and day: the report that arrived last, since it corrects the others."""
+    """One row per county and day: the report that arrived last, since it corrects the others.
+
+    Few days are reported twice, so reducing before the shuffle would hold a whole split in memory
+    and save nothing. The reports are dealt out first, in even ranges that keep a date together.
+    """
     reports = dated_reports(daily).select(*DAY, *REPORTED, *arrival)
-    return latest_rows(reports, DAY, arrival).drop(*arrival)
+    tasks = holding_task_count(daily.sparkSession, daily.count())
+    ranges = reports.repartitionByRange(tasks, "date", "state", "county")
+    return latest_rows(ranges, DAY, arrival).drop(*arrival)
 
 
 def case_curves(daily: DataFrame) -> DataFrame:

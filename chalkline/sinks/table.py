@@ -72,6 +72,10 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._commit(rows.schema, self._write(rows), note)
 
+    def replace_arranged(self, rows: DataFrame, **note) -> Table:
+        """:meth:`replace` without a shuffle, for rows in even ranges of the partition column."""
+        return self._commit(rows.schema, self._write(rows, arranged=True), note)
+
     def append(self, rows: DataFrame, **note) -> Table:
         """Add ``rows`` to the table."""
         rows = self._conformed(rows)
@@ -127,14 +131,14 @@ class Table:
             raise SchemaError(f"{self._data.uri} has the columns and partitioning {layout}")
         return rows.to(schema)
 
-    def _write(self, rows: DataFrame) -> list[_Folder]:
+    def _write(self, rows: DataFrame, arranged: bool = False) -> list[_Folder]:
         write = f"write=w{uuid.uuid4().hex}"
         folder = self._data / write
         if self.partition_by is None:
             rows.write.parquet(folder.uri)
             return [(write, "")]
         # Rebalancing gathers a small partition into one file and splits a large one.
-        balanced = rows.hint("rebalance", self.partition_by)
+        balanced = rows if arranged else rows.hint("rebalance", self.partition_by)
         balanced.write.partitionBy(self.partition_by).parquet(folder.uri)
         return [(write, part) for part in folder.names()]
 
