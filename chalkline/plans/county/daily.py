@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.jobs import job
 from chalkline.operators.joins import enrich
 from chalkline.operators.merges import effective_changes
+from chalkline.operators.reshape import union_all
 from chalkline.plans.county.reports import DAY, downloaded_reports, latest_per_day, undated_reports
 from chalkline.plans.downloads.staging import read_downloads, report_failed_downloads
 from chalkline.runtime import materialize, measured, side_by_side
@@ -61,5 +62,6 @@ def county_daily_upsert(
     newest = materialize(latest_per_day(records))
     changes = measured(effective_changes(table.read_partitions_of(newest), newest, DAY))
     table.upsert(changes.select(*newest.columns), DAY)
-    merged = enrich(table.read(), changes.select(*DAY, "action"), *DAY)
-    return merged.fillna({"action": "unchanged"})
+    merged, rewritten = table.read(), table.in_partitions_of(changes)
+    labelled = enrich(merged.where(rewritten), changes.select(*DAY, "action"), *DAY)
+    return union_all(labelled, merged.where(~rewritten)).fillna({"action": "unchanged"})

@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,12 +61,16 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions that ``rows`` would fall in."""
+        return self.read().where(self.in_partitions_of(rows))
+
+    def in_partitions_of(self, rows: DataFrame) -> Column:
+        """Whether a stored row lies in a partition that ``rows`` would fall in; never null."""
         if self.partition_by is None:
-            return self.read()
+            return F.lit(True)
         partition = F.col(self.partition_by)
         values = [value for (value,) in rows.select(partition).distinct().collect()]
-        wanted = partition.isin(values)
-        return self.read().where(wanted | partition.isNull() if None in values else wanted)
+        wanted = partition.isin([value for value in values if value is not None])
+        return partition.isNull() | wanted if None in values else partition.isNotNull() & wanted
 
     def replace(self, rows: DataFrame, **note) -> Table:
         """Make ``rows`` the whole table."""
