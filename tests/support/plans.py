@@ -1,11 +1,19 @@
 """Looking at how a job moves its rows, which small inputs show as well as large ones."""
 
+import re
+
 
 def plan_of(rows):
     """The physical plan, from the result down to the scans, as chosen before any row is read."""
     return rows.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_keys(rows):
+    """The columns on which the plan joins by broadcasting one side."""
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan_of(rows))
+    return {name for keys in joins for name in re.findall(r"(\w+)#\d+", keys)}
+
+
 def calls_of(monkeypatch, module, name):
     """A list that gains the positional arguments and the result of each call of a function."""
     function, calls = getattr(module, name), []
