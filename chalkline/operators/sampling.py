@@ -18,7 +18,13 @@ from chalkline.functions.numbers import is_finite, whole_quotient
 from chalkline.functions.randomness import permuted, random_bits, random_fraction, random_index
 from chalkline.operators.aggregates import top_rows
 from chalkline.operators.ordering import number_rows, running_total
-from chalkline.runtime import broadcast_if_small, computed_once, materialize, task_count
+from chalkline.runtime import (
+    broadcast_if_small,
+    broadcast_only_if_small,
+    computed_once,
+    materialize,
+    task_count,
+)
 
 # Fractional weights are turned into about this many lottery tickets in all.
 _TICKETS = 2**52
@@ -144,9 +150,9 @@ class Lottery:
         placed = draws.withColumn("_range", whole_quotient(ticket, width))
         runs = self._runs.withColumn("_range", F.explode(ranges))
         if n <= self._n_owners + n_ranges:
-            placed = broadcast_if_small(placed, n)
+            placed = broadcast_only_if_small(placed, n)
         else:
-            runs = broadcast_if_small(runs, self._n_owners + n_ranges)
+            runs = broadcast_only_if_small(runs, self._n_owners + n_ranges)
         met = runs.join(placed, "_range").where(ticket.between(first, last))
         return met.select("sample_id", *self._columns)
 

@@ -77,6 +77,11 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows
 
 
+def broadcast_only_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
+    """:func:`broadcast_if_small`, but beyond the limit Spark's own guess at the size is ignored."""
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows.hint("merge")
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Materialize the side of a join that is usually tiny, and broadcast it if it really is.
 
