@@ -1,7 +1,7 @@
 """Positions and running totals over a whole table, without sending it through one task.
 
-The rows are cut into ordered blocks, each block is handled by its own task, and a small table with
-a row or two per block carries the totals from one block to the next.
+The rows are cut into ordered blocks, each block is handled by itself, and a small table with a row
+or two per block carries the totals from one block to the next.
 """
 
 from __future__ import annotations
@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 from chalkline.functions.numbers import whole_quotient
 from chalkline.functions.randomness import random_fraction
 from chalkline.operators.joins import look_up
-from chalkline.runtime import BROADCAST_ROW_LIMIT, SHUFFLE_PARTITIONS, materialize, task_count
+from chalkline.runtime import (
+    BROADCAST_ROW_LIMIT,
+    SHUFFLE_PARTITIONS,
+    broadcast_only_if_small,
+    light_task_count,
+    materialize,
+    task_count,
+)
 
 # `monotonically_increasing_id` holds the partition above this many bits of row number.
 _ROW_BITS = 33
 # Random blocks are of equal size, and with many for each task the tasks are too.
 _RANDOM_BLOCKS_PER_TASK = 256
+# A window keeps this many rows in a plain list. A longer one competes with its own sort for memory.
+_WINDOW_ROWS = 4096
 
 
 def sort_rows(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -84,14 +93,24 @@ def running_total(
 ) -> DataFrame:
     """Add ``before``, the sum of ``amount`` over a group's earlier rows, and the group's ``total``.
 
-    ``order_by`` must be unique within a group. Blocks are ranges of the group and the order
-    together, so a large group spans many tasks. Only the first and the last group of a block can
-    reach beyond it, which bounds the broadcast to two rows per block.
+    ``order_by`` must be unique within a group. Blocks are short ranges of the group and the order
+    together, so a large group spans many tasks and many small windows. Only the first and the last
+    group of a block can reach beyond it, so at most two rows per block are carried over.
     """
     ranges = materialize(
-        rows.repartitionByRange(*group_by, *order_by).withColumn("_block", F.spark_partition_id())
+        rows.orderBy(*group_by, *order_by).withColumn("_slot", F.monotonically_increasing_id())
+    )
+    n_rows, n_ranges = ranges.count(), max(ranges.rdd.getNumPartitions(), 1)
+    tasks = max(n_ranges, light_task_count(rows.sparkSession, n_rows))
+    slot = F.col("_slot")
+    turn = whole_quotient(slot.bitwiseAND(2**_ROW_BITS - 1), _WINDOW_ROWS)
+    blocks = ranges.withColumns(
+        {
+            "_group": F.struct(F.lit(0), *group_by),
+            "_block": whole_quotient(slot, _WINDOW_ROWS),
+            "_task": ((turn * n_ranges + F.shiftright(slot, _ROW_BITS)) % tasks).cast("int"),
+        }
     )
-    blocks = ranges.withColumn("_group", F.struct(F.lit(0), *group_by))
 
     own = F.col("_own")
     across = Window.partitionBy("_group")
@@ -107,12 +126,13 @@ def running_total(
         )
         .where(F.col("_n_blocks") > 1)
     )
+    carries = broadcast_only_if_small(carries, 2 * (n_rows // _WINDOW_ROWS + n_ranges))
 
-    within = Window.partitionBy("_group", "_block")
+    within = Window.partitionBy("_block", "_task", "_group")
     so_far = within.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Left to itself the window would hash the blocks, and pile several into one task.
-    one_per_task = blocks.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_block")
-    return one_per_task.join(F.broadcast(carries), ["_group", "_block"], "left").select(
+    dealt_in_turn = blocks.repartitionById(tasks, "_task")
+    return dealt_in_turn.join(carries, ["_group", "_block"], "left").select(
         *rows.columns,
         (F.zeroifnull("_earlier") + F.sum(amount).over(so_far) - F.col(amount)).alias("before"),
         (F.zeroifnull("_elsewhere") + F.sum(amount).over(within)).alias("total"),
