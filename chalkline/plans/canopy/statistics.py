@@ -16,7 +16,7 @@ from chalkline.plans.canopy.histograms import (
     load_population,
     parse_histograms,
 )
-from chalkline.runtime import spread
+from chalkline.runtime import light_task_count, materialize, spread
 from chalkline.sources.inputs import read_input
 
 EDITIONS = ("old", "new")
@@ -27,7 +27,9 @@ def canopy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each county's true cover statistics, against which sample estimates are judged."""
     county = Window.partitionBy("county")
     n, total, cover = F.col("n_cells"), F.col("total"), F.col("value").cast("double")
-    bins = load_population(spark, data_dir).withColumns(
+    population = materialize(load_population(spark, data_dir))
+    tasks = light_task_count(spark, population.count())
+    bins = population.repartition(tasks, "county").withColumns(
         {
             "before": F.sum(n).over(county.orderBy("value")) - n,
             "total": F.sum(n).over(county),
