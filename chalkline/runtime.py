@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -23,6 +23,7 @@ ROWS_PER_TASK = 5_000_000
 HELD_ROWS_PER_TASK = 1_000_000
 # The same within a few tens of MB, a core's share of the heap in a local session of default size.
 LIGHT_ROWS_PER_TASK = 100_000
+_KEY_BUCKETS = 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,6 +80,19 @@ def light_task_count(spark: SparkSession, n_rows: int) -> int:
     return task_count(spark, n_rows * ROWS_PER_TASK // LIGHT_ROWS_PER_TASK)
 
 
+def key_census(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[int, Column | None]:
+    """The number of rows, and a condition for the keys with more than about ``limit``, if any.
+
+    Keys are counted in a fixed number of hash buckets, so little is held, shuffled or collected at
+    any size. The condition also holds for the rare keys that share a bucket with a frequent one.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(counts.values())
+    crowded = [number for number, n in counts.items() if n > n_rows / _KEY_BUCKETS + limit]
+    return n_rows, bucket.isin(crowded) if crowded else None
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast narrow rows of a known number; beyond the limit the join shuffles as usual."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows

@@ -12,7 +12,7 @@ from chalkline.operators.aggregates import latest_rows
 from chalkline.operators.joins import enrich, keep_matching, look_up
 from chalkline.plans.county.dataset import county_totals, mask_shares
 from chalkline.plans.county.reports import DAY, PLACE, REPORTED, dated_reports
-from chalkline.runtime import materialize
+from chalkline.runtime import holding_task_count, key_census, materialize
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
 from chalkline.streaming.feeds import DELIVERIES, FILES_PER_BATCH, Feed
@@ -20,6 +20,7 @@ from chalkline.streaming.results import ResultTable, upsert_by
 
 _STATE_WEEK = ["state", "week_start"]
 _ROW_IDS_PER_BLOCK = 1_000_000
+_ALL_ROW_IDS = 2**63 - 1
 
 
 @job
@@ -145,32 +146,42 @@ def falling_reports(
 
     The report that a row replaces is the latest, by date and row id, of all before it. That running
     maximum is taken within blocks of row ids and carried from block to block, so a county that
-    floods the feed is still spread over many tasks.
+    floods the feed is still spread over many tasks. Any other county makes up a single block.
     """
-    report = F.struct("date", "row_id", "cases")
-    blocked = reports.withColumn("block", whole_quotient(F.col("row_id"), block_size))
-    # Within a block, date and row id fit in one number, which spares the aggregate a sort.
-    recency = F.unix_date("date").cast("bigint") * (2 * block_size) + F.col("row_id") % block_size
-    leaders = latest_rows(blocked.withColumn("recency", recency), [*PLACE, "block"], ["recency"])
-    leaders = materialize(leaders.drop("recency"))
+    report, block_key = F.struct("date", "row_id", "cases"), [*PLACE, "block"]
+    n_reports, floods = key_census(reports, PLACE, limit=block_size // 10)
+    span = _ALL_ROW_IDS if floods is None else F.when(floods, block_size).otherwise(_ALL_ROW_IDS)
+    # A task sorts its reports, and at most as many carried ones.
+    tasks = 2 * holding_task_count(reports.sparkSession, n_reports)
+    # The leaders and the running maximum both read this one shuffle.
+    blocked = (
+        reports.withColumn("block", whole_quotient(F.col("row_id"), span))
+        .where(F.isnotnull("county") & F.isnotnull("state") & F.isnotnull("block"))
+        .repartition(tasks, *block_key)
+    )
+    leaders = latest_rows(blocked, block_key, ["date", "row_id"])
 
     def latest_before(partition: list[str], order: str) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(order)
         return F.max(report).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
     carried = enrich(leaders, current.select(*PLACE, report.alias("held")), *PLACE).select(
-        *PLACE, "block", F.greatest("held", latest_before(PLACE, "block")).alias("carried")
+        *block_key,
+        F.col("row_id").alias("leader_id"),
+        F.greatest("held", latest_before(PLACE, "block")).alias("carried"),
     )
-    previous = F.greatest("carried", latest_before([*PLACE, "block"], "row_id"))
-    found = (
-        look_up(blocked, carried, *PLACE, "block")
-        .withColumn("previous", previous)
-        .where(F.col("date") >= F.col("previous.date"))
-        .where(F.col("cases") < F.col("previous.cases"))
-        .select(
-            *reports.columns,
-            F.col("previous.date").alias("previous_date"),
-            F.col("previous.cases").alias("previous_cases"),
-        )
+    # The window goes before the join, which then finds the reports sorted already.
+    ordered = blocked.withColumn("earlier", latest_before(block_key, "row_id"))
+    falls = (F.col("date") >= F.col("previous.date")) & (F.col("cases") < F.col("previous.cases"))
+    leads = F.col("row_id") == F.col("leader_id")
+    kept = materialize(
+        look_up(ordered, carried, *block_key)
+        .select(*reports.columns, "leader_id", F.greatest("carried", "earlier").alias("previous"))
+        .where(falls | leads)
+    )
+    found = kept.where(falls).select(
+        *reports.columns,
+        F.col("previous.date").alias("previous_date"),
+        F.col("previous.cases").alias("previous_cases"),
     )
-    return found, leaders.drop("block")
+    return found, kept.where(leads).select(*reports.columns)

@@ -8,6 +8,16 @@ def plan_of(rows):
     return rows.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
+def finished_plan_of(rows):
+    """The physical plan by which these rows were computed, which shows the reused shuffles."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_share(rows, *keys):
+    """The number of rows in the largest group."""
+    return max(n for *_, n in rows.groupBy(*keys).count().collect())
+
+
 def broadcast_keys(rows):
     """The columns on which the plan joins by broadcasting one side."""
     joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan_of(rows))

@@ -1,11 +1,13 @@
 """Streams that are stopped, restarted, and fed late or twice."""
 
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chalkline import runtime
 from chalkline.plans.county.reports import DAY, dated_reports
 from chalkline.sources.inputs import read_input
 from chalkline.streaming import canopy, county, series
@@ -13,6 +15,7 @@ from chalkline.streaming.results import ResultTable, upsert_by
 from chalkline.streaming.sql import STREAM_REVISION_ALERTS
 from tests.support.awkward import country_series, observations_body
 from tests.support.files import dbase_file, input_table, write_inputs
+from tests.support.plans import calls_of, finished_plan_of, largest_share
 from tests.support.rows import assert_same_rows, frame, tuples
 
 
@@ -116,6 +119,52 @@ def test_alerts_do_not_depend_on_where_blocks_are_cut(spark, data_dir, sql):
     assert_same_rows(alerts, sql(STREAM_REVISION_ALERTS))
 
 
+def typed_reports(spark, rows):
+    """Reports of one state, from their row id, county, day in January and cases."""
+    schema = "row_id bigint, county string, state string, date date, cases bigint"
+    return frame(spark, schema, [(n, c, "s", date(2021, 1, day), k) for n, c, day, k in rows])
+
+
+def test_a_batch_leaves_one_current_report_per_county(spark):
+    reports = typed_reports(spark, [(day * 10**7, "a", day, day) for day in range(1, 11)])
+    _, latest = county.falling_reports(reports, reports.limit(0))
+    assert tuples(latest) == [(10**8, "a", "s", date(2021, 1, 10), 10)]
+
+
+def test_alerts_shuffle_a_batch_once_into_as_many_tasks_as_it_needs(deliver, monkeypatch):
+    monkeypatch.setattr(runtime, "HELD_ROWS_PER_TASK", 20)
+    checkpoints = calls_of(monkeypatch, county, "materialize")
+    for day in (1, 2):
+        rows = [(400 * day + n, f"2021-01-0{day}", f"C{n}", "S", "1", -day, 0) for n in range(400)]
+        alerts = deliver(county.stream_revision_alerts, "county_daily", rows)
+    assert len(alerts) == 400 and len(checkpoints) == 2
+    for (kept,), _ in checkpoints:
+        plan = finished_plan_of(kept)
+        shuffles = re.findall(r"- Exchange hashpartitioning.* (\d+)\), REPARTITION_BY_NUM", plan)
+        assert len(shuffles) == 1 and int(shuffles[0]) >= 20
+
+
+def test_a_county_that_floods_the_feed_is_spread_over_tasks(spark, monkeypatch):
+    rows = [(n, "flood", 1 + n // 100, n - 2 * (n % 50 == 0)) for n in range(1, 2000)]
+    reports = typed_reports(spark, [(0, "a", 1, 5), *rows, (2000, "a", 1, 4)])
+    joins = calls_of(monkeypatch, county, "look_up")
+    alerts, _ = county.falling_reports(reports, reports.limit(0), block_size=50)
+    assert_same_rows(alerts.select("row_id"), zip(range(50, 2001, 50)))
+    (((blocks, *_), _),) = joins
+    assert largest_share(blocks, "county", "block") == 50
+
+
+@pytest.mark.parametrize("block_size", [2, 1_000_000])
+def test_alerts_on_null_repeated_and_extreme_ids(spark, block_size):
+    rows = [(-(2**63), "a", 2, 9), (-3, "a", 1, 0), (None, "a", 9, 0), (4, "a", 2, 8)]
+    rows += [(4, "a", 2, 8), (5, None, 2, 7), (6, None, 3, 1), (2**63 - 1, "a", 3, 7)]
+    reports, current = typed_reports(spark, rows), typed_reports(spark, [(0, "a", 1, 10)])
+    alerts, _ = county.falling_reports(reports, current, block_size)
+    expected = [(-(2**63), 10), (4, 9), (2**63 - 1, 8)]
+    assert_same_rows(alerts.select("row_id", "previous_cases"), expected)
+    assert [*map(tuples, county.falling_reports(reports.limit(0), current, block_size))] == [[], []]
+
+
 def test_compaction_keeps_the_result_and_drops_the_history(spark, out):
     result = ResultTable(out.table("t"), upsert_by(["key"]), compact_every=3)
     for batch_id, rows in enumerate([[(1, 1), (2, 2)], [(1, None)], [(3, 3)], [(3, 4)]]):
