Shuffle the reports of daily_new_cases once instead of twice

Symptom: daily_new_cases shuffled about six times the bytes that it read.
Evidence: On 0.06 GB every report was shuffled by date to find each day's last one (184 MB), and then again by county for the windows (195 MB).
Fix: Deal the reports out in ranges of counties, which serves both steps, over twice as many tasks. A county that floods the feed is reduced to its days first, so it fills no task. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 987 -> 872 s, shuffle 4.17 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.05 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 4835 -> 4307 s, shuffle 24.87 -> 10.00 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 6.27 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 908 -> 826 s, shuffle 3.84 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.14 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -17,7 +17,7 @@ from chalkline.functions.numbers import integer_code, is_integer_code, plain_int
 from chalkline.functions.text import null_sentinels
 from chalkline.operators.aggregates import latest_rows
 from chalkline.operators.columns import require_columns
-from chalkline.runtime import holding_task_count
+from chalkline.runtime import holding_task_count, key_census
 from chalkline.sources.csv_files import file_records
 
 PLACE = ["county", "state"]
@@ -25,6 +25,8 @@ DAY = [*PLACE, "date"]
 REPORTED = ["fips", "cases", "deaths"]
 # The county name under which a state reports the cases that it cannot place.
 UNKNOWN_COUNTY = "unknown"
+# With more reports than this, centuries of days, a county must be repeating itself.
+_FLOOD_REPORTS = 100_000
 
 
 def standardize_reports(daily: DataFrame) -> DataFrame:
@@ -104,21 +106,33 @@ def undated_reports(daily: DataFrame) -> DataFrame:
     return _raw_rows_with(daily, reason)
 
 
-def latest_per_day(daily: DataFrame, arrival: Sequence[str] = ("row_id",)) -> DataFrame:
+def latest_per_day(
+    daily: DataFrame, arrival: Sequence[str] = ("row_id",), by_county: bool = False
+) -> DataFrame:
     """One row per county and day: the report that arrived last, since it corrects the others.
 
     Few days are reported twice, so reducing before the shuffle would hold a whole split in memory
     and save nothing. The reports are dealt out first, in even ranges that keep a date together.
-    """
-    reports = dated_reports(daily).select(*DAY, *REPORTED, *arrival)
-    tasks = holding_task_count(daily.sparkSession, daily.count())
-    ranges = reports.repartitionByRange(tasks, "date", "state", "county")
-    return latest_rows(ranges, DAY, arrival).drop(*arrival)
-
 
-def case_curves(daily: DataFrame) -> DataFrame:
+    With ``by_county`` the ranges keep a county together, so that a window over it needs no second
+    shuffle. A county that floods the feed is then reduced beforehand, as it would fill one task.
+    """
+    spark, reports = daily.sparkSession, dated_reports(daily).select(*DAY, *REPORTED, *arrival)
+    if by_county:
+        n_reports, floods = key_census(placed_reports(daily), PLACE, limit=_FLOOD_REPORTS)
+        if floods is not None:
+            reduced = latest_rows(reports.where(floods), DAY, arrival)
+            reports = reports.where(~floods).unionByName(reduced)
+        # A task holds its rows twice: hashed here, and sorted for the window.
+        tasks, order = 2 * holding_task_count(spark, n_reports), ["state", "county"]
+    else:
+        tasks, order = holding_task_count(spark, daily.count()), ["date", "state", "county"]
+    return latest_rows(reports.repartitionByRange(tasks, *order), DAY, arrival).drop(*arrival)
+
+
+def case_curves(daily: DataFrame, by_county: bool = False) -> DataFrame:
     """Each county's cumulative ``cases`` on the days whose last report gives them."""
-    return latest_per_day(daily).dropna(subset="cases").select(*DAY, "cases")
+    return latest_per_day(daily, by_county=by_county).dropna(subset="cases").select(*DAY, "cases")
 
 
 def downloaded_reports(files: DataFrame, file_key: Sequence[str] = ("file_id",)) -> DataFrame:

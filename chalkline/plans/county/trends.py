@@ -30,7 +30,7 @@ def daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A downward revision gives negative new cases. Days without a report are not filled in.
     """
-    curves = case_curves(spread(read_input(spark, data_dir, "county_daily")))
+    curves = case_curves(spread(read_input(spark, data_dir, "county_daily")), by_county=True)
     by_day = Window.partitionBy(*PLACE).orderBy("day")
     return (
         curves.withColumn("day", F.unix_date("date"))
