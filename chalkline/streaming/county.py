@@ -12,13 +12,14 @@ from chalkline.operators.aggregates import latest_rows
 from chalkline.operators.joins import enrich, keep_matching, look_up
 from chalkline.plans.county.dataset import county_totals, mask_shares
 from chalkline.plans.county.reports import DAY, PLACE, REPORTED, dated_reports
-from chalkline.runtime import holding_task_count, key_census, materialize
+from chalkline.runtime import holding_task_count, key_census, light_task_count, materialize
 from chalkline.sinks.output import Output
 from chalkline.sources.inputs import read_input
 from chalkline.streaming.feeds import DELIVERIES, FILES_PER_BATCH, Feed
 from chalkline.streaming.results import ResultTable, upsert_by
 
 _STATE_WEEK = ["state", "week_start"]
+_COUNTY_WEEK = [*_STATE_WEEK, "county"]
 _ROW_IDS_PER_BLOCK = 1_000_000
 _ALL_ROW_IDS = 2**63 - 1
 
@@ -82,7 +83,7 @@ def stream_weekly_reports(
     """
     out = Output(spark, out_dir).of_stream("stream_weekly_reports")
     feed = Feed(out, data_dir, "county_daily", F.col("row_id"), landing_dir, deliveries)
-    by_county = ResultTable(out.table("county_weeks"), upsert_by([*_STATE_WEEK, "county"]))
+    by_county = ResultTable(out.table("county_weeks"), _newest_county_weeks)
     by_state = ResultTable(out.table("weekly_reports"), upsert_by(_STATE_WEEK))
 
     def take(changed: DataFrame, batch_id: int) -> None:
@@ -90,16 +91,13 @@ def stream_weekly_reports(
         by_county.add(changed, batch_id)
         weeks = changed.agg(F.collect_set("week_start")).first()[0]
         touched = by_county.read().where(F.col("week_start").isin(weeks))
-        totals = (
-            keep_matching(touched, changed, *_STATE_WEEK)
-            .groupBy(*_STATE_WEEK)
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.sum(F.bit_count("days")).alias("n_reports"),
-                F.count("*").alias("n_counties"),
-            )
+        # Totals go before the join, which then sorts a row per state instead of per county.
+        totals = touched.groupBy(*_STATE_WEEK).agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.bit_count("days")).alias("n_reports"),
+            F.count("*").alias("n_counties"),
         )
-        by_state.add(totals, batch_id)
+        by_state.add(keep_matching(totals, changed, *_STATE_WEEK), batch_id)
 
     county_weeks = (
         dated_reports(feed.rows(max_files))
@@ -185,3 +183,13 @@ def falling_reports(
         F.col("previous.cases").alias("previous_cases"),
     )
     return found, kept.where(leads).select(*reports.columns)
+
+
+def _newest_county_weeks(stored: DataFrame) -> DataFrame:
+    """The row of each county and week from the last batch that changed it.
+
+    A batch stores a key once, so reducing before the shuffle would hold a whole split in memory and
+    save little. The rows are dealt out first, over as many tasks as they need.
+    """
+    tasks = light_task_count(stored.sparkSession, stored.count())
+    return upsert_by(_COUNTY_WEEK)(stored.repartition(tasks, *_COUNTY_WEEK))
